@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.plans import batting
+from crease.plans import batting, bowling
 from crease.sources.tables import load_tables
 
 # The focus team of the standard run, its home ground pattern and the batters
@@ -68,3 +68,47 @@ def strike_rate_by_innings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def striker_boundary_reliance(spark: SparkSession, sf_dir: str) -> DataFrame:
     return batting.striker_boundary_reliance(load_tables(spark, sf_dir))
+
+
+def bowler_wicket_average(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return bowling.bowler_wicket_average(load_tables(spark, sf_dir))
+
+
+def wickets_per_match_bowled(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return bowling.wickets_per_match_bowled(load_tables(spark, sf_dir))
+
+
+def bowling_style_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return bowling.bowling_style_impact(load_tables(spark, sf_dir))
+
+
+def bowler_venue_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return bowling.bowler_venue_rank(load_tables(spark, sf_dir))
+
+
+def venue_specialists(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return bowling.venue_specialists(load_tables(spark, sf_dir))
+
+
+def season_top_wicket_takers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return bowling.season_top_wicket_takers(load_tables(spark, sf_dir))
+
+
+def dismissal_kind_credit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return bowling.dismissal_kind_credit(load_tables(spark, sf_dir))
+
+
+def bowler_strike_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return bowling.bowler_strike_rate(load_tables(spark, sf_dir))
+
+
+def bowler_dot_ball_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return bowling.bowler_dot_ball_rate(load_tables(spark, sf_dir))
+
+
+def extras_conceded(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return bowling.extras_conceded(load_tables(spark, sf_dir))
+
+
+def economy_by_over(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return bowling.economy_by_over(load_tables(spark, sf_dir))
