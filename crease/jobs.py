@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.plans import batting, bowling
+from crease.plans import batting, bowling, players
 from crease.sources.tables import load_tables
 
 # The focus team of the standard run, its home ground pattern and the batters
@@ -112,3 +112,35 @@ def extras_conceded(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def economy_by_over(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bowling.economy_by_over(load_tables(spark, sf_dir))
+
+
+def players_over_age(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return players.players_over_age(load_tables(spark, sf_dir))
+
+
+def above_average_allrounders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return players.above_average_allrounders(load_tables(spark, sf_dir))
+
+
+def allrounder_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return players.allrounder_ranking(load_tables(spark, sf_dir))
+
+
+def match_award_leaders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return players.match_award_leaders(load_tables(spark, sf_dir))
+
+
+def player_win_influence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return players.player_win_influence(load_tables(spark, sf_dir))
+
+
+def player_season_allrounder_score(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return players.player_season_allrounder_score(load_tables(spark, sf_dir))
+
+
+def player_career_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return players.player_career_summary(load_tables(spark, sf_dir))
+
+
+def player_season_form(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return players.player_season_form(load_tables(spark, sf_dir))
