@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.plans import batting, bowling, players
+from crease.plans import batting, bowling, innings, players, teams, toss
 from crease.sources.tables import load_tables
 
 # The focus team of the standard run, its home ground pattern and the batters
@@ -144,3 +144,99 @@ def player_career_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def player_season_form(spark: SparkSession, sf_dir: str) -> DataFrame:
     return players.player_season_form(load_tables(spark, sf_dir))
+
+
+def team_season_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return teams.team_season_runs(load_tables(spark, sf_dir), FOCUS_TEAM, season_id=1)
+
+
+def team_season_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return teams.team_season_matches(load_tables(spark, sf_dir), FOCUS_TEAM, year=2013)
+
+
+def team_season_wins(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return teams.team_season_wins(load_tables(spark, sf_dir), FOCUS_TEAM, year=2013)
+
+
+def team_year_over_year(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return teams.team_year_over_year(load_tables(spark, sf_dir))
+
+
+def team_boundary_reliance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return teams.team_boundary_reliance(load_tables(spark, sf_dir))
+
+
+def team_dot_balls(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return teams.team_dot_balls(load_tables(spark, sf_dir))
+
+
+def home_away_record(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return teams.home_away_record(load_tables(spark, sf_dir), FOCUS_TEAM, FOCUS_HOME_PATTERN)
+
+
+def team_season_record(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return teams.team_season_record(load_tables(spark, sf_dir), FOCUS_TEAM)
+
+
+def team_season_runs_wickets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return teams.team_season_runs_wickets(load_tables(spark, sf_dir), FOCUS_TEAM)
+
+
+def team_season_wickets_taken(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return teams.team_season_wickets_taken(load_tables(spark, sf_dir), FOCUS_TEAM)
+
+
+def season_batting_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return teams.season_batting_rank(load_tables(spark, sf_dir))
+
+
+def team_economy_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return teams.team_economy_trend(load_tables(spark, sf_dir))
+
+
+def head_to_head_record(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return teams.head_to_head_record(load_tables(spark, sf_dir))
+
+
+def points_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return teams.points_table(load_tables(spark, sf_dir))
+
+
+def team_win_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return teams.team_win_rate(load_tables(spark, sf_dir))
+
+
+def batting_team_runs_per_match(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return teams.batting_team_runs_per_match(load_tables(spark, sf_dir))
+
+
+def toss_win_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return toss.toss_win_rate(load_tables(spark, sf_dir))
+
+
+def toss_decision_win_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return toss.toss_decision_win_rate(load_tables(spark, sf_dir))
+
+
+def toss_venue_win_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return toss.toss_venue_win_rate(load_tables(spark, sf_dir))
+
+
+def match_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return innings.match_scorecard(load_tables(spark, sf_dir))
+
+
+def innings_progression(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return innings.innings_progression(load_tables(spark, sf_dir))
+
+
+def partnership_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return innings.partnership_runs(load_tables(spark, sf_dir))
+
+
+def fall_of_wickets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return innings.fall_of_wickets(load_tables(spark, sf_dir))
+
+
+def high_scoring_venues(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return innings.high_scoring_venues(load_tables(spark, sf_dir))

@@ -1 +1,68 @@
-"""placeholder"""
+"""Toss analyses: how often the toss winner wins a decided match, overall, per decision and per venue."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from crease.functions.measures import count_when, percent
+from crease.sources.tables import CricketTables
+from crease.plans.sqlparts import half_up
+
+
+def _decided(t: CricketTables) -> DataFrame:
+    return t["matches"].filter(F.col("outcome_type") == 1).withColumn(
+        "toss_won_match", F.col("match_winner") == F.col("toss_winner"))
+
+
+def toss_win_rate(t: CricketTables) -> DataFrame:
+    """Share of decided matches won by the toss winner (one row)."""
+    return _decided(t).agg(
+        F.count(F.lit(1)).alias("total_matches"), count_when(F.col("toss_won_match")).alias("toss_winner_won")
+    ).select("total_matches",
+             F.when(F.col("total_matches") > 0, F.col("toss_winner_won")).alias("toss_winner_won"),
+             percent("toss_winner_won", "total_matches").alias("toss_win_pct"))
+
+
+TOSS_WIN_RATE_SQL = f"""
+SELECT count(*) AS total_matches, sum(CASE WHEN match_winner = toss_winner THEN 1 ELSE 0 END) AS toss_winner_won,
+       {half_up('count(*) FILTER (WHERE match_winner = toss_winner)', 'count(*)', 100)} AS toss_win_pct
+FROM matches WHERE outcome_type = 1
+"""
+
+
+def toss_decision_win_rate(t: CricketTables) -> DataFrame:
+    """The toss winner's success per toss decision name (bat or field)."""
+    decisions = F.broadcast(t["toss_decision"].select(F.col("toss_id").alias("toss_decide"),
+                                                      F.col("toss_name").alias("toss_decision")))
+    return _decided(t).join(decisions, "toss_decide").groupBy("toss_decision").agg(
+        F.count(F.lit(1)).alias("total_matches"), count_when(F.col("toss_won_match")).alias("toss_winner_won")
+    ).withColumn("win_pct", percent("toss_winner_won", "total_matches"))
+
+
+TOSS_DECISION_WIN_RATE_SQL = f"""
+SELECT d.toss_name AS toss_decision, count(*) AS total_matches,
+       count(*) FILTER (WHERE m.match_winner = m.toss_winner) AS toss_winner_won,
+       {half_up('count(*) FILTER (WHERE m.match_winner = m.toss_winner)', 'count(*)', 100)} AS win_pct
+FROM matches m JOIN toss_decision d ON m.toss_decide = d.toss_id WHERE m.outcome_type = 1
+GROUP BY d.toss_name
+"""
+
+
+def toss_venue_win_rate(t: CricketTables, min_matches: int = 10) -> DataFrame:
+    """The toss winner's success per venue name with at least ``min_matches`` decided matches."""
+    venues = F.broadcast(t["venue"].select("venue_id", "venue_name"))
+    return _decided(t).join(venues, "venue_id").groupBy("venue_name").agg(
+        F.count(F.lit(1)).alias("total_matches"), count_when(F.col("toss_won_match")).alias("toss_winner_won")
+    ).filter(F.col("total_matches") >= min_matches).withColumn(
+        "toss_win_pct", percent("toss_winner_won", "total_matches")).orderBy(
+        F.col("toss_win_pct").desc(), "venue_name")
+
+
+TOSS_VENUE_WIN_RATE_SQL = f"""
+SELECT v.venue_name, count(*) AS total_matches,
+       count(*) FILTER (WHERE m.match_winner = m.toss_winner) AS toss_winner_won,
+       {half_up('count(*) FILTER (WHERE m.match_winner = m.toss_winner)', 'count(*)', 100)} AS toss_win_pct
+FROM matches m JOIN venue v ON m.venue_id = v.venue_id WHERE m.outcome_type = 1
+GROUP BY v.venue_name HAVING count(*) >= 10
+"""
