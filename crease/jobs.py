@@ -10,8 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.plans import batting, bowling, innings, players, teams, toss
+from crease.plans import approx, batting, bowling, innings, inspect, players, ratings, teams, toss
+from crease.session import fresh_location, unique_table_name
+from crease.sources import quality, store
+from crease.sources.schemas import SCHEMAS
 from crease.sources.tables import load_tables
+from crease.streaming import feeds
 
 # The focus team of the standard run, its home ground pattern and the batters
 # whose venue splits are reported (given by player id).
@@ -240,3 +244,82 @@ def fall_of_wickets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def high_scoring_venues(spark: SparkSession, sf_dir: str) -> DataFrame:
     return innings.high_scoring_venues(load_tables(spark, sf_dir))
+
+
+def team_venue_record(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The focus team's venue record, stored as a new catalog table and read back."""
+    record = teams.team_venue_record(load_tables(spark, sf_dir), FOCUS_TEAM)
+    return store.create_table_as(record, unique_table_name("team_venue_record"),
+                                 fresh_location(spark, "team_venue_record"))
+
+
+def column_types(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return inspect.column_types(load_tables(spark, sf_dir)["ball_by_ball"])
+
+
+def table_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return inspect.table_profile(load_tables(spark, sf_dir)["ball_by_ball"])
+
+
+def find_teams(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return inspect.find_teams(load_tables(spark, sf_dir), "%Capitals%")
+
+
+def rename_team(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rename team 100001 to 'Corrected Name' in a new version of the team table."""
+    t = load_tables(spark, sf_dir)
+    old = t["team"].filter(F.col("team_id") == 100001).select("team_name").scalar()
+    base = fresh_location(spark, "team")
+    return spark.read.parquet(store.write_version(inspect.rename_team(t, old, "Corrected Name"), base))
+
+
+def replace_in_column(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return inspect.replace_in_column(load_tables(spark, sf_dir)["team"], "team_name", "Capitals", "Daredevils")
+
+
+def ingest_cricket_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.ingest_cricket_feed(load_tables(spark, sf_dir), fresh_location(spark, "ingest"))
+
+
+def referential_integrity_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.referential_integrity_report(load_tables(spark, sf_dir))
+
+
+def delivery_key_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.delivery_key_check(load_tables(spark, sf_dir))
+
+
+def store_deliveries_by_season(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return store.store_deliveries_by_season(load_tables(spark, sf_dir),
+                                            fresh_location(spark, "deliveries_by_season"))
+
+
+def approx_distinct_batters_by_season(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return approx.approx_distinct_batters_by_season(load_tables(spark, sf_dir))
+
+
+def innings_total_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return approx.innings_total_quantiles(load_tables(spark, sf_dir))
+
+
+def team_elo_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return ratings.team_elo_ratings(load_tables(spark, sf_dir))
+
+
+def delivery_feed_dedup_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the de-duplicating feed stream over what the feed holds now and read its sink."""
+    base = fresh_location(spark, "delivery_feed")
+    feeds.start_delivery_dedup(spark, sf_dir, f"{base}/sink", f"{base}/checkpoint").awaitTermination()
+    return spark.read.schema(SCHEMAS["ball_by_ball"]).parquet(f"{base}/sink")
+
+
+def live_batter_tally(spark: SparkSession, sf_dir: str) -> DataFrame:
+    base = fresh_location(spark, "batter_tally")
+    feeds.start_batter_tally(spark, sf_dir, f"{base}/changelog", f"{base}/checkpoint").awaitTermination()
+    return feeds.final_batter_tally(spark, f"{base}/changelog")
+
+
+def live_innings_scoreboard(spark: SparkSession, sf_dir: str) -> DataFrame:
+    base = fresh_location(spark, "scoreboard")
+    feeds.start_innings_scoreboard(spark, sf_dir, f"{base}/changelog", f"{base}/checkpoint").awaitTermination()
+    return feeds.final_scoreboard(spark, f"{base}/changelog")

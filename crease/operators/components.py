@@ -1,0 +1,39 @@
+"""Connected components of an undirected graph given as an edge DataFrame.
+
+Used to split sequential computations (such as match-by-match ratings) into
+independent groups: teams that never meet, directly or through others, can
+be processed in parallel.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from crease.session import checkpoint_root
+
+
+def connected_components(edges: DataFrame, src: str, dst: str, max_iterations: int = 100) -> DataFrame:
+    """(node, component) for every node of ``edges``; a component is named by its smallest node.
+
+    Min-label propagation: each round every node takes the smallest label among
+    itself and its neighbours, until no label changes. Rounds equal the graph's
+    diameter. Each round's labels are checkpointed to the shared checkpoint
+    folder, which keeps the plan short and lets a lost executor recompute only
+    the last round.
+    """
+    checkpoint_root(edges.sparkSession)
+    pairs = edges.select(F.col(src).alias("node"), F.col(dst).alias("peer")).dropna()
+    both = pairs.unionByName(pairs.select(F.col("peer").alias("node"), F.col("node").alias("peer"))).distinct()
+    both = both.checkpoint()
+    labels = both.select("node").distinct().withColumn("component", F.col("node")).checkpoint()
+    for _ in range(max_iterations):
+        offered = both.join(labels.withColumnRenamed("node", "peer"), "peer").groupBy("node").agg(
+            F.min("component").alias("offered"))
+        updated = labels.join(offered, "node", "left").select(
+            "node", F.least("component", F.coalesce("offered", "component")).alias("component")).checkpoint()
+        if updated.join(labels.withColumnRenamed("component", "before"), "node").filter(
+                F.col("component") != F.col("before")).isEmpty():
+            return updated
+        labels = updated
+    raise RuntimeError("connected components did not converge")

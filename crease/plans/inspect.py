@@ -1 +1,80 @@
-"""placeholder"""
+"""Inspecting and correcting tables: column types, profiles, name lookups and corrections."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from crease.sources.schemas import SCHEMAS
+from crease.sources.tables import CricketTables
+
+
+def column_types(df: DataFrame) -> DataFrame:
+    """Name and Spark SQL type name of each column of ``df``, in column order."""
+    rows = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+    return df.sparkSession.createDataFrame(rows, "column_name string, data_type string")
+
+
+COLUMN_TYPES_SQL = """
+SELECT * FROM (VALUES ('match_id', 'bigint'), ('innings_no', 'int'), ('over_id', 'int'), ('ball_id', 'int'),
+  ('team_batting', 'bigint'), ('team_bowling', 'bigint'), ('striker_batting_position', 'int'), ('striker', 'bigint'),
+  ('non_striker', 'bigint'), ('bowler', 'bigint'), ('runs_scored', 'int'), ('bowled_at', 'timestamp'))
+  AS c(column_name, data_type)
+"""
+
+
+def table_profile(df: DataFrame) -> DataFrame:
+    """Per column: stored rows, NULLs and distinct non-NULL values.
+
+    Each row is unpivoted into (column, value) pairs and counted per pair, so one
+    shuffle serves every column and the map-side partial counts collapse
+    low-cardinality columns before anything moves.
+    """
+    names = df.columns
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in names]))
+    per_value = df.select(pairs.alias("p")).select("p.*").groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("n"))
+    per_col = per_value.groupBy("column_name").agg(
+        F.sum("n").cast("bigint").alias("row_count"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("null_count"),
+        F.count("value").alias("distinct_count"))
+    order = df.sparkSession.createDataFrame(list(enumerate(names)), "pos int, column_name string")
+    return per_col.join(F.broadcast(order), "column_name").orderBy("pos").drop("pos")
+
+
+TABLE_PROFILE_SQL = "\n UNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS row_count, count(*) - count({c}) AS null_count, "
+    f"count(DISTINCT {c}) AS distinct_count FROM ball_by_ball"
+    for c in SCHEMAS["ball_by_ball"].fieldNames())
+
+
+def find_teams(t: CricketTables, pattern: str) -> DataFrame:
+    """Team rows whose name fits the SQL LIKE ``pattern``, case ignored."""
+    return t["team"].filter(F.col("team_name").ilike(pattern)).select("team_id", "team_name")
+
+
+FIND_TEAMS_SQL = "SELECT team_id, team_name FROM team WHERE team_name ILIKE '%Capitals%'"
+
+
+def rename_team(t: CricketTables, old: str | Column, new: str) -> DataFrame:
+    """The team table with every name equal to ``old`` (exactly; case and white space count)
+    replaced by ``new``. ``old`` may be a scalar Column such as a subquery."""
+    name = F.col("team_name")
+    old_value = old if isinstance(old, Column) else F.lit(old)
+    return t["team"].select("team_id", F.when(name == old_value, F.lit(new)).otherwise(name).alias("team_name"))
+
+
+RENAME_TEAM_SQL = """
+SELECT team_id, CASE WHEN team_name = (SELECT team_name FROM team WHERE team_id = 100001)
+                     THEN 'Corrected Name' ELSE team_name END AS team_name
+FROM team
+"""
+
+
+def replace_in_column(df: DataFrame, column: str, old: str, new: str) -> DataFrame:
+    """``df`` with every occurrence of ``old`` in ``column`` replaced by ``new`` (case-sensitive)."""
+    return df.withColumn(column, F.replace(F.col(column), F.lit(old), F.lit(new)))
+
+
+REPLACE_IN_COLUMN_SQL = "SELECT team_id, replace(team_name, 'Capitals', 'Daredevils') AS team_name FROM team"
