@@ -109,20 +109,23 @@ REFERENTIAL_INTEGRITY_REPORT_SQL = "\nUNION ALL\n".join(
 
 def delivery_key_check(t: CricketTables) -> DataFrame:
     """Per delivery-grain table: stored rows, distinct rows, distinct delivery keys, and keys
-    carrying two or more distinct rows."""
+    carrying two or more distinct rows.
+
+    One aggregation chain per table: copies per distinct row, then versions per key,
+    then the totals, so no step needs more than one shuffle on the row or the key.
+    """
     parts = []
     for name in ("ball_by_ball", "extra_runs", "wicket_taken"):
         df = t[name]
-        per_key = df.distinct().groupBy(*KEY).agg(F.count(F.lit(1)).alias("versions"))
-        stats = per_key.agg(
-            F.sum("versions").cast("bigint").alias("distinct_rows"),
+        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+        per_key = per_row.groupBy(*KEY).agg(F.count(F.lit(1)).alias("versions"), F.sum("copies").alias("copies"))
+        parts.append(per_key.agg(
+            F.lit(name).alias("table_name"),
+            F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("rows"),
+            F.coalesce(F.sum("versions"), F.lit(0)).cast("bigint").alias("distinct_rows"),
             F.count(F.lit(1)).alias("distinct_keys"),
-            F.sum(F.when(F.col("versions") >= 2, 1).otherwise(0)).cast("bigint").alias("conflicting_keys"))
-        rows = df.agg(F.count(F.lit(1)).alias("rows"))
-        parts.append(rows.join(stats, how="inner").select(
-            F.lit(name).alias("table_name"), "rows",
-            F.coalesce("distinct_rows", F.lit(0)).cast("bigint").alias("distinct_rows"),
-            "distinct_keys", F.coalesce("conflicting_keys", F.lit(0)).cast("bigint").alias("conflicting_keys")))
+            F.coalesce(F.sum(F.when(F.col("versions") >= 2, 1).otherwise(0)), F.lit(0)).cast("bigint")
+            .alias("conflicting_keys")))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -187,14 +190,13 @@ def ingest_cricket_feed(t: CricketTables, out_path: str) -> DataFrame:
         checked.filter(F.col("failed_references") == "").drop("failed_references").write.mode(
             "overwrite").parquet(clean_path)
         checked.filter(F.col("failed_references") != "").write.mode("overwrite").parquet(quarantine_path)
-        read = raw.agg(F.count(F.lit(1)).alias("rows_read"))
-        unique = distinct.agg(F.count(F.lit(1)).alias("rows_distinct"))
-        kept = spark.read.schema(SCHEMAS[name]).parquet(clean_path).agg(F.count(F.lit(1)).alias("rows_kept"))
-        quarantined = spark.read.parquet(quarantine_path).agg(F.count(F.lit(1)).alias("rows_quarantined"))
-        summaries.append(read.join(unique).join(kept).join(quarantined).select(
-            F.lit(name).alias("table_name"), "rows_read",
-            (F.col("rows_read") - F.col("rows_distinct")).alias("rows_repeated"),
-            "rows_quarantined", "rows_kept"))
+        read = raw.agg(F.count(F.lit(1))).scalar()
+        unique = distinct.agg(F.count(F.lit(1))).scalar()
+        kept = spark.read.schema(SCHEMAS[name]).parquet(clean_path).agg(F.count(F.lit(1))).scalar()
+        quarantined = spark.read.parquet(quarantine_path).agg(F.count(F.lit(1))).scalar()
+        summaries.append(spark.range(1).select(
+            F.lit(name).alias("table_name"), read.alias("rows_read"), (read - unique).alias("rows_repeated"),
+            quarantined.alias("rows_quarantined"), kept.alias("rows_kept")))
     return reduce(DataFrame.unionByName, summaries)
 
 

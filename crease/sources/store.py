@@ -112,3 +112,10 @@ def store_deliveries_by_season(t, path: str) -> DataFrame:
     rows = t.deliveries.join(match_seasons(t), "match_id")
     write_by_season(rows.select(*t["ball_by_ball"].columns, "season_year"), path)
     return t.spark.read.parquet(path)
+
+
+STORE_DELIVERIES_BY_SEASON_SQL = """
+SELECT b.*, s.season_year
+FROM (SELECT DISTINCT * FROM ball_by_ball) b JOIN matches m ON b.match_id = m.match_id
+JOIN season s ON m.season_id = s.season_id
+"""

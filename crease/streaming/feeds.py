@@ -175,3 +175,27 @@ def final_scoreboard(spark: SparkSession, changelog_path: str) -> DataFrame:
 def final_batter_tally(spark: SparkSession, changelog_path: str) -> DataFrame:
     return latest_rows(spark, changelog_path, ["striker"]).select(
         "striker", "balls_faced", "runs", "fours", "sixes")
+
+
+# Reference SQL: what each stream's final result equals once the whole feed has been read.
+DELIVERY_FEED_DEDUP_STREAM_SQL = "SELECT DISTINCT * FROM ball_by_ball"
+
+LIVE_BATTER_TALLY_SQL = """
+SELECT striker, count(*) AS balls_faced, CAST(sum(runs_scored) AS BIGINT) AS runs,
+       count(*) FILTER (WHERE runs_scored = 4) AS fours, count(*) FILTER (WHERE runs_scored = 6) AS sixes
+FROM (SELECT DISTINCT * FROM ball_by_ball) GROUP BY striker
+"""
+
+LIVE_INNINGS_SCOREBOARD_SQL = """
+WITH bb AS (SELECT DISTINCT * FROM ball_by_ball),
+er AS (SELECT match_id, innings_no, over_id, ball_id, sum(extra_runs) AS e
+       FROM (SELECT DISTINCT * FROM extra_runs) GROUP BY ALL),
+wk AS (SELECT DISTINCT match_id, innings_no, over_id, ball_id FROM wicket_taken)
+SELECT b.match_id, b.innings_no, count(*) AS balls, CAST(sum(b.runs_scored) AS BIGINT) AS bat_runs,
+       CAST(coalesce(sum(er.e), 0) AS BIGINT) AS extras,
+       CAST(sum(b.runs_scored) + coalesce(sum(er.e), 0) AS BIGINT) AS total_runs,
+       count(wk.match_id) AS wickets, max(b.bowled_at) AS last_bowled_at
+FROM bb b LEFT JOIN er USING (match_id, innings_no, over_id, ball_id)
+LEFT JOIN wk USING (match_id, innings_no, over_id, ball_id)
+GROUP BY b.match_id, b.innings_no
+"""
