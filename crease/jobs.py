@@ -323,3 +323,11 @@ def live_innings_scoreboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     base = fresh_location(spark, "scoreboard")
     feeds.start_innings_scoreboard(spark, sf_dir, f"{base}/changelog", f"{base}/checkpoint").awaitTermination()
     return feeds.final_scoreboard(spark, f"{base}/changelog")
+
+
+def bowler_phase_economy(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return bowling.bowler_phase_economy(load_tables(spark, sf_dir))
+
+
+def team_chase_record(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return teams.team_chase_record(load_tables(spark, sf_dir))

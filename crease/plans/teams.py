@@ -416,3 +416,44 @@ SELECT team_batting AS team_id, CAST(sum(runs_scored) AS BIGINT) AS total_runs,
        {half_up('sum(runs_scored)', 'count(DISTINCT match_id)')} AS runs_per_match
 FROM bb GROUP BY team_batting
 """
+
+
+def team_chase_record(t: CricketTables) -> DataFrame:
+    """Per team id: decided matches won batting first and won chasing, with win rates.
+
+    The side batting first is the batting team of the match's first innings; only
+    decided matches with deliveries in the first innings count.
+    """
+    first = t.deliveries.filter(F.col("innings_no") == 1).groupBy("match_id").agg(
+        F.min("team_batting").alias("first_batting"))
+    decided = t["matches"].filter(F.col("outcome_type") == 1).select("match_id", "team_1", "team_2", "match_winner")
+    sides = match_sides(decided.join(first, "match_id"), "match_winner", "first_batting")
+    batting_first = F.col("team_id") == F.col("first_batting")
+    won = F.col("match_winner") == F.col("team_id")
+    per = sides.groupBy("team_id").agg(
+        count_when(batting_first).alias("batting_first"),
+        count_when(batting_first & won).alias("won_batting_first"),
+        count_when(~batting_first).alias("chasing"),
+        count_when(~batting_first & won).alias("won_chasing"))
+    return per.select("team_id", "batting_first", "won_batting_first",
+                      percent("won_batting_first", "batting_first").alias("batting_first_win_pct"),
+                      "chasing", "won_chasing", percent("won_chasing", "chasing").alias("chasing_win_pct"))
+
+
+TEAM_CHASE_RECORD_SQL = f"""
+WITH first AS (SELECT match_id, min(team_batting) AS first_batting FROM ball_by_ball WHERE innings_no = 1 GROUP BY match_id),
+sides AS (
+  SELECT x.team_id, m.match_winner, f.first_batting
+  FROM matches m JOIN first f ON m.match_id = f.match_id, LATERAL (SELECT unnest([m.team_1, m.team_2]) AS team_id) x
+  WHERE m.outcome_type = 1
+)
+SELECT team_id, count(*) FILTER (WHERE team_id = first_batting) AS batting_first,
+       count(*) FILTER (WHERE team_id = first_batting AND match_winner = team_id) AS won_batting_first,
+       {half_up('count(*) FILTER (WHERE team_id = first_batting AND match_winner = team_id)',
+                'count(*) FILTER (WHERE team_id = first_batting)', 100)} AS batting_first_win_pct,
+       count(*) FILTER (WHERE NOT coalesce(team_id = first_batting, false)) AS chasing,
+       count(*) FILTER (WHERE NOT coalesce(team_id = first_batting, false) AND match_winner = team_id) AS won_chasing,
+       {half_up('count(*) FILTER (WHERE NOT coalesce(team_id = first_batting, false) AND match_winner = team_id)',
+                'count(*) FILTER (WHERE NOT coalesce(team_id = first_batting, false))', 100)} AS chasing_win_pct
+FROM sides GROUP BY team_id
+"""
