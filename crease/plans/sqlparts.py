@@ -1,6 +1,6 @@
-"""Shared pieces of the DuckDB reference SQL that the tests compare each analysis with.
+"""Shared pieces of the DuckDB check SQL that the tests compare each analysis with.
 
-The reference SQL runs over views named like the feed tables. It states each
+The check SQL runs over views named like the feed tables. It states each
 result the plain way (full-row DISTINCT, direct joins) so that it checks the
 Spark plans independently.
 """

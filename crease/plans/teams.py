@@ -27,7 +27,7 @@ from crease.plans.sqlparts import EVENTS, half_up
 from crease.sources.schemas import KEY
 from crease.sources.tables import CricketTables
 
-# Reference SQL for the focus team of the standard run.
+# Check SQL for the focus team of the standard run.
 _TEAM = "lower(trim(team_name)) = 'harbourside kestrels'"
 _TEAM_IDS = f"(SELECT team_id FROM team WHERE {_TEAM})"
 

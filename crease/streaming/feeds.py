@@ -177,7 +177,7 @@ def final_batter_tally(spark: SparkSession, changelog_path: str) -> DataFrame:
         "striker", "balls_faced", "runs", "fours", "sixes")
 
 
-# Reference SQL: what each stream's final result equals once the whole feed has been read.
+# Check SQL: what each stream's final result equals once the whole feed has been read.
 DELIVERY_FEED_DEDUP_STREAM_SQL = "SELECT DISTINCT * FROM ball_by_ball"
 
 LIVE_BATTER_TALLY_SQL = """

@@ -4,13 +4,13 @@ filters and column pruning reaching the Parquet scans."""
 import pytest
 
 from crease import jobs
-from tests.cases import reference_cases
+from tests.cases import sql_cases
 from tests.conftest import data_dir
 
 PYTHON_STAGES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 STORED = {"team_venue_record", "rename_team", "ingest_cricket_feed", "store_deliveries_by_season",
           "delivery_feed_dedup_stream", "live_batter_tally", "live_innings_scoreboard"}
-NAMES = sorted({name for name, _, _ in reference_cases()} - STORED)
+NAMES = sorted({name for name, _, _ in sql_cases()} - STORED)
 
 
 def plan_of(df) -> str:
