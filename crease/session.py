@@ -29,17 +29,22 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only when the setting is absent (a bare local session) a fresh folder is
-    made and registered, so stored tables and stream checkpoints always land
-    in the folder every executor can reach.
+    Only when no checkpoint folder is configured (a bare local session) a fresh
+    folder is made and registered as the checkpoint directory, so stored tables
+    and stream checkpoints always land where every executor can reach them.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="crease-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root
+    existing = sc.getCheckpointDir()
+    if existing:
+        return existing
+    root = tempfile.mkdtemp(prefix="crease-")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir()
 
 
 def fresh_location(spark: SparkSession, name: str) -> str:

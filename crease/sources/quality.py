@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -177,6 +178,8 @@ def ingest_cricket_feed(t: CricketTables, out_path: str) -> DataFrame:
 
     Clean tables land in ``out_path/clean/<table>``, set-aside rows (with the failing
     references named) in ``out_path/quarantine/<table>``; a rerun replaces both.
+    Analyses can read the clean folder with ``load_tables(spark, path, deduplicated=True)``
+    and skip their own de-duplication shuffle.
     Returns per table: rows read, repeated, quarantined and kept, counted from what was stored.
     """
     spark = t.spark
@@ -184,12 +187,15 @@ def ingest_cricket_feed(t: CricketTables, out_path: str) -> DataFrame:
     for name in SCHEMAS:
         raw = t[name]
         distinct = raw.distinct()
-        checked = _with_failed_references(t, name, distinct)
+        # Both outputs come from one pass over the checked rows; persisted blocks lost
+        # with an executor are recomputed from the lineage.
+        checked = _with_failed_references(t, name, distinct).persist(StorageLevel.MEMORY_AND_DISK)
         clean_path = f"{out_path}/clean/{name}"
         quarantine_path = f"{out_path}/quarantine/{name}"
         checked.filter(F.col("failed_references") == "").drop("failed_references").write.mode(
             "overwrite").parquet(clean_path)
         checked.filter(F.col("failed_references") != "").write.mode("overwrite").parquet(quarantine_path)
+        checked.unpersist()
         read = raw.agg(F.count(F.lit(1))).scalar()
         unique = distinct.agg(F.count(F.lit(1))).scalar()
         kept = spark.read.schema(SCHEMAS[name]).parquet(clean_path).agg(F.count(F.lit(1))).scalar()

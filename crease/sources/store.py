@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.operators.relations import match_seasons
+from crease.sources.paths import hadoop_fs
 from crease.sources.schemas import KEY
 
 
@@ -26,21 +27,9 @@ def create_table_as(df: DataFrame, name: str, path: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is an existing folder, on any file system Spark can reach."""
-    fs, p = _hadoop_fs(spark, path)
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
-
-
 def list_versions(spark: SparkSession, base: str) -> list[int]:
     """Version numbers stored under ``base`` (folders named ``v<number>``)."""
-    fs, p = _hadoop_fs(spark, base)
+    fs, p = hadoop_fs(spark, base)
     if not fs.exists(p):
         return []
     names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]

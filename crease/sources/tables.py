@@ -7,15 +7,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crease.sources import paths
 from crease.sources.schemas import DEDUP_KEYS, SCHEMAS
 
 
 def table_scan(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one feed table from ``path`` with its declared schema.
 
-    ``path`` is either a folder holding ``<name>.parquet`` or the table's own path.
+    ``path`` is a folder holding ``<name>.parquet`` (a file or a folder of files)
+    or, as the ingestion job writes them, a folder ``<name>``.
     """
-    location = path if path.endswith(".parquet") else os.path.join(path, f"{name}.parquet")
+    location = os.path.join(path, f"{name}.parquet")
+    if not paths.exists(spark, location) and paths.is_directory(spark, os.path.join(path, name)):
+        location = os.path.join(path, name)
     return spark.read.schema(SCHEMAS[name]).parquet(location)
 
 
@@ -32,9 +36,10 @@ class CricketTables(Mapping):
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None,
-                 frames: Mapping[str, DataFrame] | None = None):
+                 frames: Mapping[str, DataFrame] | None = None, deduplicated: bool = False):
         self.spark = spark
         self.path = path
+        self.deduplicated = deduplicated
         self._frames: dict[str, DataFrame] = dict(frames or {})
 
     @classmethod
@@ -55,7 +60,13 @@ class CricketTables(Mapping):
         return len(SCHEMAS)
 
     def distinct_rows(self, name: str) -> DataFrame:
-        """One row per distinct event of an event table."""
+        """One row per distinct event of an event table.
+
+        Tables already cleaned by the ingestion job (``deduplicated=True``) hold one
+        row per event, so they are used as they are, without a shuffle.
+        """
+        if self.deduplicated:
+            return self[name]
         return self[name].dropDuplicates(DEDUP_KEYS[name])
 
     @property
@@ -71,6 +82,6 @@ class CricketTables(Mapping):
         return self.distinct_rows("wicket_taken")
 
 
-def load_tables(spark: SparkSession, path: str) -> CricketTables:
-    """The feed tables stored under ``path``."""
-    return CricketTables(spark, path)
+def load_tables(spark: SparkSession, path: str, deduplicated: bool = False) -> CricketTables:
+    """The feed tables stored under ``path``; ``deduplicated`` when they hold no repeated events."""
+    return CricketTables(spark, path, deduplicated=deduplicated)

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from crease.sources.schemas import KEY, SCHEMAS
-from crease.sources.store import is_directory
+from crease.sources.paths import is_directory
 
 
 def read_feed(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from crease.session import local_session
+from crease.session import checkpoint_root, local_session
 from crease.sources.tables import load_tables
 
 
@@ -15,8 +15,7 @@ def data_dir(scale: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=4, shuffle_partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="crease-test-"))
+    checkpoint_root(session)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

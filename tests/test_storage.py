@@ -64,3 +64,15 @@ def test_ingest_counts_add_up(small, scratch):
         assert r.rows_kept == r.rows_read - r.rows_repeated - r.rows_quarantined
     by_name = {r.table_name: r for r in rows}
     assert by_name["ball_by_ball"].rows_repeated > 0
+
+
+def test_analyses_on_ingested_tables_skip_deduplication(spark, small, scratch):
+    from crease.plans import batting, bowling
+    from crease.sources.tables import load_tables
+
+    quality.ingest_cricket_feed(small, scratch).collect()
+    clean = load_tables(spark, os.path.join(scratch, "clean"), deduplicated=True)
+    for analysis in (batting.runs_per_ball, bowling.bowler_strike_rate):
+        assert sorted(analysis(clean).collect()) == sorted(analysis(small).collect())
+    plan = batting.runs_per_ball(clean)._jdf.queryExecution().executedPlan().toString()
+    assert "match_id" not in plan.split("FileScan")[1].split("ReadSchema")[1].split("\n")[0]
