@@ -31,14 +31,18 @@ def dense_rank_within(df: DataFrame, group: Sequence[str], value: str, rank: str
     return df.withColumn(rank, F.dense_rank().over(w))
 
 
-def dense_rank_of_rounded(df: DataFrame, value: str, rank: str) -> DataFrame:
-    """Dense rank of a rounded ratio over all rows, highest first, without a global sort.
-
-    A dense rank depends only on the set of distinct values. The values here are
-    rounded to two places within a bounded range, so that set stays small
-    however many rows there are: rank the distinct values in one small window,
-    then join the ranks back on the value.
+def dense_rank_of_rounded(df: DataFrame, value: str, rank: str, group: Sequence[str] = ()) -> DataFrame:
+    """Dense rank of a rounded ratio, highest first, over all rows or within each group,
+    without sorting every row of a group in one task.
+
+    A dense rank depends only on the set of distinct values in the group. The values
+    here are rounded to two places within a bounded range, so that set stays small
+    however many rows a group has: rank the distinct (group, value) pairs, then join
+    the ranks back on them. A hot group (a venue with a third of all matches) costs
+    no more than any other.
     """
-    values = df.select(value).where(F.col(value).isNotNull()).distinct()
-    ranked = values.withColumn(rank, F.dense_rank().over(Window.orderBy(F.col(value).desc())))
-    return df.join(ranked, value, "left")
+    keys = list(group) + [value]
+    values = df.select(*keys).where(F.col(value).isNotNull()).distinct()
+    w = Window.partitionBy(*group).orderBy(F.col(value).desc()) if group else Window.orderBy(F.col(value).desc())
+    ranked = values.withColumn(rank, F.dense_rank().over(w))
+    return df.join(ranked, keys, "left")
