@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease.sources.schemas import SCHEMAS
+from crease.sources.store import update_where
 from crease.sources.tables import CricketTables
 
 
@@ -60,9 +61,9 @@ FIND_TEAMS_SQL = "SELECT team_id, team_name FROM team WHERE team_name ILIKE '%Ca
 def rename_team(t: CricketTables, old: str | Column, new: str) -> DataFrame:
     """The team table with every name equal to ``old`` (exactly; case and white space count)
     replaced by ``new``. ``old`` may be a scalar Column such as a subquery."""
-    name = F.col("team_name")
     old_value = old if isinstance(old, Column) else F.lit(old)
-    return t["team"].select("team_id", F.when(name == old_value, F.lit(new)).otherwise(name).alias("team_name"))
+    team = t["team"].select("team_id", "team_name")
+    return update_where(team, F.col("team_name") == old_value, {"team_name": F.lit(new)})
 
 
 RENAME_TEAM_SQL = """

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.operators.relations import match_seasons
@@ -27,6 +27,15 @@ def create_table_as(df: DataFrame, name: str, path: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def update_where(df: DataFrame, cond: Column, values: dict[str, Column]) -> DataFrame:
+    """``df`` with ``values`` set on the rows where ``cond`` holds; other rows unchanged.
+
+    A NULL condition leaves the row unchanged. Write the result as a new version
+    rather than over the table it was read from.
+    """
+    return df.withColumns({c: F.when(cond, v).otherwise(F.col(c)) for c, v in values.items()})
+
+
 def list_versions(spark: SparkSession, base: str) -> list[int]:
     """Version numbers stored under ``base`` (folders named ``v<number>``)."""
     fs, p = hadoop_fs(spark, base)
