@@ -21,3 +21,18 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is an existing folder."""
     fs, p = hadoop_fs(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to overwrite anything but a dataset that a completed Spark write left at ``path``.
+
+    Overwriting replaces a folder's contents, so the writers that replace a stored
+    table call this first: a path that does not exist yet, or a folder holding
+    ``_SUCCESS``, may be replaced; any other folder or file is left alone.
+    """
+    fs, p = hadoop_fs(spark, path)
+    if not fs.exists(p):
+        return
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")
+    if not (fs.getFileStatus(p).isDirectory() and fs.exists(marker)):
+        raise FileExistsError(f"{path} exists and is not a stored table; not overwriting it")

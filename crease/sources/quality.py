@@ -8,6 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crease.sources.paths import check_replaceable
 from crease.sources.schemas import KEY, SCHEMAS
 from crease.sources.tables import CricketTables
 
@@ -192,6 +193,8 @@ def ingest_cricket_feed(t: CricketTables, out_path: str) -> DataFrame:
         checked = _with_failed_references(t, name, distinct).persist(StorageLevel.MEMORY_AND_DISK)
         clean_path = f"{out_path}/clean/{name}"
         quarantine_path = f"{out_path}/quarantine/{name}"
+        check_replaceable(spark, clean_path)
+        check_replaceable(spark, quarantine_path)
         checked.filter(F.col("failed_references") == "").drop("failed_references").write.mode(
             "overwrite").parquet(clean_path)
         checked.filter(F.col("failed_references") != "").write.mode("overwrite").parquet(quarantine_path)

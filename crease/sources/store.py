@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.operators.relations import match_seasons
-from crease.sources.paths import hadoop_fs
+from crease.sources.paths import check_replaceable, hadoop_fs
 from crease.sources.schemas import KEY
 
 
@@ -74,6 +74,7 @@ def write_by_season(df: DataFrame, path: str, season_col: str = "season_year") -
     n = max(df.sparkSession.sparkContext.defaultParallelism,
             int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     laid_out = df.repartitionByRange(n, season_col, "match_id").sortWithinPartitions(season_col, *KEY)
+    check_replaceable(df.sparkSession, path)
     laid_out.write.mode("overwrite").partitionBy(season_col).parquet(path)
 
 
@@ -96,6 +97,7 @@ def merge_by_key(spark: SparkSession, target_path: str, batch: DataFrame, stagin
     merged = current.join(batch.select(*key), key, "left_anti").unionByName(batch.select(*cols))
     stage = f"{staging_path.rstrip('/')}/{uuid.uuid4().hex}"
     merged.write.mode("errorifexists").partitionBy(partition_col).parquet(stage)
+    check_replaceable(spark, target_path)
     (spark.read.parquet(stage).select(*cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(target_path))
     return True

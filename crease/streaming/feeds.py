@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from crease.sources.schemas import KEY, SCHEMAS
-from crease.sources.paths import is_directory
+from crease.sources.paths import check_replaceable, is_directory
 
 
 def read_feed(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -44,7 +44,9 @@ def read_feed(spark: SparkSession, path: str, name: str, max_files_per_trigger:
 
 def _changelog_writer(out_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        target = f"{out_path}/batch_id={batch_id}"
+        check_replaceable(batch.sparkSession, target)
+        batch.write.mode("overwrite").parquet(target)
     return write
 
 

@@ -76,3 +76,13 @@ def test_analyses_on_ingested_tables_skip_deduplication(spark, small, scratch):
         assert sorted(analysis(clean).collect()) == sorted(analysis(small).collect())
     plan = batting.runs_per_ball(clean)._jdf.queryExecution().executedPlan().toString()
     assert "match_id" not in plan.split("FileScan")[1].split("ReadSchema")[1].split("\n")[0]
+
+
+def test_overwrite_refuses_a_folder_it_did_not_write(spark, small, scratch):
+    keep = os.path.join(scratch, "notes")
+    os.makedirs(keep)
+    with open(os.path.join(keep, "readme.txt"), "w") as f:
+        f.write("made up for the test")
+    with pytest.raises(FileExistsError):
+        store.store_deliveries_by_season(small, keep)
+    assert os.listdir(keep) == ["readme.txt"]
