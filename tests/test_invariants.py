@@ -45,3 +45,18 @@ def test_repartitioned_input_gives_the_same_result(spark, small):
     shuffled = CricketTables.from_frames(spark, {n: small[n].repartition(7) for n in small})
     for analysis in (teams.team_year_over_year, bowling.venue_specialists, teams.points_table):
         assert sorted(analysis(small).collect()) == sorted(analysis(shuffled).collect())
+
+
+def test_year_over_year_runs_agree_with_team_totals(small):
+    yoy = teams.team_year_over_year(small).groupBy("team_name").agg(
+        F.sum("total_runs").alias("runs"), F.count(F.lit(1)).alias("seasons")).collect()
+    totals = {r.team_name: r.total_runs for r in teams.team_boundary_reliance(small).collect()}
+    seasons_batted = {r.team_name: r.n for r in small.deliveries.join(
+        small["team"].withColumnRenamed("team_id", "team_batting"), "team_batting").join(
+        small["matches"].select("match_id", "season_id"), "match_id").groupBy("team_name").agg(
+        F.count_distinct("season_id").alias("n")).collect()}
+    for r in yoy:
+        # A season drops out of the year-over-year view only when the team took no dismissal in it.
+        assert r.runs <= totals[r.team_name]
+        if r.seasons == seasons_batted[r.team_name]:
+            assert r.runs == totals[r.team_name]
