@@ -60,14 +60,15 @@ def above_average_allrounders(t: CricketTables) -> DataFrame:
     ones included) and enter the filter as scalar subqueries.
     """
     bat = t.deliveries.groupBy(F.col("striker").alias("player_id")).agg(
-        F.avg("runs_scored").alias("avg_runs"))
+        F.sum("runs_scored").alias("runs"), F.count(F.lit(1)).alias("balls")
+    ).withColumn("avg_runs", F.col("runs") / F.col("balls"))
     bowl = deliveries_with_dismissals(t, "bowler").groupBy(F.col("bowler").alias("player_id")).agg(
         F.sum("credited").cast("bigint").alias("wicket_taken"))
     runs_bar = bat.agg(F.avg("avg_runs")).scalar()
     wickets_bar = bowl.agg(F.avg("wicket_taken")).scalar()
     both = bat.filter(F.col("avg_runs") > runs_bar).join(bowl.filter(F.col("wicket_taken") > wickets_bar), "player_id")
     return with_player_name(both, t, "player_id").select(
-        "player_name", F.round("avg_runs", 2).alias("avg_runs"), "wicket_taken")
+        "player_name", ratio("runs", "balls").alias("avg_runs"), "wicket_taken")
 
 
 ABOVE_AVERAGE_ALLROUNDERS_SQL = f"""
