@@ -331,3 +331,7 @@ def bowler_phase_economy(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def team_chase_record(spark: SparkSession, sf_dir: str) -> DataFrame:
     return teams.team_chase_record(load_tables(spark, sf_dir))
+
+
+def bowler_vs_batting_hand(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return bowling.bowler_vs_batting_hand(load_tables(spark, sf_dir))
