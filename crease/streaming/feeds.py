@@ -3,8 +3,8 @@
 The feed tables are read as file streams of Parquet with their declared
 schemas. Late rows are never dropped: de-duplication state keeps every
 delivery key seen, so a repeat arriving any time later is still recognised.
-That state lives in the checkpoint (use the RocksDB state store provider for
-large histories). Results go to append-only changelog tables through
+That state is kept in RocksDB on executor disk (unless the session chose
+another state store) and snapshotted to the checkpoint. Results go to append-only changelog tables through
 ``foreachBatch``; each micro-batch writes a folder named by its batch id with
 overwrite, so a batch replayed after a failure replaces its own output
 instead of adding to it, and a restart from the checkpoint neither loses nor
@@ -42,6 +42,22 @@ def read_feed(spark: SparkSession, path: str, name: str, max_files_per_trigger:
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(path)
 
 
+STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, snapshotted to the checkpoint)
+    unless the session already chose a state store.
+
+    The de-duplication state grows with every delivery key ever seen; on disk it
+    is bounded by executor disk rather than executor memory. A restarted query
+    keeps the provider recorded in its checkpoint.
+    """
+    if spark.conf.get(STATE_STORE_PROVIDER, None) is None:
+        spark.conf.set(STATE_STORE_PROVIDER, ROCKSDB_PROVIDER)
+
+
 def _changelog_writer(out_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         target = f"{out_path}/batch_id={batch_id}"
@@ -73,6 +89,7 @@ def start_delivery_dedup(spark: SparkSession, feed_path: str, sink_path: str, ch
     The file sink commits through the checkpoint's metadata log, so a restart
     neither repeats nor loses rows.
     """
+    prefer_disk_state(spark)
     feed = read_feed(spark, feed_path, "ball_by_ball", max_files_per_trigger)
     unique = feed.dropDuplicates(KEY)
     writer = unique.writeStream.format("parquet").option("path", sink_path).outputMode("append")
@@ -84,6 +101,7 @@ def start_delivery_dedup(spark: SparkSession, feed_path: str, sink_path: str, ch
 def start_batter_tally(spark: SparkSession, feed_path: str, changelog_path: str, checkpoint: str,
                        available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running balls, runs, fours and sixes per striker, each delivery counted once."""
+    prefer_disk_state(spark)
     feed = read_feed(spark, feed_path, "ball_by_ball", max_files_per_trigger)
     runs = F.col("runs_scored")
     tally = feed.dropDuplicates(KEY).groupBy("striker").agg(
@@ -162,6 +180,7 @@ def _innings_updater():
 def start_innings_scoreboard(spark: SparkSession, feed_path: str, changelog_path: str, checkpoint: str,
                              available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep a running score per match innings from the three delivery-grain streams."""
+    prefer_disk_state(spark)
     events = _events(spark, feed_path, max_files_per_trigger)
     scores = events.groupBy("match_id", "innings_no").applyInPandasWithState(
         _innings_updater(), SCOREBOARD_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
