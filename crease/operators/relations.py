@@ -116,3 +116,26 @@ def with_team_name(df: DataFrame, t: CricketTables, id_col: str, how: str = "inn
     """Attach ``team_name`` for the team id in ``id_col``."""
     names = t["team"].select(F.col("team_id").alias(id_col), "team_name")
     return df.join(names, id_col, how)
+
+
+def player_roles(t: CricketTables) -> DataFrame:
+    """Distinct deliveries with their dismissals, unpivoted into one batting and one bowling row.
+
+    Columns: match_id, role ('bat' for the striker, 'bowl' for the bowler), player_id,
+    runs_scored, credited (1 for a credited wicket on a bowling row, else 0) and
+    player_out. Analyses that need both sides of a player read the delivery table and
+    de-duplicate it once, instead of once per side.
+    """
+    d = deliveries_with_dismissals(t, "striker", "bowler", "runs_scored")
+    sides = F.explode(F.array(
+        F.struct(F.lit("bat").alias("role"), F.col("striker").alias("player_id"), F.lit(0).alias("credited")),
+        F.struct(F.lit("bowl").alias("role"), F.col("bowler").alias("player_id"), F.col("credited").alias("credited")),
+    ))
+    return d.select("match_id", "runs_scored", "player_out", sides.alias("s")).select(
+        "match_id", "s.role", "s.player_id", "runs_scored", "s.credited", "player_out")
+
+
+def player_match_roles(t: CricketTables) -> DataFrame:
+    """Per player id, match and role: balls, bat runs and credited wickets (bowling rows)."""
+    return player_roles(t).groupBy("player_id", "match_id", "role").agg(
+        F.count(F.lit(1)).alias("balls"), F.sum("runs_scored").alias("runs"), F.sum("credited").alias("wickets"))

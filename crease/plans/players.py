@@ -15,7 +15,7 @@ from crease.functions.measures import (
     ratio,
 )
 from crease.operators.ranking import top_k
-from crease.operators.relations import credited_dismissals, deliveries_with_dismissals, match_seasons, with_player_name
+from crease.operators.relations import credited_dismissals, match_seasons, player_match_roles, with_player_name
 from crease.plans.sqlparts import EVENTS, half_up
 from crease.sources.tables import CricketTables
 
@@ -41,34 +41,35 @@ WHERE s.season_year = 2014 AND p.dob IS NOT NULL
 """
 
 
-def _batting_by_id(t: CricketTables) -> DataFrame:
-    return t.deliveries.groupBy(F.col("striker").alias("player_id")).agg(
-        F.sum("runs_scored").cast("bigint").alias("runs"), F.count(F.lit(1)).alias("balls_faced"),
-        F.count_distinct("match_id").alias("matches_batted"))
-
-
-def _bowling_by_id(t: CricketTables) -> DataFrame:
-    return deliveries_with_dismissals(t, "bowler", "runs_scored").groupBy(F.col("bowler").alias("player_id")).agg(
-        F.count(F.lit(1)).alias("balls_bowled"), F.sum("runs_scored").cast("bigint").alias("runs_conceded"),
-        F.sum("credited").cast("bigint").alias("wickets"), F.count_distinct("match_id").alias("matches_bowled"))
+def _per_player(t: CricketTables) -> DataFrame:
+    """Per player id, from one pass over the deliveries: batting runs, balls and matches,
+    and bowling balls, runs conceded, credited wickets and matches (0 for a side never played)."""
+    bat, bowl = F.col("role") == "bat", F.col("role") == "bowl"
+    return player_match_roles(t).groupBy("player_id").agg(
+        F.sum(F.when(bat, F.col("runs")).otherwise(0)).cast("bigint").alias("runs"),
+        F.sum(F.when(bat, F.col("balls")).otherwise(0)).cast("bigint").alias("balls_faced"),
+        count_when(bat).alias("matches_batted"),
+        F.sum(F.when(bowl, F.col("balls")).otherwise(0)).cast("bigint").alias("balls_bowled"),
+        F.sum(F.when(bowl, F.col("runs")).otherwise(0)).cast("bigint").alias("runs_conceded"),
+        F.sum(F.when(bowl, F.col("wickets")).otherwise(0)).cast("bigint").alias("wickets"),
+        count_when(bowl).alias("matches_bowled"))
 
 
 def above_average_allrounders(t: CricketTables) -> DataFrame:
     """Players above the league mean both in runs per ball faced and in credited wickets.
 
     The means are unweighted over players (every striker, every bowler, wicketless
-    ones included) and enter the filter as scalar subqueries.
+    ones included) and enter the filter as scalar subqueries. Both sides come from
+    one pass over the deliveries.
     """
-    bat = t.deliveries.groupBy(F.col("striker").alias("player_id")).agg(
-        F.sum("runs_scored").alias("runs"), F.count(F.lit(1)).alias("balls")
-    ).withColumn("avg_runs", F.col("runs") / F.col("balls"))
-    bowl = deliveries_with_dismissals(t, "bowler").groupBy(F.col("bowler").alias("player_id")).agg(
-        F.sum("credited").cast("bigint").alias("wicket_taken"))
-    runs_bar = bat.agg(F.avg("avg_runs")).scalar()
-    wickets_bar = bowl.agg(F.avg("wicket_taken")).scalar()
-    both = bat.filter(F.col("avg_runs") > runs_bar).join(bowl.filter(F.col("wicket_taken") > wickets_bar), "player_id")
+    per = _per_player(t)
+    batted, bowled = F.col("balls_faced") > 0, F.col("balls_bowled") > 0
+    per = per.withColumn("avg_runs", F.when(batted, F.col("runs") / F.col("balls_faced")))
+    runs_bar = per.filter(batted).agg(F.avg("avg_runs")).scalar()
+    wickets_bar = per.filter(bowled).agg(F.avg("wickets")).scalar()
+    both = per.filter(batted & bowled & (F.col("avg_runs") > runs_bar) & (F.col("wickets") > wickets_bar))
     return with_player_name(both, t, "player_id").select(
-        "player_name", ratio("runs", "balls").alias("avg_runs"), "wicket_taken")
+        "player_name", ratio("runs", "balls_faced").alias("avg_runs"), F.col("wickets").alias("wicket_taken"))
 
 
 ABOVE_AVERAGE_ALLROUNDERS_SQL = f"""
@@ -86,8 +87,8 @@ WHERE bat.avg_runs > (SELECT avg(avg_runs) FROM bat) AND bowl.wicket_taken > (SE
 def allrounder_ranking(t: CricketTables, min_matches: int = 15, wicket_weight: int = 20, k: int = 10) -> DataFrame:
     """Top ``k`` player ids with at least ``min_matches`` matches batted and bowled,
     scored as runs plus ``wicket_weight`` per credited wicket."""
-    both = _batting_by_id(t).filter(F.col("matches_batted") >= min_matches).join(
-        _bowling_by_id(t).filter(F.col("matches_bowled") >= min_matches), "player_id")
+    both = _per_player(t).filter(
+        (F.col("matches_batted") >= min_matches) & (F.col("matches_bowled") >= min_matches))
     scored = with_player_name(both, t, "player_id").select(
         "player_id", "player_name", F.col("runs").alias("total_runs"),
         batting_strike_rate("runs", "balls_faced").alias("strike_rate"),
@@ -162,18 +163,11 @@ ORDER BY win_rate_pct DESC NULLS LAST, p.player_name LIMIT 15
 
 def player_season_allrounder_score(t: CricketTables, wicket_weight: int = 20) -> DataFrame:
     """Runs plus ``wicket_weight`` per credited wicket, per player id and season year."""
-    seasons = match_seasons(t)
-    bat = t.deliveries.select("match_id", "striker", "runs_scored").groupBy(
-        F.col("striker").alias("player_id"), "match_id").agg(F.sum("runs_scored").alias("runs"))
-    bowl = deliveries_with_dismissals(t, "bowler").groupBy(F.col("bowler").alias("player_id"), "match_id").agg(
-        F.sum("credited").alias("wickets"))
-    bat_season = bat.join(seasons, "match_id").groupBy("player_id", "season_year").agg(
-        F.sum("runs").cast("bigint").alias("runs"))
-    bowl_season = bowl.join(seasons, "match_id").groupBy("player_id", "season_year").agg(
-        F.sum("wickets").cast("bigint").alias("wickets"))
-    both = bat_season.join(bowl_season, ["player_id", "season_year"], "full").fillna(0, subset=["runs", "wickets"])
-    return both.select("player_id", "season_year", "runs", "wickets",
-                       allrounder_score("runs", "wickets", wicket_weight).alias("allrounder_score"))
+    per = player_match_roles(t).join(match_seasons(t), "match_id").groupBy("player_id", "season_year").agg(
+        F.sum(F.when(F.col("role") == "bat", F.col("runs")).otherwise(0)).cast("bigint").alias("runs"),
+        F.sum(F.when(F.col("role") == "bowl", F.col("wickets")).otherwise(0)).cast("bigint").alias("wickets"))
+    return per.select("player_id", "season_year", "runs", "wickets",
+                      allrounder_score("runs", "wickets", wicket_weight).alias("allrounder_score"))
 
 
 PLAYER_SEASON_ALLROUNDER_SCORE_SQL = f"""
@@ -193,16 +187,12 @@ FROM bat FULL JOIN bowl ON bat.player_id = bowl.player_id AND bat.season_year =
 def player_career_summary(t: CricketTables) -> DataFrame:
     """Career totals per player id: matches, batting, bowling and catches (0 when none)."""
     matches = t["player_match"].groupBy("player_id").agg(F.count_distinct("match_id").alias("matches"))
-    bat = t.deliveries.groupBy(F.col("striker").alias("player_id")).agg(
-        F.sum("runs_scored").cast("bigint").alias("runs"), F.count(F.lit(1)).alias("balls_faced"))
-    bowl = deliveries_with_dismissals(t, "bowler", "runs_scored").groupBy(F.col("bowler").alias("player_id")).agg(
-        F.count(F.lit(1)).alias("balls_bowled"), F.sum("runs_scored").cast("bigint").alias("runs_conceded"),
-        F.sum("credited").cast("bigint").alias("wickets"))
+    play = _per_player(t).select("player_id", "runs", "balls_faced", "balls_bowled", "runs_conceded", "wickets")
     catches = credited_dismissals(t).filter(
         (F.lower(F.trim("out_name")) == "caught") & F.col("fielders").isNotNull()
     ).groupBy(F.col("fielders").alias("player_id")).agg(F.count(F.lit(1)).alias("catches"))
     out = t["player"].select("player_id", "player_name")
-    for part in (matches, bat, bowl, catches):
+    for part in (matches, play, catches):
         out = out.join(part, "player_id", "left")
     counts = ["matches", "runs", "balls_faced", "balls_bowled", "runs_conceded", "wickets", "catches"]
     return out.select("player_id", "player_name",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from crease.functions.measures import boundary_share, count_when, economy_rate, is_boundary, percent, ratio
 from crease.operators.ranking import dense_rank_within
 from crease.operators.relations import (
-    credited_dismissals,
+    deliveries_with_dismissals,
     deliveries_with_extras,
     match_seasons,
     match_sides,
@@ -103,16 +103,22 @@ GROUP BY v.venue_name
 
 def team_year_over_year(t: CricketTables) -> DataFrame:
     """Runs and credited wickets per team name and season year against the previous season."""
-    seasons = match_seasons(t)
-    bat_ids = t.deliveries.select("match_id", "team_batting", "runs_scored").groupBy("team_batting", "match_id").agg(
-        F.sum("runs_scored").alias("runs"))
-    bat = with_team_name(bat_ids, t, "team_batting").join(seasons, "match_id").groupBy(
-        "team_name", "season_year").agg(F.sum("runs").cast("bigint").alias("total_runs"))
-    wk_balls = t.deliveries.select(*KEY, "team_bowling").join(
-        credited_dismissals(t).select(*KEY, "credited"), KEY)
-    bowl_ids = wk_balls.groupBy("team_bowling", "match_id").agg(F.sum("credited").alias("wickets"))
-    bowl = with_team_name(bowl_ids, t, "team_bowling").join(seasons, "match_id").groupBy(
-        "team_name", "season_year").agg(F.sum("wickets").cast("bigint").alias("total_wickets"))
+    # One pass over the deliveries: each ball gives a batting row (its runs) and a bowling
+    # row (its credited wicket; present only when the ball carries a dismissal row).
+    d = deliveries_with_dismissals(t, "team_batting", "team_bowling", "runs_scored")
+    sides = F.explode(F.array(
+        F.struct(F.lit("bat").alias("role"), F.col("team_batting").alias("team_id"),
+                 F.col("runs_scored").alias("runs"), F.lit(0).alias("wickets"), F.lit(1).alias("present")),
+        F.struct(F.lit("bowl").alias("role"), F.col("team_bowling").alias("team_id"), F.lit(0).alias("runs"),
+                 F.col("credited").alias("wickets"), F.col("dismissed").alias("present"))))
+    per_match = d.select("match_id", sides.alias("s")).select("match_id", "s.*").filter(
+        F.col("present") == 1).groupBy("role", "team_id", "match_id").agg(
+        F.sum("runs").alias("runs"), F.sum("wickets").alias("wickets"))
+    per_season = with_team_name(per_match, t, "team_id").join(match_seasons(t), "match_id").groupBy(
+        "role", "team_name", "season_year").agg(
+        F.sum("runs").cast("bigint").alias("total_runs"), F.sum("wickets").cast("bigint").alias("total_wickets"))
+    bat = per_season.filter(F.col("role") == "bat").select("team_name", "season_year", "total_runs")
+    bowl = per_season.filter(F.col("role") == "bowl").select("team_name", "season_year", "total_wickets")
     w = Window.partitionBy("team_name").orderBy("season_year")
     bat = bat.withColumn("prev_yr_runs", F.lag("total_runs").over(w))
     bowl = bowl.withColumn("prev_yr_wickets", F.lag("total_wickets").over(w))
@@ -427,7 +433,7 @@ def team_chase_record(t: CricketTables) -> DataFrame:
     first = t.deliveries.filter(F.col("innings_no") == 1).groupBy("match_id").agg(
         F.min("team_batting").alias("first_batting"))
     decided = t["matches"].filter(F.col("outcome_type") == 1).select("match_id", "team_1", "team_2", "match_winner")
-    sides = match_sides(decided.join(first, "match_id"), "match_winner", "first_batting")
+    sides = match_sides(decided, "match_winner").join(first, "match_id")
     batting_first = F.col("team_id") == F.col("first_batting")
     won = F.col("match_winner") == F.col("team_id")
     per = sides.groupBy("team_id").agg(
