@@ -45,19 +45,30 @@ def _reference_name(table: str, cols: tuple[str, ...]) -> str:
     return f"{table}.delivery_key" if list(cols) == KEY else f"{table}.{cols[0]}"
 
 
-def _single_column_orphans(t: CricketTables, table: str, refs: list[tuple], target: str, target_col: str) -> DataFrame:
-    """Checked rows and orphans of several columns of one table that point at one target column.
+def _single_column_orphans(t: CricketTables) -> DataFrame:
+    """Checked rows and orphans of every single-column reference, one scan per table.
 
-    The referencing columns are unpivoted into (reference, value) rows and counted
-    per distinct value first, so the join with the target sees each value once.
+    Each table's reference columns are unpivoted into (reference, target, value) rows
+    and counted per distinct value first; one join against the union of all target
+    keys then finds the values with no target row.
     """
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(_reference_name(table, cols)).alias("reference"), F.col(cols[0]).alias("value"))
-        for (_, cols, _, _) in refs]))
-    per_value = t[table].select(pairs.alias("p")).select("p.*").filter(F.col("value").isNotNull()).groupBy(
-        "reference", "value").agg(F.count(F.lit(1)).alias("n"))
-    known = t[target].select(F.col(target_col).alias("value")).distinct().withColumn("found", F.lit(True))
-    return per_value.join(known, "value", "left").groupBy("reference").agg(
+    by_table: dict[str, list[tuple]] = {}
+    for ref in REFERENCES:
+        if len(ref[1]) == 1:
+            by_table.setdefault(ref[0], []).append(ref)
+    counted = []
+    for table, refs in by_table.items():
+        pairs = F.explode(F.array(*[
+            F.struct(F.lit(_reference_name(table, cols)).alias("reference"), F.lit(target).alias("target"),
+                     F.col(cols[0]).alias("value"))
+            for (_, cols, target, _) in refs]))
+        counted.append(t[table].select(pairs.alias("p")).select("p.*").filter(F.col("value").isNotNull())
+                       .groupBy("reference", "target", "value").agg(F.count(F.lit(1)).alias("n")))
+    targets = {(target, tcols[0]) for (_, cols, target, tcols) in REFERENCES if len(cols) == 1}
+    known = reduce(DataFrame.unionByName, [
+        t[target].select(F.lit(target).alias("target"), F.col(col).alias("value")) for target, col in sorted(targets)
+    ]).distinct().withColumn("found", F.lit(True))
+    return reduce(DataFrame.unionByName, counted).join(known, ["target", "value"], "left").groupBy("reference").agg(
         F.sum("n").cast("bigint").alias("rows_checked"),
         F.sum(F.when(F.col("found").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("orphans"))
 
@@ -75,16 +86,8 @@ def _key_orphans(t: CricketTables, table: str) -> DataFrame:
 
 def referential_integrity_report(t: CricketTables) -> DataFrame:
     """For every reference column: rows with a non-NULL reference, and those whose target row is missing."""
-    parts = []
-    groups: dict[tuple[str, str, str], list[tuple]] = {}
-    for ref in REFERENCES:
-        table, cols, target, target_cols = ref
-        if len(cols) > 1:
-            parts.append(_key_orphans(t, table))
-        else:
-            groups.setdefault((table, target, target_cols[0]), []).append(ref)
-    for (table, target, target_col), refs in groups.items():
-        parts.append(_single_column_orphans(t, table, refs, target, target_col))
+    parts = [_key_orphans(t, table) for table in ("extra_runs", "wicket_taken")]
+    parts.append(_single_column_orphans(t))
     report = reduce(DataFrame.unionByName, parts)
     # References with no non-NULL value still get a row.
     names = t.spark.createDataFrame([(_reference_name(tb, c),) for tb, c, _, _ in REFERENCES], "reference string")
