@@ -84,7 +84,8 @@ def merge_by_key(spark: SparkSession, target_path: str, batch: DataFrame, stagin
 
     A batch row replaces the stored row with its key and new keys are inserted;
     repeated batch rows give one row. Only partitions that the batch touches are
-    read and rewritten. Returns False, writing nothing, when the batch would
+    read (the semi join on the touched partition values becomes dynamic partition
+    pruning of the target scan) and rewritten. Returns False, writing nothing, when the batch would
     change nothing (so a rerun is a no-op).
     """
     batch = batch.dropDuplicates(key)
