@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -176,39 +177,45 @@ def _with_failed_references(t: CricketTables, name: str, rows: DataFrame) -> Dat
     return rows.withColumn("failed_references", failed).drop(*failures)
 
 
-def ingest_cricket_feed(t: CricketTables, out_path: str) -> DataFrame:
+def _ingest_table(t: CricketTables, name: str, out_path: str) -> DataFrame:
+    """Check, split and store one table; return its one-row summary (evaluated lazily)."""
+    spark = t.spark
+    raw = t[name]
+    distinct = raw.distinct()
+    clean_path = f"{out_path}/clean/{name}"
+    quarantine_path = f"{out_path}/quarantine/{name}"
+    check_replaceable(spark, clean_path)
+    check_replaceable(spark, quarantine_path)
+    # Both outputs come from one pass over the checked rows; persisted blocks lost
+    # with an executor are recomputed from the lineage.
+    checked = _with_failed_references(t, name, distinct).persist(StorageLevel.MEMORY_AND_DISK)
+    checked.filter(F.col("failed_references") == "").drop("failed_references").write.mode(
+        "overwrite").parquet(clean_path)
+    checked.filter(F.col("failed_references") != "").write.mode("overwrite").parquet(quarantine_path)
+    checked.unpersist()
+    read = raw.agg(F.count(F.lit(1))).scalar()
+    unique = distinct.agg(F.count(F.lit(1))).scalar()
+    kept = spark.read.schema(SCHEMAS[name]).parquet(clean_path).agg(F.count(F.lit(1))).scalar()
+    quarantined = spark.read.parquet(quarantine_path).agg(F.count(F.lit(1))).scalar()
+    return spark.range(1).select(
+        F.lit(name).alias("table_name"), read.alias("rows_read"), (read - unique).alias("rows_repeated"),
+        quarantined.alias("rows_quarantined"), kept.alias("rows_kept"))
+
+
+def ingest_cricket_feed(t: CricketTables, out_path: str, parallel_tables: int = 4) -> DataFrame:
     """Read every feed table with its declared schema, drop exact repeats, set aside rows whose
     references fail, and store one clean table and one quarantine table per input.
 
     Clean tables land in ``out_path/clean/<table>``, set-aside rows (with the failing
     references named) in ``out_path/quarantine/<table>``; a rerun replaces both.
     Analyses can read the clean folder with ``load_tables(spark, path, deduplicated=True)``
-    and skip their own de-duplication shuffle.
-    Returns per table: rows read, repeated, quarantined and kept, counted from what was stored.
+    and skip their own de-duplication shuffle. Up to ``parallel_tables`` tables are
+    processed as concurrent Spark jobs, so the small lookups do not wait behind the
+    large event tables. Returns per table: rows read, repeated, quarantined and kept,
+    counted from what was stored.
     """
-    spark = t.spark
-    summaries = []
-    for name in SCHEMAS:
-        raw = t[name]
-        distinct = raw.distinct()
-        # Both outputs come from one pass over the checked rows; persisted blocks lost
-        # with an executor are recomputed from the lineage.
-        checked = _with_failed_references(t, name, distinct).persist(StorageLevel.MEMORY_AND_DISK)
-        clean_path = f"{out_path}/clean/{name}"
-        quarantine_path = f"{out_path}/quarantine/{name}"
-        check_replaceable(spark, clean_path)
-        check_replaceable(spark, quarantine_path)
-        checked.filter(F.col("failed_references") == "").drop("failed_references").write.mode(
-            "overwrite").parquet(clean_path)
-        checked.filter(F.col("failed_references") != "").write.mode("overwrite").parquet(quarantine_path)
-        checked.unpersist()
-        read = raw.agg(F.count(F.lit(1))).scalar()
-        unique = distinct.agg(F.count(F.lit(1))).scalar()
-        kept = spark.read.schema(SCHEMAS[name]).parquet(clean_path).agg(F.count(F.lit(1))).scalar()
-        quarantined = spark.read.parquet(quarantine_path).agg(F.count(F.lit(1))).scalar()
-        summaries.append(spark.range(1).select(
-            F.lit(name).alias("table_name"), read.alias("rows_read"), (read - unique).alias("rows_repeated"),
-            quarantined.alias("rows_quarantined"), kept.alias("rows_kept")))
+    with ThreadPoolExecutor(max_workers=parallel_tables) as pool:
+        summaries = list(pool.map(lambda name: _ingest_table(t, name, out_path), SCHEMAS))
     return reduce(DataFrame.unionByName, summaries)
 
 
