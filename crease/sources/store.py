@@ -63,19 +63,22 @@ def read_latest_version(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/v{versions[-1]}")
 
 
-def write_by_season(df: DataFrame, path: str, season_col: str = "season_year") -> None:
+def write_by_season(df: DataFrame, path: str, season_col: str = "season_year",
+                    max_rows_per_file: int = 5_000_000) -> None:
     """Overwrite ``path`` with ``df`` laid out in one folder per season.
 
     Range-partitioning on (season, match) gives balanced write tasks that each
     cover a contiguous slice of one or two seasons: few files per season, no
     task holding a whole large season, and files sorted by match for row-group
-    skipping on match_id.
+    skipping on match_id. ``max_rows_per_file`` splits a large task's output into files of
+    a few hundred megabytes at most.
     """
     n = max(df.sparkSession.sparkContext.defaultParallelism,
             int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     laid_out = df.repartitionByRange(n, season_col, "match_id").sortWithinPartitions(season_col, *KEY)
     check_replaceable(df.sparkSession, path)
-    laid_out.write.mode("overwrite").partitionBy(season_col).parquet(path)
+    laid_out.write.mode("overwrite").option("maxRecordsPerFile", max_rows_per_file).partitionBy(
+        season_col).parquet(path)
 
 
 def merge_by_key(spark: SparkSession, target_path: str, batch: DataFrame, staging_path: str,
