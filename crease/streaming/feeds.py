@@ -4,11 +4,11 @@ The feed tables are read as file streams of Parquet with their declared
 schemas. Late rows are never dropped: de-duplication state keeps every
 delivery key seen, so a repeat arriving any time later is still recognised.
 That state is kept in RocksDB on executor disk (unless the session chose
-another state store) and snapshotted to the checkpoint. Results go to append-only changelog tables through
-``foreachBatch``; each micro-batch writes a folder named by its batch id with
-overwrite, so a batch replayed after a failure replaces its own output
-instead of adding to it, and a restart from the checkpoint neither loses nor
-double counts rows.
+another state store) and snapshotted to the checkpoint. Results go to
+append-only changelog tables through ``foreachBatch``; each micro-batch writes
+a folder named by its batch id with overwrite, so a batch replayed after a
+failure replaces its own output instead of adding to it, and a restart from
+the checkpoint neither loses nor double counts rows.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from crease.sources.schemas import KEY, SCHEMAS
 from crease.sources.paths import check_replaceable, is_directory
+from crease.sources.schemas import KEY, SCHEMAS
 
 
 def read_feed(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
