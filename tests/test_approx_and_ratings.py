@@ -2,16 +2,24 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from crease.operators.relations import match_seasons, match_venues
 from crease.plans import approx, ratings
 from crease.plans.innings import innings_totals
+from crease.sources.tables import load_tables
+from tests.conftest import data_dir
 
 
-def test_distinct_batters_within_five_percent(small):
-    got = {r.season_year: (r.batters, r.deliveries) for r in approx.approx_distinct_batters_by_season(small).collect()}
-    exact = small.deliveries.join(match_seasons(small), "match_id").groupBy("season_year").agg(
+@pytest.fixture(params=["sf0.01", "odd"])
+def feed(request, spark):
+    return load_tables(spark, data_dir(request.param))
+
+
+def test_distinct_batters_within_five_percent(feed):
+    got = {r.season_year: (r.batters, r.deliveries) for r in approx.approx_distinct_batters_by_season(feed).collect()}
+    exact = feed.deliveries.join(match_seasons(feed), "match_id").groupBy("season_year").agg(
         F.count_distinct("striker").alias("b"), F.count(F.lit(1)).alias("d")).collect()
     assert len(got) == len(exact)
     for r in exact:
@@ -20,9 +28,9 @@ def test_distinct_batters_within_five_percent(small):
         assert abs(batters - r.b) <= 0.05 * r.b
 
 
-def test_innings_quantiles_rank_within_one_percent(small):
-    got = {r.venue_name: r for r in approx.innings_total_quantiles(small).collect()}
-    totals = innings_totals(small).join(match_venues(small), "match_id").groupBy("venue_name").agg(
+def test_innings_quantiles_rank_within_one_percent(feed):
+    got = {r.venue_name: r for r in approx.innings_total_quantiles(feed).collect()}
+    totals = innings_totals(feed).join(match_venues(feed), "match_id").groupBy("venue_name").agg(
         F.sort_array(F.collect_list("total")).alias("v")).collect()
     assert len(got) == len(totals)
     for r in totals:
@@ -59,9 +67,9 @@ def _plain_elo(rows, start=1500.0, k=20.0):
     return rating, rated
 
 
-def test_elo_matches_sequential_computation(small):
-    rating, rated = _plain_elo(small["matches"].collect())
-    got = {r.team_id: (r.rating, r.rated_matches) for r in ratings.team_elo_ratings(small).collect()}
+def test_elo_matches_sequential_computation(feed):
+    rating, rated = _plain_elo(feed["matches"].collect())
+    got = {r.team_id: (r.rating, r.rated_matches) for r in ratings.team_elo_ratings(feed).collect()}
     assert set(got) == set(rating)
     for team, (value, n) in got.items():
         assert math.isclose(value, rating[team], abs_tol=1e-9) and n == rated[team]
