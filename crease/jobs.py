@@ -14,7 +14,7 @@ from crease.plans import approx, batting, bowling, innings, inspect, players, ra
 from crease.session import fresh_location, unique_table_name
 from crease.sources import quality, store
 from crease.sources.schemas import SCHEMAS
-from crease.sources.tables import load_tables
+from crease.sources.tables import load_tables, stored_scan
 from crease.streaming import feeds
 
 # The focus team of the standard run, its home ground pattern and the batters
@@ -254,7 +254,8 @@ def team_venue_record(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def column_types(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return inspect.column_types(load_tables(spark, sf_dir)["ball_by_ball"])
+    """Column names and types of the delivery table as its files store them."""
+    return inspect.column_types(stored_scan(spark, sf_dir, "ball_by_ball"))
 
 
 def table_profile(spark: SparkSession, sf_dir: str) -> DataFrame:

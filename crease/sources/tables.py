@@ -11,16 +11,23 @@ from crease.sources import paths
 from crease.sources.schemas import DEDUP_KEYS, SCHEMAS
 
 
-def table_scan(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one feed table from ``path`` with its declared schema.
-
-    ``path`` is a folder holding ``<name>.parquet`` (a file or a folder of files)
-    or, as the ingestion job writes them, a folder ``<name>``.
-    """
+def table_location(spark: SparkSession, path: str, name: str) -> str:
+    """Where table ``name`` lives under ``path``: ``<name>.parquet`` (a file or a folder
+    of files) or, as the ingestion job writes them, a folder ``<name>``."""
     location = os.path.join(path, f"{name}.parquet")
     if not paths.exists(spark, location) and paths.is_directory(spark, os.path.join(path, name)):
         location = os.path.join(path, name)
-    return spark.read.schema(SCHEMAS[name]).parquet(location)
+    return location
+
+
+def table_scan(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read one feed table from ``path`` with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_location(spark, path, name))
+
+
+def stored_scan(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read one feed table with the schema its files carry, to inspect what is stored."""
+    return spark.read.parquet(table_location(spark, path, name))
 
 
 class CricketTables(Mapping):
