@@ -181,25 +181,28 @@ def _ingest_table(t: CricketTables, name: str, out_path: str) -> DataFrame:
     """Check, split and store one table; return its one-row summary (evaluated lazily)."""
     spark = t.spark
     raw = t[name]
-    distinct = raw.distinct()
+    cols = raw.columns
+    # One shuffle on the whole row yields the distinct rows and how often each was stored.
+    distinct = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     clean_path = f"{out_path}/clean/{name}"
     quarantine_path = f"{out_path}/quarantine/{name}"
     check_replaceable(spark, clean_path)
     check_replaceable(spark, quarantine_path)
-    # Both outputs come from one pass over the checked rows; persisted blocks lost
-    # with an executor are recomputed from the lineage.
+    # Both outputs and the counts come from one pass over the checked rows; persisted
+    # blocks lost with an executor are recomputed from the lineage.
     checked = _with_failed_references(t, name, distinct).persist(StorageLevel.MEMORY_AND_DISK)
-    checked.filter(F.col("failed_references") == "").drop("failed_references").write.mode(
-        "overwrite").parquet(clean_path)
-    checked.filter(F.col("failed_references") != "").write.mode("overwrite").parquet(quarantine_path)
+    ok = F.col("failed_references") == ""
+    checked.filter(ok).select(*cols).write.mode("overwrite").parquet(clean_path)
+    checked.filter(~ok).select(*cols, "failed_references").write.mode("overwrite").parquet(quarantine_path)
+    read, unique, quarantined = checked.agg(
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint"), F.count(F.lit(1)),
+        F.count(F.when(~ok, 1))).first()
     checked.unpersist()
-    read = raw.agg(F.count(F.lit(1))).scalar()
-    unique = distinct.agg(F.count(F.lit(1))).scalar()
-    kept = spark.read.schema(SCHEMAS[name]).parquet(clean_path).agg(F.count(F.lit(1))).scalar()
-    quarantined = spark.read.parquet(quarantine_path).agg(F.count(F.lit(1))).scalar()
     return spark.range(1).select(
-        F.lit(name).alias("table_name"), read.alias("rows_read"), (read - unique).alias("rows_repeated"),
-        quarantined.alias("rows_quarantined"), kept.alias("rows_kept"))
+        F.lit(name).alias("table_name"), F.lit(read).cast("bigint").alias("rows_read"),
+        F.lit(read - unique).cast("bigint").alias("rows_repeated"),
+        F.lit(quarantined).cast("bigint").alias("rows_quarantined"),
+        F.lit(unique - quarantined).cast("bigint").alias("rows_kept"))
 
 
 def ingest_cricket_feed(t: CricketTables, out_path: str, parallel_tables: int = 4) -> DataFrame:

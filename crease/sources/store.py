@@ -9,7 +9,9 @@ a table is never overwritten while it is being read.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,17 +92,33 @@ def merge_by_key(spark: SparkSession, target_path: str, batch: DataFrame, stagin
     read (the semi join on the touched partition values becomes dynamic partition
     pruning of the target scan) and rewritten. Returns False, writing nothing, when the batch would
     change nothing (so a rerun is a no-op).
+
+    The de-duplicated batch and the touched target rows meet in one full outer join
+    on the key: each side is shuffled once, and the join both tells whether any row
+    changes and yields the merged rows. The touched partition values are few (one per
+    season), so broadcasting them is bounded.
     """
-    batch = batch.dropDuplicates(key)
     target = spark.read.parquet(target_path)
     cols = target.columns
-    touched = batch.select(partition_col).distinct()
-    current = target.join(F.broadcast(touched), partition_col, "left_semi").select(*cols)
-    if batch.select(*cols).subtract(current).isEmpty():
-        return False
-    merged = current.join(batch.select(*key), key, "left_anti").unionByName(batch.select(*cols))
-    stage = f"{staging_path.rstrip('/')}/{uuid.uuid4().hex}"
-    merged.write.mode("errorifexists").partitionBy(partition_col).parquet(stage)
+    new = batch.select(*cols).dropDuplicates(key).withColumn("_new", F.lit(True))
+    touched = new.select(partition_col).distinct()
+    current = target.join(F.broadcast(touched), partition_col, "left_semi").select(*cols).withColumn(
+        "_old", F.lit(True))
+    both = new.alias("n").join(current.alias("o"), key, "full_outer")
+    from_batch = F.col("_new").isNotNull()
+    same = reduce(lambda a, b: a & b, [F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}")) for c in cols if c not in key],
+                  F.col("_old").isNotNull())
+    merged = both.select(
+        *[F.col(c) if c in key else F.when(from_batch, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c)
+          for c in cols],
+        (from_batch & ~same).alias("_changed")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if merged.filter("_changed").isEmpty():
+            return False
+        stage = f"{staging_path.rstrip('/')}/{uuid.uuid4().hex}"
+        merged.select(*cols).write.mode("errorifexists").partitionBy(partition_col).parquet(stage)
+    finally:
+        merged.unpersist()
     check_replaceable(spark, target_path)
     (spark.read.parquet(stage).select(*cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(target_path))

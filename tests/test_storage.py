@@ -64,6 +64,15 @@ def test_ingest_counts_add_up(small, scratch):
         assert r.rows_kept == r.rows_read - r.rows_repeated - r.rows_quarantined
     by_name = {r.table_name: r for r in rows}
     assert by_name["ball_by_ball"].rows_repeated > 0
+    spark = small.spark
+    for name in ("ball_by_ball", "wicket_taken", "matches"):
+        clean = spark.read.parquet(os.path.join(scratch, "clean", name))
+        quarantined = spark.read.parquet(os.path.join(scratch, "quarantine", name))
+        assert clean.columns == small[name].columns
+        assert clean.count() == by_name[name].rows_kept
+        assert quarantined.count() == by_name[name].rows_quarantined
+        assert quarantined.filter("failed_references = ''").isEmpty()
+        assert clean.distinct().count() == clean.count()
 
 
 def test_analyses_on_ingested_tables_skip_deduplication(spark, small, scratch):
