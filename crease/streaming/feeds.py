@@ -145,6 +145,8 @@ def _innings_updater():
         State holds the innings' distinct balls, extras and dismissals (a few hundred
         entries at most), so repeats are recognised whenever they arrive, and extras
         or dismissals that arrive before their ball are counted once it shows up.
+        Times are converted once per batch of rows, to integer microseconds, so the
+        per-row work is plain dictionary updates.
         """
         if state.exists:
             balls_s, extras_s, wickets_s = state.get
@@ -154,24 +156,30 @@ def _innings_updater():
         else:
             balls, extras, wickets = {}, {}, set()
         for pdf in frames:
-            for over, ball, event, extra_type, runs, ts in zip(pdf["over_id"], pdf["ball_id"], pdf["event"],
-                                                               pdf["extra_type"], pdf["runs"], pdf["bowled_at"]):
-                k = f"{int(over)}:{int(ball)}"
+            times = pdf["bowled_at"]
+            if isinstance(times.dtype, pd.DatetimeTZDtype):
+                times = times.dt.tz_convert(None)
+            missing = times.isna().to_numpy()
+            micros = times.to_numpy("datetime64[us]").astype("int64").tolist()
+            for over, ball, event, extra_type, runs, ts, na in zip(
+                    pdf["over_id"].tolist(), pdf["ball_id"].tolist(), pdf["event"].tolist(),
+                    pdf["extra_type"].tolist(), pdf["runs"].tolist(), micros, missing.tolist()):
+                k = f"{over}:{ball}"
                 if event == "ball":
-                    balls[k] = [int(runs), None if pd.isna(ts) else pd.Timestamp(ts).isoformat()]
+                    balls[k] = [runs, None if na else ts]
                 elif event == "extra":
-                    extras[f"{k}:{extra_type}"] = int(runs)
+                    extras[f"{k}:{extra_type}"] = runs
                 else:
                     wickets.add(k)
         state.update((json.dumps(balls), json.dumps(extras), json.dumps(sorted(wickets))))
         bat_runs = sum(v[0] for v in balls.values())
-        extra_runs = sum(r for ek, r in extras.items() if ":".join(ek.split(":")[:2]) in balls)
-        times = [pd.Timestamp(v[1]) for v in balls.values() if v[1] is not None]
+        extra_runs = sum(r for ek, r in extras.items() if ek[:ek.index(":", ek.index(":") + 1)] in balls)
+        times = [v[1] for v in balls.values() if v[1] is not None]
         yield pd.DataFrame({
             "match_id": [key[0]], "innings_no": [key[1]], "balls": [len(balls)], "bat_runs": [bat_runs],
             "extras": [extra_runs], "total_runs": [bat_runs + extra_runs],
             "wickets": [sum(1 for w in wickets if w in balls)],
-            "last_bowled_at": [max(times) if times else pd.NaT],
+            "last_bowled_at": [pd.Timestamp(max(times), unit="us") if times else pd.NaT],
         })
 
     return update
