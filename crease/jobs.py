@@ -334,5 +334,9 @@ def team_chase_record(spark: SparkSession, sf_dir: str) -> DataFrame:
     return teams.team_chase_record(load_tables(spark, sf_dir))
 
 
+def team_season_run_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return teams.team_season_run_rates(load_tables(spark, sf_dir))
+
+
 def bowler_vs_batting_hand(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bowling.bowler_vs_batting_hand(load_tables(spark, sf_dir))

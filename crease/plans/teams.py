@@ -463,3 +463,47 @@ SELECT team_id, count(*) FILTER (WHERE team_id = first_batting) AS batting_first
                 'count(*) FILTER (WHERE NOT coalesce(team_id = first_batting, false))', 100)} AS chasing_win_pct
 FROM sides GROUP BY team_id
 """
+
+
+def team_season_run_rates(t: CricketTables) -> DataFrame:
+    """Per team id and season year: runs scored and conceded (extras included), balls faced
+    and bowled, runs per over each way, and the net run rate (scored minus conceded per over).
+
+    A side that outscores its opponents' rate wins more than it loses; a season in which
+    both rates rise shows where the runs went. Deliveries are summed per innings first, so
+    the shuffle to the season grouping carries one row per innings side, not per ball.
+    """
+    per_innings = deliveries_with_extras(t, "team_batting", "team_bowling").groupBy(
+        "match_id", "team_batting", "team_bowling").agg(
+        F.count(F.lit(1)).alias("balls"), F.sum("runs").cast("bigint").alias("runs"))
+    zero = F.lit(0).cast("bigint")
+    sides = per_innings.select("match_id", F.explode(F.array(
+        F.struct(F.col("team_batting").alias("team_id"), F.col("runs").alias("scored"),
+                 F.col("balls").alias("faced"), zero.alias("conceded"), zero.alias("bowled")),
+        F.struct(F.col("team_bowling").alias("team_id"), zero.alias("scored"), zero.alias("faced"),
+                 F.col("runs").alias("conceded"), F.col("balls").alias("bowled")))).alias("s")).select(
+        "match_id", "s.*")
+    per = sides.join(match_seasons(t), "match_id").groupBy("team_id", "season_year").agg(
+        F.sum("scored").alias("runs_scored"), F.sum("faced").alias("balls_faced"),
+        F.sum("conceded").alias("runs_conceded"), F.sum("bowled").alias("balls_bowled"))
+    rated = per.withColumns({"scored_per_over": ratio("runs_scored", "balls_faced", 6),
+                             "conceded_per_over": ratio("runs_conceded", "balls_bowled", 6)})
+    return rated.withColumn("net_run_rate", F.round(F.col("scored_per_over") - F.col("conceded_per_over"), 2))
+
+
+TEAM_SEASON_RUN_RATES_SQL = f"""
+WITH {EVENTS},
+er AS (SELECT match_id, innings_no, over_id, ball_id, sum(extra_runs) AS extras FROM ex GROUP BY ALL),
+d AS (SELECT b.match_id, b.team_batting, b.team_bowling, b.runs_scored + coalesce(er.extras, 0) AS runs
+      FROM bb b LEFT JOIN er USING (match_id, innings_no, over_id, ball_id)),
+sides AS (SELECT match_id, team_batting AS team_id, runs AS scored, 1 AS faced, 0 AS conceded, 0 AS bowled FROM d
+          UNION ALL
+          SELECT match_id, team_bowling AS team_id, 0, 0, runs, 1 FROM d),
+per AS (SELECT s.team_id, ms.season_year, CAST(sum(scored) AS BIGINT) AS runs_scored,
+               CAST(sum(faced) AS BIGINT) AS balls_faced, CAST(sum(conceded) AS BIGINT) AS runs_conceded,
+               CAST(sum(bowled) AS BIGINT) AS balls_bowled
+        FROM sides s JOIN ms ON s.match_id = ms.match_id GROUP BY ALL),
+r AS (SELECT *, {half_up('runs_scored', 'balls_faced', 6)} AS scored_per_over,
+             {half_up('runs_conceded', 'balls_bowled', 6)} AS conceded_per_over FROM per)
+SELECT *, round(scored_per_over - conceded_per_over, 2) AS net_run_rate FROM r
+"""
