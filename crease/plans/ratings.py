@@ -2,12 +2,17 @@
 
 Ratings depend on the order of matches, so they are computed sequentially,
 but only within a group of teams that play one another: the team graph is
-split into connected components (leagues) and each component is rated in
-its own task with ``applyInPandas``.
+split into connected components (leagues). Matches are hash-partitioned by
+league and sorted by date within each partition (an external sort that
+spills rather than holding a league in memory); one pass over the sorted
+rows then carries only the current rating of each team, so a task's memory
+grows with the number of teams, not with the number of matches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,34 +23,36 @@ from crease.sources.tables import CricketTables
 RATING_SCHEMA = "team_id bigint, rating double, rated_matches bigint"
 
 
-def _rate_component(start: float, k: float):
-    def rate(matches: pd.DataFrame) -> pd.DataFrame:
-        matches = matches.sort_values(["match_date", "match_id"], kind="mergesort")
+def _rate_in_order(start: float, k: float):
+    def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Leagues share no team, so one table of ratings serves every league in the partition.
         rating: dict[int, float] = {}
         rated: dict[int, int] = {}
-        for a, b, outcome, winner in zip(matches["team_1"], matches["team_2"], matches["outcome_type"],
-                                         matches["match_winner"]):
-            a, b = int(a), int(b)
-            rating.setdefault(a, start)
-            rating.setdefault(b, start)
-            rated.setdefault(a, 0)
-            rated.setdefault(b, 0)
-            if outcome not in (1, 3):
-                continue
-            rated[a] += 1
-            rated[b] += 1
-            if outcome == 3:
-                score = 0.5
-            elif not pd.isna(winner) and int(winner) in (a, b):
-                score = 1.0 if int(winner) == a else 0.0
-            else:
-                continue
-            ra, rb = rating[a], rating[b]
-            expected = 1.0 / (1.0 + 10.0 ** ((rb - ra) / 400.0))
-            delta = k * (score - expected)
-            rating[a], rating[b] = ra + delta, rb - delta
-        return pd.DataFrame({"team_id": list(rating), "rating": [rating[x] for x in rating],
-                             "rated_matches": [rated[x] for x in rating]})
+        for matches in batches:
+            for a, b, outcome, winner in zip(matches["team_1"].tolist(), matches["team_2"].tolist(),
+                                             matches["outcome_type"].tolist(), matches["match_winner"].tolist()):
+                a, b = int(a), int(b)
+                rating.setdefault(a, start)
+                rating.setdefault(b, start)
+                rated.setdefault(a, 0)
+                rated.setdefault(b, 0)
+                if outcome not in (1, 3):
+                    continue
+                rated[a] += 1
+                rated[b] += 1
+                if outcome == 3:
+                    score = 0.5
+                elif not pd.isna(winner) and int(winner) in (a, b):
+                    score = 1.0 if int(winner) == a else 0.0
+                else:
+                    continue
+                ra, rb = rating[a], rating[b]
+                expected = 1.0 / (1.0 + 10.0 ** ((rb - ra) / 400.0))
+                delta = k * (score - expected)
+                rating[a], rating[b] = ra + delta, rb - delta
+        yield pd.DataFrame({"team_id": pd.Series(list(rating), dtype="int64"),
+                            "rating": pd.Series([rating[x] for x in rating], dtype="float64"),
+                            "rated_matches": pd.Series([rated[x] for x in rating], dtype="int64")})
     return rate
 
 
@@ -53,8 +60,10 @@ def team_elo_ratings(t: CricketTables, start: float = 1500.0, k: float = 20.0) -
     """Each team's Elo rating after its last match, and the decided or tied matches it played.
 
     A decided win scores 1 and a loss 0, a tie 0.5 each; no-result matches change nothing.
+    Matches on the same date are taken in match id order.
     """
     m = t["matches"].select("match_id", "match_date", "team_1", "team_2", "outcome_type", "match_winner")
     components = connected_components(m, "team_1", "team_2")
     grouped = m.join(components.select(F.col("node").alias("team_1"), "component"), "team_1")
-    return grouped.groupBy("component").applyInPandas(_rate_component(start, k), RATING_SCHEMA)
+    ordered = grouped.repartition("component").sortWithinPartitions("component", "match_date", "match_id")
+    return ordered.mapInPandas(_rate_in_order(start, k), RATING_SCHEMA)

@@ -73,3 +73,19 @@ def test_elo_matches_sequential_computation(feed):
     assert set(got) == set(rating)
     for team, (value, n) in got.items():
         assert math.isclose(value, rating[team], abs_tol=1e-9) and n == rated[team]
+
+
+def test_elo_is_unchanged_when_leagues_share_a_partition_and_rows_come_in_small_batches(spark, feed):
+    rating, rated = _plain_elo(feed["matches"].collect())
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions",
+                                            "spark.sql.execution.arrow.maxRecordsPerBatch")}
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        got = {r.team_id: (r.rating, r.rated_matches) for r in ratings.team_elo_ratings(feed).collect()}
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert set(got) == set(rating)
+    for team, (value, n) in got.items():
+        assert math.isclose(value, rating[team], abs_tol=1e-9) and n == rated[team]
