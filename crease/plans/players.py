@@ -65,8 +65,11 @@ def above_average_allrounders(t: CricketTables) -> DataFrame:
     per = _per_player(t)
     batted, bowled = F.col("balls_faced") > 0, F.col("balls_bowled") > 0
     per = per.withColumn("avg_runs", F.when(batted, F.col("runs") / F.col("balls_faced")))
-    runs_bar = per.filter(batted).agg(F.avg("avg_runs")).scalar()
-    wickets_bar = per.filter(bowled).agg(F.avg("wickets")).scalar()
+    # Both means come from one scalar subquery returning a struct (avg skips the NULLs of
+    # the other side), so the per-player table is aggregated once for the thresholds.
+    bars = per.agg(F.struct(F.avg(F.when(batted, F.col("avg_runs"))).alias("runs"),
+                            F.avg(F.when(bowled, F.col("wickets"))).alias("wickets"))).scalar()
+    runs_bar, wickets_bar = bars.getField("runs"), bars.getField("wickets")
     both = per.filter(batted & bowled & (F.col("avg_runs") > runs_bar) & (F.col("wickets") > wickets_bar))
     return with_player_name(both, t, "player_id").select(
         "player_name", ratio("runs", "balls_faced").alias("avg_runs"), F.col("wickets").alias("wicket_taken"))
