@@ -48,3 +48,38 @@ def test_update_where_leaves_null_conditions_alone(spark):
     df = spark.createDataFrame([(1, "a"), (2, None), (3, "b")], "id long, name string")
     out = update_where(df, F.col("name") == "a", {"name": F.lit("z")})
     assert sorted(out.collect()) == [(1, "z"), (2, None), (3, "b")]
+
+
+def test_team_season_run_rates_by_hand(spark):
+    from crease.plans import teams
+    from tests.builders import ball
+
+    games = [match(1, 1, 2, season=1), match(2, 1, 3, season=2), match(3, 1, 2, season=9)]
+    deliveries = [
+        # Match 1, season 2014: team 1 bats 6 balls for 12 (one ball stored twice), team 2 bats 3 balls for 3.
+        ball(1, 1, 1, 1, 10, 20, 4), ball(1, 1, 1, 1, 10, 20, 4), ball(1, 1, 1, 2, 10, 20, 0),
+        ball(1, 1, 1, 3, 10, 20, 6), ball(1, 1, 1, 4, 10, 20, 1), ball(1, 1, 1, 5, 10, 20, 1),
+        ball(1, 1, 1, 6, 10, 20, 0),
+        ball(1, 2, 1, 1, 21, 11, 1, batting=2, bowling=1), ball(1, 2, 1, 2, 21, 11, 1, batting=2, bowling=1),
+        ball(1, 2, 1, 3, 21, 11, 1, batting=2, bowling=1),
+        # Match 2, season 2015: team 1 only bats against team 3, which has no team row.
+        ball(2, 1, 1, 1, 10, 30, 2, bowling=3), ball(2, 1, 1, 2, 10, 30, 2, bowling=3),
+        # Match 3 names a season with no season row, so it drops out.
+        ball(3, 1, 1, 1, 10, 20, 6),
+    ]
+    extras = [
+        (1, 1, 1, 2, "wides", 1), (1, 1, 1, 2, "wides", 1),  # one extra, stored twice
+        (1, 2, 1, 3, "byes", 2),
+        (1, 2, 1, 9, "legbyes", 5),  # no ball with this key: not counted
+    ]
+    t = tables(spark, matches=games, ball_by_ball=deliveries, extra_runs=extras)
+    got = {(r.team_id, r.season_year): r.asDict() for r in teams.team_season_run_rates(t).collect()}
+    assert set(got) == {(1, 2014), (2, 2014), (1, 2015), (3, 2015)}
+    one = got[(1, 2014)]
+    assert (one["runs_scored"], one["balls_faced"], one["runs_conceded"], one["balls_bowled"]) == (13, 6, 5, 3)
+    assert (one["scored_per_over"], one["conceded_per_over"], one["net_run_rate"]) == (13.0, 10.0, 3.0)
+    assert got[(2, 2014)]["net_run_rate"] == -3.0
+    later = got[(1, 2015)]
+    assert (later["runs_scored"], later["balls_faced"], later["balls_bowled"]) == (4, 2, 0)
+    assert later["conceded_per_over"] is None and later["net_run_rate"] is None
+    assert got[(3, 2015)]["scored_per_over"] is None
