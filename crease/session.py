@@ -29,9 +29,11 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only when no checkpoint folder is configured (a bare local session) a fresh
-    folder is made and registered as the checkpoint directory, so stored tables
-    and stream checkpoints always land where every executor can reach them.
+    Only when no checkpoint folder is configured and the session runs in local
+    mode is a fresh folder made and registered as the checkpoint directory. A
+    cluster session without one is an error: a folder on the driver's disk is not
+    reachable from the executors, so stored tables and stream checkpoints must
+    go to the shared folder.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -42,6 +44,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     existing = sc.getCheckpointDir()
     if existing:
         return existing
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach (HDFS or object store)")
     root = tempfile.mkdtemp(prefix="crease-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir()
