@@ -4,6 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BooleanType,
+    ByteType,
+    DateType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StructField,
+    TimestampType,
+)
 
 from crease.sources.schemas import SCHEMAS
 from crease.sources.store import update_where
@@ -24,22 +34,41 @@ SELECT * FROM (VALUES ('match_id', 'bigint'), ('innings_no', 'int'), ('over_id',
 """
 
 
+def _profile_value(field: StructField) -> tuple[Column, Column]:
+    """A column's value as (number, text): exactly one is set for a non-NULL value."""
+    c, kind = F.col(field.name), field.dataType
+    if isinstance(kind, (ByteType, ShortType, IntegerType, LongType)):
+        number = c.cast("bigint")
+    elif isinstance(kind, TimestampType):
+        number = F.unix_micros(c)
+    elif isinstance(kind, DateType):
+        number = F.unix_date(c).cast("bigint")
+    elif isinstance(kind, BooleanType):
+        number = c.cast("bigint")
+    else:
+        return F.lit(None).cast("bigint").alias("number"), c.cast("string").alias("text")
+    return number.alias("number"), F.lit(None).cast("string").alias("text")
+
+
 def table_profile(df: DataFrame) -> DataFrame:
     """Per column: stored rows, NULLs and distinct non-NULL values.
 
     Each row is unpivoted into (column, value) pairs and counted per pair, so one
     shuffle serves every column and the map-side partial counts collapse
-    low-cardinality columns before anything moves.
+    low-cardinality columns before anything moves. Integer, date, timestamp and
+    boolean values travel as one exact 64-bit number (no text formatting); other
+    types as their text form.
     """
     names = df.columns
     pairs = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in names]))
-    per_value = df.select(pairs.alias("p")).select("p.*").groupBy("column_name", "value").agg(
+        F.struct(F.lit(f.name).alias("column_name"), *_profile_value(f)) for f in df.schema.fields]))
+    per_value = df.select(pairs.alias("p")).select("p.*").groupBy("column_name", "number", "text").agg(
         F.count(F.lit(1)).alias("n"))
+    is_null = F.col("number").isNull() & F.col("text").isNull()
     per_col = per_value.groupBy("column_name").agg(
         F.sum("n").cast("bigint").alias("row_count"),
-        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("null_count"),
-        F.count("value").alias("distinct_count"))
+        F.sum(F.when(is_null, F.col("n")).otherwise(0)).cast("bigint").alias("null_count"),
+        F.count(F.when(~is_null, 1)).alias("distinct_count"))
     order = df.sparkSession.createDataFrame(list(enumerate(names)), "pos int, column_name string")
     return per_col.join(F.broadcast(order), "column_name").orderBy("pos").drop("pos")
 

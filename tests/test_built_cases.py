@@ -83,3 +83,20 @@ def test_team_season_run_rates_by_hand(spark):
     assert (later["runs_scored"], later["balls_faced"], later["balls_bowled"]) == (4, 2, 0)
     assert later["conceded_per_over"] is None and later["net_run_rate"] is None
     assert got[(3, 2015)]["scored_per_over"] is None
+
+
+def test_table_profile_counts_every_column_type(spark):
+    from crease.plans.inspect import table_profile
+
+    rows = [
+        (1, "a", dt.date(2014, 4, 1), True, dt.datetime(2014, 4, 1, 10, 0), 1.5),
+        (1, "a", dt.date(2014, 4, 1), True, dt.datetime(2014, 4, 1, 10, 0), 1.5),   # exact repeat
+        (2, "A", dt.date(2014, 4, 2), False, dt.datetime(2014, 4, 1, 10, 0, 0, 1), None),
+        (None, None, None, None, None, 2.5),
+        (3, "", dt.date(1969, 12, 31), None, dt.datetime(1969, 12, 31, 23, 59), 1.5),
+    ]
+    df = spark.createDataFrame(rows, "i int, s string, d date, b boolean, ts timestamp, x double")
+    got = {r.column_name: (r.row_count, r.null_count, r.distinct_count) for r in table_profile(df).collect()}
+    assert [r.column_name for r in table_profile(df).collect()] == ["i", "s", "d", "b", "ts", "x"]
+    assert got == {"i": (5, 1, 3), "s": (5, 1, 3), "d": (5, 1, 3), "b": (5, 2, 2), "ts": (5, 1, 3),
+                   "x": (5, 1, 2)}
