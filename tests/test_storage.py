@@ -95,3 +95,15 @@ def test_overwrite_refuses_a_folder_it_did_not_write(spark, small, scratch):
     with pytest.raises(FileExistsError):
         store.store_deliveries_by_season(small, keep)
     assert os.listdir(keep) == ["readme.txt"]
+
+
+def test_cluster_session_without_a_shared_checkpoint_folder_is_refused():
+    from types import SimpleNamespace
+
+    from crease.session import checkpoint_root
+
+    # A stand-in for a cluster session with no spark.checkpoint.dir set.
+    context = SimpleNamespace(master="spark://cluster:7077", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda key, default=None: default))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(session)
