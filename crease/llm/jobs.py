@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import packing, token_counts, token_store
+from crease.llm import boilerplate, packing, quality, token_counts, token_store
 from crease.session import fresh_location
 
 
@@ -36,3 +36,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document's token pieces in sequences of 4096 tokens, with checksums of their ids."""
     pieces = packing.token_pieces(table(spark, folder, "documents"), tokenizer("word_bpe_49k.json"))
     return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality measures of every document and whether the rules keep it."""
+    return quality.quality_report(table(spark, folder, "documents"))
+
+
+def without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that its source repeats on more than a twentieth of its documents."""
+    return boilerplate.drop_boilerplate(table(spark, folder, "documents")).select("doc_id", "source", "n_dropped_lines", "text")
