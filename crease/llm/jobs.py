@@ -29,7 +29,8 @@ def stored_token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Store every document's token ids and read them back: place, number and checksum of each one's ids."""
     path = fresh_location(spark, "tokens")
     token_store.write_tokens(table(spark, folder, "documents"), path, tokenizer("word_bpe_49k.json"))
-    return token_store.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    digests = token_store.read_tokens(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return token_store.with_starts(digests, path).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -155,7 +155,7 @@ def documents_of(row: dict, wanted: np.ndarray) -> Iterator[tuple[int, int, byte
 
 
 def read_tokens(spark: SparkSession, path: str, keys: list[int] | None = None) -> DataFrame:
-    """The stored documents: doc_id, start (ids of all documents before it), n_tokens, ids.
+    """The stored documents: doc_id, part and shard, offset (ids of the shard before it), n_tokens, ids.
 
     With ``keys``, a list small enough to write down, only the documents with these keys are
     read, and only from shards whose key range holds one of them.
@@ -184,7 +184,13 @@ def read_tokens(spark: SparkSession, path: str, keys: list[int] | None = None) -
         ranges = [(F.col("first_key") <= int(k)) & (F.col("last_key") >= int(k)) for k in wanted]
         picked = shards.filter(reduce(Column.__or__, ranges, F.lit(False)))
     read = picked.mapInArrow(documents, "part int, shard int, doc_id long, offset long, ids binary")
-    starts = shard_starts(shards.select("part", "shard", "n_tokens"))
-    return read.join(starts, ["part", "shard"]).select(
-        "doc_id", (F.col("shard_start") + F.col("offset")).alias("start"), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids"
-    )
+    return read.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+
+
+def with_starts(found: DataFrame, path: str) -> DataFrame:
+    """Add start, the number of ids of all documents before, to documents read from ``path``.
+
+    The ids themselves needn't be among the columns; dropping them first saves moving them.
+    """
+    starts = shard_starts(found.sparkSession.read.schema(SHARD).parquet(path).select("part", "shard", "n_tokens"))
+    return found.join(starts, ["part", "shard"]).withColumn("start", F.col("shard_start") + F.col("offset")).drop("shard_start")

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 #: Words whose ids a Python worker remembers; beyond that it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 1_500_000
 
 
 class WordEncoder:
@@ -37,7 +37,7 @@ class WordEncoder:
             self.known = {}
             new = list({w for words in split for w in words})
         for w, x in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[w] = np.array(x.ids, "<u4").tobytes()
+            self.known[w] = array("I", x.ids).tobytes()
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 

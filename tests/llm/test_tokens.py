@@ -55,7 +55,7 @@ def test_stored_ids_round_trip(spark, docs):
         ids = [*encoded(WORD_BPE, text), 1]
         want[key] = (start, len(ids), np.array(ids, "<u4").tobytes())
         start += len(ids)
-    got = {r.doc_id: (r.start, r.n_tokens, bytes(r.ids)) for r in token_store.read_tokens(spark, path).collect()}
+    got = {r.doc_id: (r.start, r.n_tokens, bytes(r.ids)) for r in token_store.with_starts(token_store.read_tokens(spark, path), path).collect()}
     assert got == want
     some = {r.doc_id: bytes(r.ids) for r in token_store.read_tokens(spark, path, [7, 14, 5000, -3]).collect()}
     assert some == {7: want[7][2], 14: want[14][2]}
@@ -65,7 +65,7 @@ def test_stored_ids_with_null_and_repeated_keys(spark):
     docs = spark.createDataFrame([(None, "a b"), (3, "c"), (3, "c"), (3, None), (1, "d")], "doc_id long, text string")
     path = fresh_location(spark, "tokens-test")
     token_store.write_tokens(docs, path, WORD_BPE)
-    got = sorted(((r.doc_id or 0, r.start, r.n_tokens) for r in token_store.read_tokens(spark, path).collect()), key=lambda x: x[1])
+    got = sorted(((r.doc_id or 0, r.start, r.n_tokens) for r in token_store.with_starts(token_store.read_tokens(spark, path), path).collect()), key=lambda x: x[1])
     assert [x[0] for x in got] == [0, 1, 3, 3, 3]
     assert [x[1] for x in got] == list(np.cumsum([0] + [x[2] for x in got[:-1]]))
 
