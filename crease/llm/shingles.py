@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint64)
@@ -27,7 +28,7 @@ BYTE_CODES = mix(LOWER + np.uint64(1))
 
 def text_slices(texts: pa.Array, max_bytes: int = 2 << 20) -> Iterator[tuple[int, int]]:
     """Row ranges of a string column that hold about ``max_bytes`` each, one row at least."""
-    sizes = np.asarray(pa.compute.fill_null(pa.compute.binary_length(texts), 0)).astype(np.int64)
+    sizes = np.asarray(pc.fill_null(pc.binary_length(texts), 0)).astype(np.int64)
     block = (np.cumsum(sizes) - sizes) // max_bytes
     cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(texts)]
     yield from ((a, b) for a, b in zip(cuts, cuts[1:], strict=False) if b > a)
@@ -35,7 +36,7 @@ def text_slices(texts: pa.Array, max_bytes: int = 2 << 20) -> Iterator[tuple[int
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and where each text starts (one more entry than texts)."""
-    texts = pa.compute.fill_null(texts, "").cast(pa.large_string())
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
     _, offsets, data = texts.buffers()
     starts = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     if data is None or starts[-1] == starts[0]:
