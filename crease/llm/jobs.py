@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import boilerplate, packing, quality, token_counts, token_store
+from crease.llm import boilerplate, contamination, language, near_duplicates, packing, quality, repeats, sentences, token_counts, token_store
 from crease.session import fresh_location
 
 
@@ -47,3 +47,32 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that its source repeats on more than a twentieth of its documents."""
     return boilerplate.drop_boilerplate(table(spark, folder, "documents")).select("doc_id", "source", "n_dropped_lines", "text")
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when strings of 50 bytes that an earlier one has are removed, and a digest of the rest."""
+    found = repeats.remove_repeats(table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["length"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("left", 256).alias("kept_sha256")
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    return language.predict_languages(table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items found in each document."""
+    return contamination.leaked_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates of every document, and whether it is the one to keep."""
+    return near_duplicates.near_duplicates(table(spark, folder, "documents"))
+
+
+def repeated_sentences(spark: SparkSession, folder: str) -> DataFrame:
+    """The sentences of all documents that an earlier place has, with both places."""
+    return sentences.repeated_units(table(spark, folder, "documents"))

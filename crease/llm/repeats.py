@@ -218,7 +218,7 @@ def batched(docs: DataFrame) -> DataFrame:
     number = -(-(known.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BATCH_BYTES)
     shares = [k / number for k in range(1, number)]
     cuts = known.agg(F.percentile_approx("doc_id", shares, 100 * number)).first()[0] if shares else []
-    splits = [-float("inf"), *sorted({float(x) for x in cuts or []}), float("inf")]
+    splits = [-float("inf"), *sorted({float(x) for x in cuts or [0]}), float("inf")]
     cut = Bucketizer(splits=splits, inputCol="id", outputCol="batch").transform(known.withColumn("id", F.col("doc_id").cast("double")))
     return cut.select("doc_id", "text", F.col("batch").cast("long").alias("batch"))
 

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from crease.llm import repeats
+from crease.llm import repeats, sentences
 
 
 def by_hand(rows):
@@ -61,3 +61,21 @@ def test_levels_stay_few():
     for k in range(200):
         levels.add(repeats.np.arange(100 * k, 100 * k + 100, dtype="u8"))
     assert len(levels.arrays) < 10 and levels.holds(repeats.np.array([0, 19_999, 20_000], "u8")).tolist() == [True, True, False]
+
+
+def test_repeated_sentences(spark):
+    rows = [
+        (3, "One two three four five. Six!\nown words of the third text"),
+        (1, "Before.  one TWO three, four five! After"),
+        (2, None),
+        (7, ""),
+        (9, "one two three four five\none two three four five. Short one."),
+        (None, "own words of the third text"),
+    ]
+    docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, start int")
+    found = sentences.repeated_units(docs)
+    got = sorted((r.doc_id, r.start, r.length, r.first_doc_id, r.first_start) for r in found.collect())
+    assert got == [(3, 0, 24, 1, 7), (3, 30, 27, None, 0), (9, 0, 23, 1, 7), (9, 24, 24, 1, 7)]
+    left = {r.doc_id: r.text for r in sentences.cut_out(docs, found).collect()}
+    assert left == {3: " Six!\n", 1: rows[1][1], 2: None, 7: "", 9: "\n Short one.", None: rows[5][1]}
+    assert sentences.repeated_units(docs.limit(0)).count() == 0
