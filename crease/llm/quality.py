@@ -49,53 +49,58 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 def repeated_words(words: Column) -> Column:
     """The number of words that lie in a window of three words found twice or more in ``words``.
 
-    Windows are compared by a 64-bit hash. Sorting brings equal ones together; then each
-    repeated window counts its words up to the start of the next.
+    A window is one number: a hash of its words whose last bits give way to its place. Sorting
+    brings equal windows side by side. Neighbours with close numbers are compared word by word,
+    and each repeated window then counts its words up to the start of the next. Expressions on
+    single array elements are slow in Spark, so the two that see every window are short.
     """
-    windows = F.transform(
-        F.sequence(F.lit(0), F.size(words) - 3),
-        lambda i: F.struct(F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.alias("at")),
-    )
 
-    def found_twice(found: Column) -> Column:
-        def same(window: Column, k: Column) -> Column:
-            return F.coalesce(F.get(found, k)["hash"] == window["hash"], F.lit(False))
+    def repeated(words: Column, bits: Column) -> Column:
+        def close(found: Column) -> Column:
+            near = F.zip_with(found, F.slice(found, F.lit(2), F.size(found)), lambda a, b: F.when(b - a < bits, F.struct(a.alias("a"), b.alias("b"))))
+            return F.array_compact(near)
 
-        twice = F.filter(found, lambda window, k: same(window, k + 1) | F.when(k > 0, same(window, k - 1)).otherwise(False))
-        return F.sort_array(F.transform(twice, lambda window: window["at"]))
+        def place(window: Column) -> Column:
+            return window.bitwiseAND(bits - 1).cast("int")
+
+        def same(one: Column, other: Column) -> Column:
+            return F.slice(words, one + 1, F.lit(3)) == F.slice(words, other + 1, F.lit(3))
+
+        pairs = F.transform(let(F.sort_array(windows(words, bits)), close), lambda x: F.array(place(x["a"]), place(x["b"])))
+        return F.sort_array(F.array_distinct(F.flatten(F.filter(pairs, lambda x: same(F.get(x, F.lit(0)), F.get(x, F.lit(1)))))))
+
+    def windows(words: Column, bits: Column) -> Column:
+        hashed = F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).bitwiseAND((1 << 62) - bits) + i)
+        return F.slice(hashed, F.lit(1), F.size(words) - 2)
 
     def covered(starts: Column) -> Column:
         new = F.transform(starts, lambda at, k: F.least(F.lit(3), F.coalesce(F.get(starts, k + 1) - at, F.lit(3))))
         return F.aggregate(new, F.lit(0).cast("long"), lambda total, n: total + n)
 
-    counted = let(F.sort_array(windows), lambda found: let(found_twice(found), covered))
+    # the least power of two above the number of words
+    room = F.pow(F.lit(2.0), F.length(F.bin(F.size(words)))).cast("long")
+    counted = let(room, lambda bits: let(repeated(words, bits), covered))
     return F.when(F.size(words) >= 3, counted).otherwise(0).cast("long")
 
 
 def measures(text: Column) -> Column:
     """A struct of counts of one text; a null text counts as empty."""
     whole = F.coalesce(text, F.lit(""))
-    words = F.filter(F.split(whole, f"{WHITE_SPACE}+"), lambda w: w != "")
     lines = F.filter(F.split(whole, "\n"), lambda line: F.translate(line, " \t\x0b\x0c\r", "") != "")
 
-    def without(marks: str) -> Column:
-        return F.char_length(F.translate(whole, marks, ""))
-
-    def plain(word: Column) -> Column:
-        return F.lower(F.rtrim(word, F.lit(".,;:!?")))
-
-    return let(
-        F.struct(words.alias("words"), lines.alias("lines")),
-        lambda x: F.struct(
-            F.size(x["words"]).cast("long").alias("n_words"),
-            without(" \t\n\x0b\x0c\r").cast("long").alias("word_chars"),
-            (F.char_length(whole) - without(SYMBOLS)).cast("long").alias("n_symbols"),
-            (F.size(x["lines"]) - F.size(F.array_distinct(x["lines"]))).cast("long").alias("n_dup_lines"),
-            repeated_words(x["words"]).alias("n_repeat_words"),
-            F.size(x["lines"]).cast("long").alias("n_lines"),
-            F.size(F.filter(x["words"], lambda w: plain(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
-        ),
-    )
+    def counts(words: Column, lines: Column) -> Column:
+        return F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
+            (F.char_length(whole) - F.char_length(F.translate(whole, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+            (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
+            repeated_words(words).alias("n_repeat_words"),
+            F.size(lines).cast("long").alias("n_lines"),
+            F.size(F.filter(words, lambda w: w.isin(*STOP_WORDS, *map(str.title, STOP_WORDS)))).cast("long").alias("n_stop_words"),
+        )
+
+    words = F.array_remove(F.split(whole, f"{WHITE_SPACE}+"), "")
+    return let(words, lambda words: let(lines, lambda lines: counts(words, lines)))
 
 
 def passes(rules: tuple[Rule, ...], found: Column) -> Column:
