@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.plans import approx, batting, bowling, innings, inspect, players, ratings, teams, toss
+from crease.plans import approx, batting, bowling, innings, inspect, players, teams, toss
 from crease.session import fresh_location, unique_table_name
 from crease.sources import quality, store
 from crease.sources.schemas import SCHEMAS
@@ -303,8 +303,8 @@ def innings_total_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return approx.innings_total_quantiles(load_tables(spark, sf_dir))
 
 
-def team_elo_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return ratings.team_elo_ratings(load_tables(spark, sf_dir))
+def team_schedule_strength(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return teams.team_schedule_strength(load_tables(spark, sf_dir))
 
 
 def delivery_feed_dedup_stream(spark: SparkSession, sf_dir: str) -> DataFrame:

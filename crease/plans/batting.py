@@ -35,7 +35,8 @@ def top_strike_rates(t: CricketTables, seasons: int = 4, min_balls: int = 20, k:
     season = t["season"]
     recent = season.filter(F.col("season_year") >= season.agg(F.max("season_year")).scalar() - (seasons - 1))
     recent_matches = t["matches"].select("match_id", "season_id").join(F.broadcast(recent), "season_id", "left_semi")
-    d = t.deliveries.select("match_id", "striker", "runs_scored").join(recent_matches, "match_id", "left_semi")
+    recent_balls = t["ball_by_ball"].join(recent_matches, "match_id", "left_semi")
+    d = t.distinct_rows("ball_by_ball", recent_balls).select("match_id", "striker", "runs_scored")
     per_id = d.groupBy("striker").agg(
         F.sum("runs_scored").cast("bigint").alias("runs"), F.count(F.lit(1)).alias("balls"))
     per_name = with_player_name(per_id, t, "striker", "inner").groupBy("player_name").agg(
@@ -114,7 +115,8 @@ def batter_venue_splits(t: CricketTables, players: Sequence[str] | DataFrame, mi
         wanted = t.spark.createDataFrame([(p,) for p in players], "player_name string")
     ids = t["player"].select(F.col("player_id").alias("striker"), "player_name").join(
         wanted.distinct(), "player_name", "left_semi")
-    d = t.deliveries.select("match_id", "striker", "runs_scored").join(ids, "striker", "left_semi")
+    faced = t["ball_by_ball"].join(ids, "striker", "left_semi")
+    d = t.distinct_rows("ball_by_ball", faced).select("match_id", "striker", "runs_scored")
     per_match = _striker_match_totals(t, d).join(ids, "striker").join(match_venues(t), "match_id")
     name_match = per_match.groupBy("player_name", "venue_name", "match_id").agg(
         F.sum("runs").alias("runs"), F.sum("balls").alias("balls"))

@@ -70,7 +70,8 @@ def table_profile(df: DataFrame) -> DataFrame:
         F.sum(F.when(is_null, F.col("n")).otherwise(0)).cast("bigint").alias("null_count"),
         F.count(F.when(~is_null, 1)).alias("distinct_count"))
     order = df.sparkSession.createDataFrame(list(enumerate(names)), "pos int, column_name string")
-    return per_col.join(F.broadcast(order), "column_name").orderBy("pos").drop("pos")
+    counted = order.join(per_col, "column_name", "left").fillna(0, ["row_count", "null_count", "distinct_count"])
+    return counted.orderBy("pos").drop("pos")
 
 
 TABLE_PROFILE_SQL = "\n UNION ALL\n".join(

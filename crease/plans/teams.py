@@ -35,9 +35,9 @@ _TEAM_IDS = f"(SELECT team_id FROM team WHERE {_TEAM})"
 def team_season_runs(t: CricketTables, team: str | int, season_id: int = 1) -> DataFrame:
     """Bat runs plus extras scored by the team while batting in one season (one row)."""
     in_season = t["matches"].filter(F.col("season_id") == season_id).select("match_id")
-    batting = t.deliveries.select(*KEY, "team_batting", "runs_scored").join(
-        team_ids(t, team).withColumnRenamed("team_id", "team_batting"), "team_batting", "left_semi"
-    ).join(in_season, "match_id", "left_semi")
+    own = t["ball_by_ball"].join(
+        F.broadcast(team_ids(t, team).withColumnRenamed("team_id", "team_batting")), "team_batting", "left_semi")
+    batting = t.distinct_rows("ball_by_ball", own.join(in_season, "match_id", "left_semi")).select(*KEY, "runs_scored")
     extras = t.extras.groupBy(*KEY).agg(F.sum("extra_runs").alias("extras"))
     with_extras = batting.join(extras, KEY, "left")
     return with_extras.agg(
@@ -250,7 +250,8 @@ GROUP BY ms.season_year ORDER BY ms.season_year
 
 def _team_side_deliveries(t: CricketTables, team: str | int, side: str) -> DataFrame:
     ids = team_ids(t, team).withColumnRenamed("team_id", side)
-    d = t.deliveries.select(*KEY, side, "runs_scored").join(ids, side, "left_semi")
+    own = t["ball_by_ball"].join(F.broadcast(ids), side, "left_semi")  # one named team has a handful of ids
+    d = t.distinct_rows("ball_by_ball", own).select(*KEY, side, "runs_scored")
     marks = t.dismissals.select(*KEY, F.lit(1).alias("dismissed"))
     return d.join(marks, KEY, "left").fillna(0, subset=["dismissed"])
 
@@ -488,7 +489,9 @@ def team_season_run_rates(t: CricketTables) -> DataFrame:
         F.sum("conceded").alias("runs_conceded"), F.sum("bowled").alias("balls_bowled"))
     rated = per.withColumns({"scored_per_over": ratio("runs_scored", "balls_faced", 6),
                              "conceded_per_over": ratio("runs_conceded", "balls_bowled", 6)})
-    return rated.withColumn("net_run_rate", F.round(F.col("scored_per_over") - F.col("conceded_per_over"), 2))
+    # One exact fraction, so that the difference is rounded once.
+    ahead = F.col("runs_scored") * F.col("balls_bowled") - F.col("runs_conceded") * F.col("balls_faced")
+    return rated.withColumn("net_run_rate", ratio(ahead, F.col("balls_faced") * F.col("balls_bowled"), 6))
 
 
 TEAM_SEASON_RUN_RATES_SQL = f"""
@@ -505,5 +508,43 @@ per AS (SELECT s.team_id, ms.season_year, CAST(sum(scored) AS BIGINT) AS runs_sc
         FROM sides s JOIN ms ON s.match_id = ms.match_id GROUP BY ALL),
 r AS (SELECT *, {half_up('runs_scored', 'balls_faced', 6)} AS scored_per_over,
              {half_up('runs_conceded', 'balls_bowled', 6)} AS conceded_per_over FROM per)
-SELECT *, round(scored_per_over - conceded_per_over, 2) AS net_run_rate FROM r
+SELECT *, sign(runs_scored * balls_bowled - runs_conceded * balls_faced)
+          * {half_up('abs(runs_scored * balls_bowled - runs_conceded * balls_faced)', 'balls_faced * balls_bowled', 6)}
+          AS net_run_rate FROM r
+"""
+
+
+def team_schedule_strength(t: CricketTables) -> DataFrame:
+    """Per season year and team id: decided matches, the share won, and the mean share that the
+    opponents of these matches won in the same season, to tell strong seasons from easy fixtures.
+
+    Matches are summed per pair of teams before the opponents' shares are joined to them.
+    """
+    decided = t["matches"].filter(F.col("outcome_type") == 1).join(F.broadcast(t["season"]), "season_id")
+    sides = decided.select("season_year", "match_winner", F.explode(F.array(
+        F.struct(F.col("team_1").alias("team_id"), F.col("team_2").alias("opponent_id")),
+        F.struct(F.col("team_2").alias("team_id"), F.col("team_1").alias("opponent_id")))).alias("s"))
+    pairs = sides.select("season_year", "s.*", "match_winner").groupBy("season_year", "team_id", "opponent_id").agg(
+        F.count(F.lit(1)).alias("met"), count_when(F.col("match_winner") == F.col("team_id")).alias("won"))
+    own = pairs.groupBy("season_year", "team_id").agg(
+        F.sum("met").alias("matches"), (100 * F.sum("won") / F.sum("met")).alias("win_rate_pct"))
+    against = pairs.join(own.select("season_year", F.col("team_id").alias("opponent_id"), "win_rate_pct"), ["season_year", "opponent_id"])
+    faced = against.groupBy("season_year", "team_id").agg(
+        (F.sum(F.col("met") * F.col("win_rate_pct")) / F.sum("met")).alias("opponents_win_rate_pct"))
+    return own.join(faced, ["season_year", "team_id"])
+
+
+TEAM_SCHEDULE_STRENGTH_SQL = """
+WITH sides AS (
+  SELECT s.season_year, m.match_winner, x.a AS team_id, x.b AS opponent_id
+  FROM matches m JOIN season s USING (season_id),
+       LATERAL (SELECT m.team_1 AS a, m.team_2 AS b UNION ALL SELECT m.team_2, m.team_1) x
+  WHERE m.outcome_type = 1),
+own AS (SELECT season_year, team_id, count(*) AS matches,
+               100.0::DOUBLE * count(*) FILTER (WHERE match_winner = team_id) / count(*) AS win_rate_pct
+        FROM sides GROUP BY ALL)
+SELECT o.season_year, o.team_id, o.matches, o.win_rate_pct, avg(p.win_rate_pct) AS opponents_win_rate_pct
+FROM own o JOIN sides s ON s.season_year = o.season_year AND s.team_id = o.team_id
+JOIN own p ON p.season_year = s.season_year AND p.team_id = s.opponent_id
+GROUP BY ALL
 """

@@ -23,16 +23,18 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse to overwrite anything but a dataset that a completed Spark write left at ``path``.
+def claim(spark: SparkSession, path: str) -> None:
+    """Mark ``path`` as a table of this library before it is written, or refuse.
 
-    Overwriting replaces a folder's contents, so the writers that replace a stored
-    table call this first: a path that does not exist yet, or a folder holding
-    ``_SUCCESS``, may be replaced; any other folder or file is left alone.
+    The mark lies beside the table, in a file that Spark's readers skip, so a write that broke
+    off can be repeated. A folder or file that has no mark and that no completed Spark write
+    left is someone else's; it is never overwritten.
     """
     fs, p = hadoop_fs(spark, path)
-    if not fs.exists(p):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    mark = hadoop_path(p.getParent(), f"_{p.getName()}.owned")
+    if fs.exists(mark):
         return
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")
-    if not (fs.getFileStatus(p).isDirectory() and fs.exists(marker)):
+    if fs.exists(p) and not (fs.getFileStatus(p).isDirectory() and fs.exists(hadoop_path(p, "_SUCCESS"))):
         raise FileExistsError(f"{path} exists and is not a stored table; not overwriting it")
+    fs.create(mark, False).close()

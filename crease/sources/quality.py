@@ -9,9 +9,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.sources.paths import check_replaceable
+from crease.sources.paths import claim
 from crease.sources.schemas import KEY, SCHEMAS
-from crease.sources.tables import CricketTables
+from crease.sources.tables import CricketTables, check_schema
 
 # Every reference the feed carries: (table, column(s), target table, target column(s)).
 # A multi-column reference is checked as one composite key.
@@ -186,8 +186,8 @@ def _ingest_table(t: CricketTables, name: str, out_path: str) -> DataFrame:
     distinct = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     clean_path = f"{out_path}/clean/{name}"
     quarantine_path = f"{out_path}/quarantine/{name}"
-    check_replaceable(spark, clean_path)
-    check_replaceable(spark, quarantine_path)
+    claim(spark, clean_path)
+    claim(spark, quarantine_path)
     # Both outputs and the counts come from one pass over the checked rows; persisted
     # blocks lost with an executor are recomputed from the lineage.
     checked = _with_failed_references(t, name, distinct).persist(StorageLevel.MEMORY_AND_DISK)
@@ -217,6 +217,9 @@ def ingest_cricket_feed(t: CricketTables, out_path: str, parallel_tables: int =
     large event tables. Returns per table: rows read, repeated, quarantined and kept,
     counted from what was stored.
     """
+    if t.path is not None:
+        for name in SCHEMAS:
+            check_schema(t.spark, t.path, name)
     with ThreadPoolExecutor(max_workers=parallel_tables) as pool:
         summaries = list(pool.map(lambda name: _ingest_table(t, name, out_path), SCHEMAS))
     return reduce(DataFrame.unionByName, summaries)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.operators.relations import match_seasons
-from crease.sources.paths import check_replaceable, hadoop_fs
+from crease.sources.paths import claim, hadoop_fs
 from crease.sources.schemas import KEY
 
 
@@ -78,7 +78,7 @@ def write_by_season(df: DataFrame, path: str, season_col: str = "season_year",
     n = max(df.sparkSession.sparkContext.defaultParallelism,
             int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     laid_out = df.repartitionByRange(n, season_col, "match_id").sortWithinPartitions(season_col, *KEY)
-    check_replaceable(df.sparkSession, path)
+    claim(df.sparkSession, path)
     laid_out.write.mode("overwrite").option("maxRecordsPerFile", max_rows_per_file).partitionBy(
         season_col).parquet(path)
 
@@ -119,7 +119,7 @@ def merge_by_key(spark: SparkSession, target_path: str, batch: DataFrame, stagin
         merged.select(*cols).write.mode("errorifexists").partitionBy(partition_col).parquet(stage)
     finally:
         merged.unpersist()
-    check_replaceable(spark, target_path)
+    claim(spark, target_path)
     (spark.read.parquet(stage).select(*cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(target_path))
     return True

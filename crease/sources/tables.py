@@ -25,6 +25,15 @@ def table_scan(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_location(spark, path, name))
 
 
+def check_schema(spark: SparkSession, path: str, name: str) -> None:
+    """Fail if a column of the stored table is missing or has another type than declared."""
+    stored = {f.name: f.dataType for f in stored_scan(spark, path, name).schema}
+    for field in SCHEMAS[name]:
+        if stored.get(field.name) != field.dataType:
+            found = stored[field.name].simpleString() if field.name in stored else "missing"
+            raise ValueError(f"{name}.{field.name} is {found}, not {field.dataType.simpleString()}")
+
+
 def stored_scan(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one feed table with the schema its files carry, to inspect what is stored."""
     return spark.read.parquet(table_location(spark, path, name))
@@ -66,15 +75,18 @@ class CricketTables(Mapping):
     def __len__(self) -> int:
         return len(SCHEMAS)
 
-    def distinct_rows(self, name: str) -> DataFrame:
-        """One row per distinct event of an event table.
+    def distinct_rows(self, name: str, rows: DataFrame | None = None) -> DataFrame:
+        """One row per distinct event of an event table, or of some ``rows`` of it.
+
+        Rows with equal keys are copies, so a filter may come first: then only the rows it
+        keeps are shuffled, which Spark doesn't arrange by itself.
 
         Tables already cleaned by the ingestion job (``deduplicated=True``) hold one
         row per event, so they are used as they are, without a shuffle.
         """
         if self.deduplicated:
-            return self[name]
-        return self[name].dropDuplicates(DEDUP_KEYS[name])
+            return self[name] if rows is None else rows
+        return (self[name] if rows is None else rows).dropDuplicates(DEDUP_KEYS[name])
 
     @property
     def deliveries(self) -> DataFrame:

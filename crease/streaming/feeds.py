@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from crease.sources.paths import check_replaceable, is_directory
+from crease.sources.paths import is_directory
 from crease.sources.schemas import KEY, SCHEMAS
 
 
@@ -60,9 +60,8 @@ def prefer_disk_state(spark: SparkSession) -> None:
 
 def _changelog_writer(out_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{out_path}/batch_id={batch_id}"
-        check_replaceable(batch.sparkSession, target)
-        batch.write.mode("overwrite").parquet(target)
+        # Batch folders are the stream's own: a replayed batch replaces what a broken write left.
+        batch.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
     return write
 
 

@@ -1,4 +1,4 @@
-"""Approximate aggregates within their stated error, and Elo ratings against a plain sequential version."""
+"""Approximate aggregates within their stated error."""
 
 import math
 
@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crease.operators.relations import match_seasons, match_venues
-from crease.plans import approx, ratings
+from crease.plans import approx
 from crease.plans.innings import innings_totals
 from crease.sources.tables import load_tables
 from tests.conftest import data_dir
@@ -43,49 +43,3 @@ def test_innings_quantiles_rank_within_one_percent(feed):
             lo = sum(1 for x in values if x < value)
             hi = sum(1 for x in values if x <= value)
             assert lo - slack <= target <= hi + slack, (r.venue_name, q, value)
-
-
-def _plain_elo(rows, start=1500.0, k=20.0):
-    rating, rated = {}, {}
-    for m in sorted(rows, key=lambda m: (m.match_date, m.match_id)):
-        for team in (m.team_1, m.team_2):
-            rating.setdefault(team, start)
-            rated.setdefault(team, 0)
-        if m.outcome_type not in (1, 3):
-            continue
-        rated[m.team_1] += 1
-        rated[m.team_2] += 1
-        if m.outcome_type == 3:
-            score = 0.5
-        elif m.match_winner in (m.team_1, m.team_2):
-            score = 1.0 if m.match_winner == m.team_1 else 0.0
-        else:
-            continue
-        a, b = rating[m.team_1], rating[m.team_2]
-        delta = k * (score - 1 / (1 + 10 ** ((b - a) / 400)))
-        rating[m.team_1], rating[m.team_2] = a + delta, b - delta
-    return rating, rated
-
-
-def test_elo_matches_sequential_computation(feed):
-    rating, rated = _plain_elo(feed["matches"].collect())
-    got = {r.team_id: (r.rating, r.rated_matches) for r in ratings.team_elo_ratings(feed).collect()}
-    assert set(got) == set(rating)
-    for team, (value, n) in got.items():
-        assert math.isclose(value, rating[team], abs_tol=1e-9) and n == rated[team]
-
-
-def test_elo_is_unchanged_when_leagues_share_a_partition_and_rows_come_in_small_batches(spark, feed):
-    rating, rated = _plain_elo(feed["matches"].collect())
-    saved = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions",
-                                            "spark.sql.execution.arrow.maxRecordsPerBatch")}
-    spark.conf.set("spark.sql.shuffle.partitions", "1")
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
-    try:
-        got = {r.team_id: (r.rating, r.rated_matches) for r in ratings.team_elo_ratings(feed).collect()}
-    finally:
-        for k, v in saved.items():
-            spark.conf.set(k, v)
-    assert set(got) == set(rating)
-    for team, (value, n) in got.items():
-        assert math.isclose(value, rating[team], abs_tol=1e-9) and n == rated[team]

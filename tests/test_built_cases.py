@@ -1,49 +1,14 @@
 """Hand-built inputs with odd rows for the analyses that have no check SQL."""
 
 import datetime as dt
-import math
 
 from pyspark.sql import functions as F
 
-from crease.operators.components import connected_components
-from crease.plans import ratings
+from crease.plans import inspect, teams
 from crease.sources.store import update_where
 from tests.builders import match, tables
 
 
-def _expected(a, b, score, k=20.0):
-    delta = k * (score - 1 / (1 + 10 ** ((b - a) / 400)))
-    return a + delta, b - delta
-
-
-def test_elo_by_hand_with_ties_no_results_and_a_missing_winner(spark):
-    day = dt.date(2014, 4, 1)
-    games = [
-        match(1, 1, 2, date=day, winner=1),                                # team 1 beats team 2
-        match(2, 2, 1, date=day + dt.timedelta(1), outcome=3, winner=2),  # tie: 0.5 each, tie-break ignored
-        match(3, 1, 2, date=day + dt.timedelta(2), outcome=2, winner=None),  # no result: no change
-        match(4, 2, 1, date=day + dt.timedelta(3), winner=None),          # decided, winner missing: counted, no change
-        match(5, 3, 4, date=day, winner=4),                                # another league
-        match(0, 1, 2, date=day + dt.timedelta(10), winner=2),            # lowest id, played last
-    ]
-    t = tables(spark, matches=games)
-    got = {r.team_id: (r.rating, r.rated_matches) for r in ratings.team_elo_ratings(t).collect()}
-    r1, r2 = _expected(1500, 1500, 1.0)
-    r2, r1 = _expected(r2, r1, 0.5)
-    r1, r2 = _expected(r1, r2, 0.0)
-    r4, r3 = _expected(1500, 1500, 1.0)
-    want = {1: (r1, 4), 2: (r2, 4), 3: (r3, 1), 4: (r4, 1)}
-    assert set(got) == set(want)
-    for team, (rating, n) in want.items():
-        assert math.isclose(got[team][0], rating, abs_tol=1e-9) and got[team][1] == n
-
-
-def test_connected_components_split_leagues(spark):
-    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (10, 11), (11, 12), (20, 20), (5, None)], "a long, b long")
-    got = {r.node: r.component for r in connected_components(edges, "a", "b").collect()}
-    assert got == {1: 1, 2: 1, 3: 1, 10: 10, 11: 10, 12: 10, 20: 20}
-
-
 def test_update_where_leaves_null_conditions_alone(spark):
     df = spark.createDataFrame([(1, "a"), (2, None), (3, "b")], "id long, name string")
     out = update_where(df, F.col("name") == "a", {"name": F.lit("z")})
@@ -100,3 +65,25 @@ def test_table_profile_counts_every_column_type(spark):
     assert [r.column_name for r in table_profile(df).collect()] == ["i", "s", "d", "b", "ts", "x"]
     assert got == {"i": (5, 1, 3), "s": (5, 1, 3), "d": (5, 1, 3), "b": (5, 2, 2), "ts": (5, 1, 3),
                    "x": (5, 1, 2)}
+
+
+def test_net_run_rate_is_rounded_once(spark):
+    from tests.builders import ball
+
+    games = [match(1, 1, 2, season=1)]
+    # Team 1 scores 1 run from 7 balls and team 2 none: 0.857..., and 6/7 - 6/13 for the second pair.
+    balls = [ball(1, 1, 1 + k // 6, 1 + k % 6, 10, 20, int(k == 0)) for k in range(7)]
+    balls += [ball(1, 2, 1 + k // 6, 1 + k % 6, 20, 10, int(k == 0), batting=2, bowling=1) for k in range(13)]
+    got = {r.team_id: r.net_run_rate for r in teams.team_season_run_rates(tables(spark, matches=games, ball_by_ball=balls)).collect()}
+    assert got == {1: round(6 / 7 - 6 / 13, 2), 2: -round(6 / 7 - 6 / 13, 2)}
+
+
+def test_profile_of_an_empty_table_has_a_row_per_column(spark):
+    rows = inspect.table_profile(spark.createDataFrame([], "a int, b string")).collect()
+    assert [tuple(r) for r in rows] == [("a", 0, 0, 0), ("b", 0, 0, 0)]
+
+
+def test_schedule_strength_by_hand(spark):
+    games = [match(1, 1, 2, winner=1), match(2, 1, 3, winner=1), match(3, 2, 3, winner=None), match(4, 1, 2, outcome=3, winner=1)]
+    got = {r.team_id: (r.matches, r.win_rate_pct, r.opponents_win_rate_pct) for r in teams.team_schedule_strength(tables(spark, matches=games)).collect()}
+    assert got == {1: (2, 100.0, 0.0), 2: (2, 0.0, 50.0), 3: (2, 0.0, 50.0)}
