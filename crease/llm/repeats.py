@@ -42,7 +42,7 @@ def string_hashes(codes: np.ndarray, length: int) -> np.ndarray:
                 done = done[: len(codes) - size - width + 1] * np.uint64(pow(FACTOR, width, 1 << 64)) + part[size : len(codes) - width + 1]
             size += width
         if size == length:
-            return mix(done)
+            return done
         part = part[:-width] * np.uint64(pow(FACTOR, width, 1 << 64)) + part[width:]
         width *= 2
 
@@ -74,14 +74,13 @@ class Batch:
             inside[start : start + max(size - LENGTH + 1, 0)] = True
         self.places = np.flatnonzero(inside)
         if not len(self.places):
-            self.stretches = self.stretch = self.strings = np.zeros(0, np.uint64)
+            self.codes = self.stretches = self.stretch = np.zeros(0, np.uint64)
             self.first = np.zeros(0, np.int64)
             return
-        codes = BYTES[self.data]
-        self.strings = string_hashes(codes, LENGTH)
-        least = mix(least_of(string_hashes(codes, ANCHOR), LENGTH - ANCHOR + 1)[self.places])
+        self.codes = BYTES[self.data]
+        least = least_of(mix(string_hashes(self.codes, ANCHOR)), LENGTH - ANCHOR + 1)[self.places]
         self.first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
-        self.stretches, self.stretch = np.unique(least[self.first], return_inverse=True)
+        self.stretches, self.stretch = np.unique(mix(least[self.first]), return_inverse=True)
 
     def candidates(self, elsewhere: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Places of strings that may occur twice, their keys, and whether another batch may have them.
@@ -92,7 +91,8 @@ class Batch:
         spread = np.diff(np.r_[self.first, len(self.places)])
         picked = np.repeat(again[self.stretch], spread)
         places = self.places[picked]
-        return places, self.strings[places], np.repeat(elsewhere[self.stretch], spread)[picked]
+        strings = mix(string_hashes(self.codes, LENGTH)[places]) if len(places) else np.zeros(0, np.uint64)
+        return places, strings, np.repeat(elsewhere[self.stretch], spread)[picked]
 
 
 def dealt(batch: int, keys: np.ndarray, parts: int, width: str) -> pa.Table:
@@ -136,7 +136,7 @@ def holds(level: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 class Levels:
-    """A family of sorted arrays; adding one merges those that are no larger than it has become."""
+    """A family of sorted arrays without common keys, each over four times as long as the next."""
 
     def __init__(self) -> None:
         self.arrays: list[np.ndarray] = []
@@ -148,8 +148,8 @@ class Levels:
         return found
 
     def add(self, keys: np.ndarray) -> None:
-        while self.arrays and len(self.arrays[-1]) <= 2 * len(keys):
-            keys = np.union1d(self.arrays.pop(), keys)
+        while self.arrays and len(self.arrays[-1]) <= 4 * len(keys):
+            keys = np.sort(np.concatenate([self.arrays.pop(), keys]))
         if len(keys):
             self.arrays.append(keys)
 
@@ -199,10 +199,10 @@ def spans_of(batch: Batch, replies: pa.Table, parts: int) -> pa.Table:
         new = np.r_[True, strings[order][1:] != strings[order][:-1]]
         first = document[order][np.flatnonzero(new)[np.cumsum(new) - 1]]
         before[order] |= batch.ids[document[order]] > batch.ids[first]
-    edges = np.zeros(len(batch.data) + 1, np.int64)
-    np.add.at(edges, places[before], 1)
-    np.add.at(edges, places[before] + LENGTH, -1)
-    removed = np.cumsum(edges[:-1]) > 0
+    starts = np.zeros(len(batch.data) + 1, np.int8)
+    ends = np.zeros(len(batch.data) + 1, np.int8)
+    starts[places[before]], ends[places[before] + LENGTH] = 1, 1
+    removed = np.cumsum(starts[:-1] - ends[:-1], dtype=np.int32) > 0
     spans, left = [], []
     for a, b in zip(batch.starts, batch.starts[1:], strict=False):
         turns = np.flatnonzero(np.diff(np.r_[False, removed[a:b], False].astype(np.int8)))
