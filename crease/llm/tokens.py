@@ -11,12 +11,15 @@ from tokenizers import Tokenizer
 #: Words whose ids a Python worker remembers; beyond that it starts anew.
 REMEMBERED = 1_500_000
 
+#: Marks that end many words.
+MARKS = (".", ",", ";", ":", "!", "?")
+
 
 class WordEncoder:
     """Encodes each different word once and joins the words' ids.
 
     That equals encoding the whole text for vocabularies that drop white space: there,
-    no token and no special token reaches over a space. Ids are little-endian, 32 bits each.
+    no token and no special token reaches over a space, and none joins a letter to a mark after it. Ids are little-endian, 32 bits each.
     """
 
     def __init__(self, path: str):
@@ -24,11 +27,21 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         if self.tokenizer.encode("a b", add_special_tokens=False).ids != self.joined(["a", "b"]):
             raise ValueError(f"{path}: this vocabulary has tokens for white space")
+        self.lower = self.joined(["Ab"]) == self.joined(["ab"])
         self.known: dict[str, bytes] = {}
 
     def joined(self, words: list[str]) -> list[int]:
         return [i for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False) for i in x.ids]
 
+    def plain(self, word: str) -> list[str]:
+        """Parts of ``word`` that are more frequent and have the same ids: a mark after a letter or
+        digit is a word of its own, and the vocabulary knows lower case only. Beyond Latin-1, a
+        letter's lower or composed form can end in an accent that joins the mark."""
+        core, mark = (word[:-1], word[-1:]) if word[-1:] in MARKS and word[-2:-1].isalnum() and ord(word[-2]) < 256 else (word, "")
+        if self.lower and core.isascii() and core.isalpha():
+            core = core.lower()
+        return [core, mark] if mark else [core]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
@@ -36,8 +49,12 @@ class WordEncoder:
         if len(self.known) + len(new) > REMEMBERED:
             self.known = {}
             new = list({w for words in split for w in words})
-        for w, x in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+        parts = [self.plain(w) for w in new]
+        unseen = list({x for some in parts for x in some if x not in self.known})
+        for w, x in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False), strict=True):
             self.known[w] = array("I", x.ids).tobytes()
+        for w, some in zip(new, parts, strict=True):
+            self.known[w] = b"".join(map(self.known.__getitem__, some))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 

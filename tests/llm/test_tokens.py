@@ -17,7 +17,7 @@ WORD_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 #: Made-up texts with what tokenizers treat specially.
 ODD = [
     "", " ", "\n\n  a", "don't stop  we'll go on \t x", "a\x1cb\x85c d　e﻿", "<|endoftext|>", "x <|endoftext|><|endoftext|>  y ",
-    "aaaaaaaaaaaaaaaaaaaaaaaaaaa bbb" * 9, "é ́x Å ÅNGSTRÖM İstanbul ΣΑΣ", "日本語のテキスト 12345 ½ ²", "🏏🏏 👨‍👩‍👧 !!!???", "trailing  ",
+    "aaaaaaaaaaaaaaaaaaaaaaaaaaa bbb" * 9, "é ́x Å ÅNGSTRÖM İstanbul İ. ΣΑΣ, É, café; ½.", "日本語のテキスト 12345 ½ ²", "🏏🏏 👨‍👩‍👧 !!!???", "trailing  ",
     "\r\n\r\n", "The<|startoftext|>END", "a" * 5000, "the quick brown fox " * 3000,
 ]
 
