@@ -25,18 +25,12 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     return df.withColumn(position, F.row_number().over(w)).filter(F.col(position) <= k)
 
 
-def dense_rank_within(df: DataFrame, group: Sequence[str], value: str, rank: str) -> DataFrame:
-    """Dense rank of ``value`` within each group, highest first; ties share a rank."""
-    w = Window.partitionBy(*group).orderBy(F.col(value).desc())
-    return df.withColumn(rank, F.dense_rank().over(w))
-
-
-def dense_rank_of_rounded(df: DataFrame, value: str, rank: str, group: Sequence[str] = ()) -> DataFrame:
-    """Dense rank of a rounded ratio, highest first, over all rows or within each group,
+def dense_rank_of_distinct(df: DataFrame, value: str, rank: str, group: Sequence[str] = ()) -> DataFrame:
+    """Dense rank of a value with few levels, highest first, over all rows or within each group,
     without sorting every row of a group in one task.
 
     A dense rank depends only on the set of distinct values in the group. The values
-    here are rounded to two places within a bounded range, so that set stays small
+    here are season totals or ratios rounded to two places, in a bounded range, so that set stays small
     however many rows a group has: rank the distinct (group, value) pairs, then join
     the ranks back on them. A hot group (a venue with a third of all matches) costs
     no more than any other.

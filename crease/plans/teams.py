@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.measures import boundary_share, count_when, economy_rate, is_boundary, percent, ratio
-from crease.operators.ranking import dense_rank_within
+from crease.operators.ranking import dense_rank_of_distinct
 from crease.operators.relations import (
     deliveries_with_dismissals,
     deliveries_with_extras,
@@ -297,8 +297,8 @@ def season_batting_rank(t: CricketTables) -> DataFrame:
         F.sum("runs").alias("runs"))
     per = per_match.join(match_seasons(t), "match_id").groupBy(
         "season_year", F.col("team_batting").alias("team_id")).agg(F.sum("runs").cast("bigint").alias("total_runs"))
-    ranked = dense_rank_within(per, ["season_year"], "total_runs", "batting_rank")
-    return ranked.withColumn("batting_rank", F.col("batting_rank").cast("int"))
+    ranked = dense_rank_of_distinct(per, "total_runs", "batting_rank", ["season_year"])
+    return ranked.select("season_year", "team_id", "total_runs", F.col("batting_rank").cast("int").alias("batting_rank"))
 
 
 SEASON_BATTING_RANK_SQL = f"""

@@ -5,8 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from crease.sources.paths import claim
@@ -146,6 +145,7 @@ DELIVERY_KEY_CHECK_SQL = "\nUNION ALL\n".join(
 
 # References a row must satisfy to be kept at ingestion (NULL references never fail).
 INGEST_CHECKS: dict[str, list[tuple[tuple[str, ...], str, tuple[str, ...]]]] = {
+    # The deliveries' own checks run by match, in _checked_balls.
     "ball_by_ball": [(("match_id",), "matches", ("match_id",)), (("striker",), "player", ("player_id",)),
                      (("non_striker",), "player", ("player_id",)), (("bowler",), "player", ("player_id",))],
     "extra_runs": [(tuple(KEY), "ball_by_ball", tuple(KEY))],
@@ -177,27 +177,54 @@ def _with_failed_references(t: CricketTables, name: str, rows: DataFrame) -> Dat
     return rows.withColumn("failed_references", failed).drop(*failures)
 
 
-def _ingest_table(t: CricketTables, name: str, out_path: str) -> DataFrame:
-    """Check, split and store one table; return its one-row summary (evaluated lazily)."""
-    spark = t.spark
+def _checked_balls(t: CricketTables) -> DataFrame:
+    """Distinct deliveries with ``_copies`` and ``failed_references``, each shuffled once, by match.
+
+    Known matches and the unknown players that each match names are joined to the deliveries
+    there, so regular players are no hot keys. An unknown player is unknown in every match, so
+    deliveries without a match can share one list.
+    """
+    balls = t["ball_by_ball"]
+    match = F.coalesce("match_id", F.lit(-1)).alias("_match")
+    players = ["striker", "non_striker", "bowler"]
+    named = balls.select(match, F.explode(F.array(*players)).alias("player_id")).distinct()
+    unknown = named.join(t["player"], "player_id", "left_anti").groupBy("_match").agg(
+        F.collect_set("player_id").alias("_unknown"))
+    known = t["matches"].select(F.col("match_id").alias("_match")).distinct().withColumn("_found", F.lit(True))
+    distinct = balls.select("*", match).repartition("_match").groupBy("_match", *balls.columns).agg(
+        F.count(F.lit(1)).alias("_copies"))
+    no_match = F.when(F.col("match_id").isNotNull() & F.col("_found").isNull(), F.lit("ball_by_ball.match_id"))
+    no_player = [F.when(F.array_contains("_unknown", F.col(c)), F.lit(f"ball_by_ball.{c}")) for c in players]
+    return distinct.join(known, "_match", "left").join(unknown, "_match", "left").select(
+        *balls.columns, "_copies", F.concat_ws(",", no_match, *no_player).alias("failed_references"))
+
+
+def _checked_rows(t: CricketTables, name: str) -> DataFrame:
+    """Distinct rows of ``name`` with ``_copies`` (how often each was stored) and ``failed_references``."""
+    if name == "ball_by_ball":
+        return _checked_balls(t)
     raw = t[name]
-    cols = raw.columns
-    # One shuffle on the whole row yields the distinct rows and how often each was stored.
-    distinct = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    # Events are joined to their delivery where the key puts them, without another shuffle.
+    placed = raw.repartition(*KEY) if name in ("extra_runs", "wicket_taken") else raw
+    return _with_failed_references(t, name, placed.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies")))
+
+
+def _ingest_table(t: CricketTables, name: str, out_path: str) -> DataFrame:
+    """Check, split and store one table; return its one-row summary."""
+    spark, cols = t.spark, t[name].columns
     clean_path = f"{out_path}/clean/{name}"
     quarantine_path = f"{out_path}/quarantine/{name}"
     claim(spark, clean_path)
     claim(spark, quarantine_path)
-    # Both outputs and the counts come from one pass over the checked rows; persisted
-    # blocks lost with an executor are recomputed from the lineage.
-    checked = _with_failed_references(t, name, distinct).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = _checked_rows(t, name)
     ok = F.col("failed_references") == ""
-    checked.filter(ok).select(*cols).write.mode("overwrite").parquet(clean_path)
-    checked.filter(~ok).select(*cols, "failed_references").write.mode("overwrite").parquet(quarantine_path)
-    read, unique, quarantined = checked.agg(
-        F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint"), F.count(F.lit(1)),
-        F.count(F.when(~ok, 1))).first()
-    checked.unpersist()
+    # Rows are counted while the clean table is written; only a table with broken references is checked again.
+    seen = Observation()
+    checked.observe(seen, F.coalesce(F.sum("_copies"), F.lit(0)).alias("read"), F.count(F.lit(1)).alias("unique"),
+                    F.count_if(~ok).alias("quarantined")).filter(ok).select(*cols).write.mode("overwrite").parquet(clean_path)
+    read, unique, quarantined = (seen.get[c] for c in ("read", "unique", "quarantined"))
+    broken = checked.filter(~ok) if quarantined else checked.limit(0)
+    broken.select(*cols, "failed_references").write.mode("overwrite").parquet(quarantine_path)
     return spark.range(1).select(
         F.lit(name).alias("table_name"), F.lit(read).cast("bigint").alias("rows_read"),
         F.lit(read - unique).cast("bigint").alias("rows_repeated"),

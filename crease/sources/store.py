@@ -11,8 +11,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crease.operators.relations import match_seasons
@@ -87,40 +86,47 @@ def merge_by_key(spark: SparkSession, target_path: str, batch: DataFrame, stagin
                  key: list[str] = KEY, partition_col: str = "season_year") -> bool:
     """Merge ``batch`` into the partitioned Parquet table at ``target_path`` by ``key``.
 
-    A batch row replaces the stored row with its key and new keys are inserted;
-    repeated batch rows give one row. Only partitions that the batch touches are
-    read (the semi join on the touched partition values becomes dynamic partition
-    pruning of the target scan) and rewritten. Returns False, writing nothing, when the batch would
-    change nothing (so a rerun is a no-op).
+    A batch row replaces the stored row with its key, also one in another partition, and new keys
+    are inserted. Repeated batch rows give one row; a batch with two versions of a key is refused
+    with a ValueError. Only partitions that the batch names or that hold its keys are rewritten.
+    Returns False, leaving the table's files alone, when the batch would change nothing (so a rerun
+    is a no-op).
 
-    The de-duplicated batch and the touched target rows meet in one full outer join
-    on the key: each side is shuffled once, and the join both tells whether any row
-    changes and yields the merged rows. The touched partition values are few (one per
-    season), so broadcasting them is bounded.
+    The batch and the touched partitions' rows meet in one grouping by key, which yields the
+    merged rows; changes are counted while these are staged. Only partition values, one per season,
+    come to the driver.
     """
     target = spark.read.parquet(target_path)
     cols = target.columns
-    new = batch.select(*cols).dropDuplicates(key).withColumn("_new", F.lit(True))
-    touched = new.select(partition_col).distinct()
-    current = target.join(F.broadcast(touched), partition_col, "left_semi").select(*cols).withColumn(
-        "_old", F.lit(True))
-    both = new.alias("n").join(current.alias("o"), key, "full_outer")
-    from_batch = F.col("_new").isNotNull()
-    same = reduce(lambda a, b: a & b, [F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}")) for c in cols if c not in key],
-                  F.col("_old").isNotNull())
-    merged = both.select(
-        *[F.col(c) if c in key else F.when(from_batch, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c)
-          for c in cols],
-        (from_batch & ~same).alias("_changed")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if merged.filter("_changed").isEmpty():
-            return False
-        stage = f"{staging_path.rstrip('/')}/{uuid.uuid4().hex}"
-        merged.select(*cols).write.mode("errorifexists").partitionBy(partition_col).parquet(stage)
-    finally:
-        merged.unpersist()
+    batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in target.schema])
+    holding = target.join(batch.select(*key), key, "left_semi")
+    touched = {r[0] for r in batch.select(partition_col).union(holding.select(partition_col)).distinct().collect()}
+    in_touched = reduce(Column.__or__, [F.col(partition_col).eqNullSafe(F.lit(v)) for v in touched], F.lit(False))
+
+    row, none = F.struct(*[c for c in cols if c not in key]), F.lit(None)
+    both = target.filter(in_touched).select(*key, row.alias("_old"), none.alias("_new")).union(
+        batch.select(*key, none.alias("_old"), row.alias("_new")))
+    merged = both.groupBy(*key).agg(F.min("_old").alias("_old"), F.count("_old").alias("_stored"),
+                                    F.min("_new").alias("_new"), F.max("_new").alias("_other"))
+    changed = F.col("_new").isNotNull() & ((F.col("_stored") != 1) | (F.col("_new") != F.col("_old")))
+    seen = Observation()
+    counted = merged.observe(seen, F.count_if(changed).alias("changed"),
+                             F.count_if(F.col("_new") != F.col("_other")).alias("conflicts"))
+    stage = f"{staging_path.rstrip('/')}/{uuid.uuid4().hex}"
+    (counted.select(*key, F.coalesce("_new", "_old").alias("_row")).select(*key, "_row.*").select(*cols)
+     .write.mode("errorifexists").partitionBy(partition_col).parquet(stage))
+    if seen.get["conflicts"]:
+        raise ValueError(f"{seen.get['conflicts']} keys have more than one version in the batch")
+    if not seen.get["changed"]:
+        return False
+
     claim(spark, target_path)
-    (spark.read.parquet(stage).select(*cols).write.mode("overwrite")
+    staged = spark.read.schema(target.schema).parquet(stage)
+    # Spark overwrites only partitions that get rows, so those whose rows all moved away are emptied first.
+    for value in touched - {r[0] for r in staged.select(partition_col).distinct().collect()}:
+        folder = f"{partition_col}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+        staged.drop(partition_col).limit(0).write.mode("overwrite").parquet(f"{target_path.rstrip('/')}/{folder}")
+    (staged.select(*cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(target_path))
     return True
 

@@ -13,14 +13,11 @@ the checkpoint neither loses nor double counts rows.
 
 from __future__ import annotations
 
-import json
 import os
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from crease.sources.paths import is_directory
 from crease.sources.schemas import KEY, SCHEMAS
@@ -114,10 +111,7 @@ def start_batter_tally(spark: SparkSession, feed_path: str, changelog_path: str,
 
 # ---------------------------------------------------------------- innings scoreboard
 
-SCOREBOARD_SCHEMA = ("match_id bigint, innings_no int, balls bigint, bat_runs bigint, extras bigint, "
-                     "total_runs bigint, wickets bigint, last_bowled_at timestamp")
-_STATE_SCHEMA = "balls string, extras string, wickets string"
-_EVENT_COLUMNS = ["match_id", "innings_no", "over_id", "ball_id", "event", "extra_type", "runs", "bowled_at"]
+SCOREBOARD = ["match_id", "innings_no", "balls", "bat_runs", "extras", "total_runs", "wickets", "last_bowled_at"]
 
 
 def _events(spark: SparkSession, feed_path: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -134,54 +128,29 @@ def _events(spark: SparkSession, feed_path: str, max_files_per_trigger: int | No
     return balls.unionByName(extras).unionByName(wickets)
 
 
-def _innings_updater():
-    """The per-innings state function, built in a closure so it ships to Python
-    workers by value and needs no import of this package there."""
-
-    def update(key, frames, state: GroupState):
-        """Fold new events of one innings into its state and emit its current score.
-
-        State holds the innings' distinct balls, extras and dismissals (a few hundred
-        entries at most), so repeats are recognised whenever they arrive, and extras
-        or dismissals that arrive before their ball are counted once it shows up.
-        Times are converted once per batch of rows, to integer microseconds, so the
-        per-row work is plain dictionary updates.
-        """
-        if state.exists:
-            balls_s, extras_s, wickets_s = state.get
-            balls = json.loads(balls_s)
-            extras = json.loads(extras_s)
-            wickets = set(json.loads(wickets_s))
-        else:
-            balls, extras, wickets = {}, {}, set()
-        for pdf in frames:
-            times = pdf["bowled_at"]
-            if isinstance(times.dtype, pd.DatetimeTZDtype):
-                times = times.dt.tz_convert(None)
-            missing = times.isna().to_numpy()
-            micros = times.to_numpy("datetime64[us]").astype("int64").tolist()
-            for over, ball, event, extra_type, runs, ts, na in zip(
-                    pdf["over_id"].tolist(), pdf["ball_id"].tolist(), pdf["event"].tolist(),
-                    pdf["extra_type"].tolist(), pdf["runs"].tolist(), micros, missing.tolist()):
-                k = f"{over}:{ball}"
-                if event == "ball":
-                    balls[k] = [runs, None if na else ts]
-                elif event == "extra":
-                    extras[f"{k}:{extra_type}"] = runs
-                else:
-                    wickets.add(k)
-        state.update((json.dumps(balls), json.dumps(extras), json.dumps(sorted(wickets))))
-        bat_runs = sum(v[0] for v in balls.values())
-        extra_runs = sum(r for ek, r in extras.items() if ek[:ek.index(":", ek.index(":") + 1)] in balls)
-        times = [v[1] for v in balls.values() if v[1] is not None]
-        yield pd.DataFrame({
-            "match_id": [key[0]], "innings_no": [key[1]], "balls": [len(balls)], "bat_runs": [bat_runs],
-            "extras": [extra_runs], "total_runs": [bat_runs + extra_runs],
-            "wickets": [sum(1 for w in wickets if w in balls)],
-            "last_bowled_at": [pd.Timestamp(max(times), unit="us") if times else pd.NaT],
-        })
-
-    return update
+def innings_scores(events: DataFrame) -> DataFrame:
+    """The score of each innings from its distinct events, which the rules of the game bound.
+
+    Keeping events rather than sums recognises repeats whenever they arrive, and counts extras
+    and dismissals that come before their ball once that shows up. An innings without a ball has
+    no score.
+    """
+    event = F.struct(F.struct("over_id", "ball_id").alias("place"), "event", "extra_type", "runs", "bowled_at")
+    innings = events.groupBy("match_id", "innings_no").agg(F.collect_set(event).alias("events"))
+    innings = innings.withColumn("bowled", F.filter("events", lambda e: e["event"] == "ball"))
+    innings = innings.withColumn("places", F.transform("bowled", lambda e: e["place"]))
+
+    def on_a_ball(kind: str) -> Column:
+        return F.filter("events", lambda e: (e["event"] == kind) & F.array_contains("places", e["place"]))
+
+    def runs(found: Column) -> Column:
+        return F.aggregate(found, F.lit(0).cast("bigint"), lambda total, e: total + F.coalesce(e["runs"], F.lit(0)))
+
+    scored = innings.filter(F.size("bowled") > 0).select(
+        "match_id", "innings_no", F.size("bowled").cast("bigint").alias("balls"), runs(F.col("bowled")).alias("bat_runs"),
+        runs(on_a_ball("extra")).alias("extras"), F.size(on_a_ball("wicket")).cast("bigint").alias("wickets"),
+        F.array_max(F.transform("bowled", lambda e: e["bowled_at"])).alias("last_bowled_at"))
+    return scored.withColumn("total_runs", F.col("bat_runs") + F.col("extras")).select(*SCOREBOARD)
 
 
 def start_innings_scoreboard(spark: SparkSession, feed_path: str, changelog_path: str, checkpoint: str,
@@ -189,15 +158,12 @@ def start_innings_scoreboard(spark: SparkSession, feed_path: str, changelog_path
     """Keep a running score per match innings from the three delivery-grain streams."""
     prefer_disk_state(spark)
     events = _events(spark, feed_path, max_files_per_trigger)
-    scores = events.groupBy("match_id", "innings_no").applyInPandasWithState(
-        _innings_updater(), SCOREBOARD_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    writer = scores.writeStream.outputMode("update").foreachBatch(_changelog_writer(changelog_path))
+    writer = innings_scores(events).writeStream.outputMode("update").foreachBatch(_changelog_writer(changelog_path))
     return _run(writer, checkpoint, available_now)
 
 
 def final_scoreboard(spark: SparkSession, changelog_path: str) -> DataFrame:
-    return latest_rows(spark, changelog_path, ["match_id", "innings_no"]).select(
-        *[c.split()[0] for c in SCOREBOARD_SCHEMA.split(", ")])
+    return latest_rows(spark, changelog_path, ["match_id", "innings_no"]).select(*SCOREBOARD)
 
 
 def final_batter_tally(spark: SparkSession, changelog_path: str) -> DataFrame:
