@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.plans import approx, batting, bowling, innings, inspect, players, teams, toss
+from crease.plans import approx, batting, bowling, chases, contests, innings, inspect, players, selection, teams, toss
 from crease.session import fresh_location, unique_table_name
 from crease.sources import quality, store
 from crease.sources.schemas import SCHEMAS
@@ -340,3 +340,31 @@ def team_season_run_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bowler_vs_batting_hand(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bowling.bowler_vs_batting_hand(load_tables(spark, sf_dir))
+
+
+def batter_score_spread(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return batting.batter_score_spread(load_tables(spark, sf_dir))
+
+
+def evening_dew_effect(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return contests.evening_dew_effect(load_tables(spark, sf_dir))
+
+
+def venue_par_score(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return contests.venue_par_score(load_tables(spark, sf_dir))
+
+
+def player_match_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return selection.player_match_stats(load_tables(spark, sf_dir), fresh_location(spark, "player_match_stats"))
+
+
+def auction_shortlist(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return selection.auction_shortlist(load_tables(spark, sf_dir), FOCUS_TEAM)
+
+
+def player_roles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return selection.player_roles(load_tables(spark, sf_dir), fresh_location(spark, "player_profiles"))
+
+
+def chase_win_probability(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return chases.chase_win_probability(load_tables(spark, sf_dir), fresh_location(spark, "chase_model"))

@@ -228,6 +228,25 @@ ORDER BY i.runs DESC, i.balls, i.match_id, i.innings_no, i.player_id LIMIT 20
 """
 
 
+def batter_score_spread(t: CricketTables) -> DataFrame:
+    """How steadily each striker id scores: innings, mean score, its standard deviation, and that over the mean.
+
+    The spread is NULL for a single innings; over a mean of 0 there is no relative spread.
+    """
+    spread = _batting_innings(t).groupBy(F.col("striker").alias("player_id")).agg(
+        F.count(F.lit(1)).alias("innings"), F.avg("runs").alias("avg_score"), F.stddev_samp("runs").alias("score_spread"))
+    return spread.withColumn("relative_spread", F.try_divide("score_spread", "avg_score"))
+
+
+BATTER_SCORE_SPREAD_SQL = f"""
+WITH {EVENTS},
+inn AS (SELECT match_id, innings_no, striker, sum(runs_scored) AS runs FROM bb GROUP BY ALL)
+SELECT striker AS player_id, count(*) AS innings, avg(runs) AS avg_score, stddev_samp(runs) AS score_spread,
+       stddev_samp(runs) / nullif(avg(runs), 0) AS relative_spread
+FROM inn GROUP BY striker
+"""
+
+
 def batting_milestones(t: CricketTables) -> DataFrame:
     """Per striker id: innings batted, fifties, hundreds and ducks (out for 0)."""
     outs = t.dismissals.select("match_id", "innings_no", F.col("player_out").alias("striker"),

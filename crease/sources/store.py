@@ -9,6 +9,7 @@ a table is never overwritten while it is being read.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -65,18 +66,18 @@ def read_latest_version(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_by_season(df: DataFrame, path: str, season_col: str = "season_year",
-                    max_rows_per_file: int = 5_000_000) -> None:
+                    max_rows_per_file: int = 5_000_000, order: Sequence[str] = KEY) -> None:
     """Overwrite ``path`` with ``df`` laid out in one folder per season.
 
     Range-partitioning on (season, match) gives balanced write tasks that each
     cover a contiguous slice of one or two seasons: few files per season, no
-    task holding a whole large season, and files sorted by match for row-group
+    task holding a whole large season, and files sorted by ``order`` (match first) for row-group
     skipping on match_id. ``max_rows_per_file`` splits a large task's output into files of
     a few hundred megabytes at most.
     """
     n = max(df.sparkSession.sparkContext.defaultParallelism,
             int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    laid_out = df.repartitionByRange(n, season_col, "match_id").sortWithinPartitions(season_col, *KEY)
+    laid_out = df.repartitionByRange(n, season_col, "match_id").sortWithinPartitions(season_col, *order)
     claim(df.sparkSession, path)
     laid_out.write.mode("overwrite").option("maxRecordsPerFile", max_rows_per_file).partitionBy(
         season_col).parquet(path)
