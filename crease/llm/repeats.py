@@ -79,7 +79,8 @@ class Batch:
             return
         self.codes = BYTES[self.data]
         least = least_of(mix(string_hashes(self.codes, ANCHOR)), LENGTH - ANCHOR + 1)[self.places]
-        self.first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
+        # a stretch ends with its document: neighbours that are copies have it twice
+        self.first = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (np.diff(self.places) > 1)])
         self.stretches, self.stretch = np.unique(mix(least[self.first]), return_inverse=True)
 
     def candidates(self, elsewhere: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

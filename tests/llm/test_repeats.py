@@ -79,3 +79,10 @@ def test_repeated_sentences(spark):
     left = {r.doc_id: r.text for r in sentences.cut_out(docs, found).collect()}
     assert left == {3: " Six!\n", 1: rows[1][1], 2: None, 7: "", 9: "\n Short one.", None: rows[5][1]}
     assert sentences.repeated_units(docs.limit(0)).count() == 0
+
+
+def test_copies_of_one_string_in_neighbouring_documents(spark):
+    text = "These are fifty bytes, no more and no fewer, yes. "
+    docs = spark.createDataFrame([(1, text), (2, text), (3, text[:49])], "doc_id long, text string")
+    got = {r.doc_id: [tuple(x) for x in r.spans] for r in repeats.remove_repeats(docs).collect()}
+    assert got == {1: [], 2: [(0, 50)], 3: []}
