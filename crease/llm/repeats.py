@@ -96,11 +96,15 @@ class Batch:
         return places, strings, np.repeat(elsewhere[self.stretch], spread)[picked]
 
 
+def by_part(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that brings the keys of each part of the index together, and where each part's begin."""
+    part = (keys % np.uint64(parts)).astype(np.min_scalar_type(parts))  # numpy sorts short numbers much faster
+    return np.argsort(part, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(part, minlength=parts))])
+
+
 def dealt(batch: int, keys: np.ndarray, parts: int, width: str) -> pa.Table:
     """Sorted distinct keys as one row for each part of the index."""
-    part = (keys % np.uint64(parts)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    cuts = np.searchsorted(part[order], np.arange(parts + 1))
+    order, cuts = by_part(keys, parts)
     full = np.flatnonzero(np.diff(cuts))
     keys = (keys >> np.uint64(32)).astype(width) if width == "<u4" else keys
     rows = [packed(keys[order[cuts[p] : cuts[p + 1]]]) for p in full]
@@ -121,9 +125,7 @@ def unpacked(data: bytes, width: str) -> np.ndarray:
 def answers(replies: pa.Table, kind: int, keys: np.ndarray, parts: int) -> np.ndarray:
     """The index's answers for the sorted distinct ``keys`` that ``dealt`` sent."""
     found = np.zeros(len(keys), bool)
-    part = (keys % np.uint64(parts)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    cuts = np.searchsorted(part[order], np.arange(parts + 1))
+    order, cuts = by_part(keys, parts)
     for row in replies.to_pylist():
         if row["kind"] == kind:
             own = order[cuts[row["part"]] : cuts[row["part"] + 1]]
@@ -191,15 +193,16 @@ def known_before(table: pa.Table) -> pa.Table:
 def spans_of(batch: Batch, replies: pa.Table, parts: int) -> pa.Table:
     """Each document's removed spans and what is left of it."""
     places, strings, outside = batch.candidates(answers(replies, 0, batch.stretches, parts))
-    keys = np.unique(strings[outside])
     before = np.zeros(len(places), bool)
-    before[outside] = answers(replies, 1, keys, parts)[np.searchsorted(keys, strings[outside])]
-    document = np.searchsorted(batch.starts, places, side="right") - 1
-    order = np.argsort(strings, kind="stable")
-    if len(order):
-        new = np.r_[True, strings[order][1:] != strings[order][:-1]]
-        first = document[order][np.flatnonzero(new)[np.cumsum(new) - 1]]
-        before[order] |= batch.ids[document[order]] > batch.ids[first]
+    if len(places):
+        order = np.argsort(strings)
+        keys, document = strings[order], (np.searchsorted(batch.starts, places, side="right") - 1)[order]
+        begins = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        spread, sent = np.diff(np.r_[begins, len(keys)]), outside[order[begins]]
+        known = np.zeros(len(begins), bool)
+        known[sent] = answers(replies, 1, keys[begins[sent]], parts)
+        first = np.minimum.reduceat(document, begins)
+        before[order] = np.repeat(known, spread) | (batch.ids[document] > np.repeat(batch.ids[first], spread))
     starts = np.zeros(len(batch.data) + 1, np.int8)
     ends = np.zeros(len(batch.data) + 1, np.int8)
     starts[places[before]], ends[places[before] + LENGTH] = 1, 1
