@@ -106,20 +106,22 @@ def dealt(batch: int, keys: np.ndarray, parts: int, width: str) -> pa.Table:
     """Sorted distinct keys as one row for each part of the index."""
     order, cuts = by_part(keys, parts)
     full = np.flatnonzero(np.diff(cuts))
-    keys = (keys >> np.uint64(32)).astype(width) if width == "<u4" else keys
+    keys = (keys >> np.uint64(32)).astype(width) if width == "<u4" else keys // np.uint64(parts)  # a part's keys differ in the quotient
     rows = [packed(keys[order[cuts[p] : cuts[p + 1]]]) for p in full]
     return pa.table({"part": pa.array(full, pa.int64()), "batch": pa.array([batch] * len(full), pa.int64()), "keys": pa.array(rows, pa.binary())})
 
 
 def packed(keys: np.ndarray) -> bytes:
-    """Keys with their first bytes together, their second bytes together and so on: sorted keys
-    hardly differ in their leading bytes, so these compress well."""
-    return keys.view(np.uint8).reshape(len(keys), -1).T.tobytes()
+    """Sorted keys as steps from one to the next, all first bytes together, then all second ones and
+    so on: steps are small, so their leading bytes compress well."""
+    steps = np.diff(keys, prepend=keys.dtype.type(0))
+    return pa.compress(steps.view(np.uint8).reshape(len(keys), -1).T.tobytes(), codec="zstd", asbytes=True)
 
 
 def unpacked(data: bytes, width: str) -> np.ndarray:
-    size = np.dtype(width).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(width).ravel()
+    with pa.input_stream(pa.py_buffer(data), compression="zstd") as stream:
+        planes = np.frombuffer(stream.read(), np.uint8).reshape(np.dtype(width).itemsize, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(width).ravel(), dtype=width)
 
 
 def answers(replies: pa.Table, kind: int, keys: np.ndarray, parts: int) -> np.ndarray:
