@@ -1,9 +1,11 @@
-"""Removing sentences and lines that an earlier place of the corpus has, whatever their case and spacing."""
+"""Removing lines and sentences that an earlier place of the corpus has, whatever their case and spacing."""
 
 from __future__ import annotations
 
 import hashlib
 import re
+import sys
+import unicodedata
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -12,53 +14,78 @@ from pyspark.sql import functions as F
 
 from crease.llm.stored import stored
 
-#: A unit ends with its line or after a full stop, an exclamation or question mark before white space.
-UNIT = re.compile(r"[^\n]+?(?:[.!?]+(?=\s)|$)", re.MULTILINE)
-WORD = re.compile(r"\w+")
+LINE = re.compile(r"[^\n]+")
+#: A sentence ends with its line or after a full stop, an exclamation or question mark before white space.
+SENTENCE = re.compile(r"[^\n]+?(?:[.!?]+(?=\s)|$)", re.MULTILINE)
+#: Vowel signs and accents of their own belong to words; without them, different words of many scripts look alike.
+MARKS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c)[0] == "M")
+WORD = re.compile(rf"[\w{MARKS}]+")
+
+
+def line_units(text: str, least_words: int) -> Iterator[tuple[int, int, str]]:
+    """Start, end and normalised text of each line that isn't blank, and of the longer sentences inside it."""
+    for line in LINE.finditer(text):
+        sentences = [(s.start(), s.end(), WORD.findall(s[0].lower())) for s in SENTENCE.finditer(text, *line.span())]
+        words = [word for _, _, own in sentences for word in own]
+        # a line of signs only, such as a rule, is compared by its signs
+        if plain := " ".join(words) or "".join(line[0].split()):
+            yield line.start(), line.end(), plain
+        for start, end, own in sentences:
+            if least_words <= len(own) < len(words):
+                yield start, end, " ".join(own)
 
 
 def units(docs: DataFrame, least_words: int = 5) -> DataFrame:
-    """The sentences of all texts with ``least_words`` words or more: doc_id, start, length, digest.
+    """All lines of the texts, and the sentences of ``least_words`` words or more inside them.
 
-    Places count in characters. The digest is of the lower-cased words, so that neither case nor
-    punctuation nor spacing matters. A sentence never reaches over a line's end.
+    Columns: doc_id, text_key (a hash of the text, which tells rows with the same doc_id apart),
+    start, length, digest. Places count in characters. The digest is of the lower-cased words, so
+    that neither case nor punctuation nor spacing matters. Lines count whatever their length, blank
+    ones excepted. A sentence never reaches over a line's end.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, at, starts, lengths, digests = batch.column(0), [], [], [], []
-            for row, text in enumerate(batch.column(1)):
-                for found in UNIT.finditer(text.as_py() or ""):
-                    words = WORD.findall(found[0].lower())
-                    if len(words) >= least_words:
-                        at.append(row)
-                        starts.append(found.start())
-                        lengths.append(found.end() - found.start())
-                        digests.append(hashlib.blake2b(" ".join(words).encode(), digest_size=12).digest())
+            at, starts, lengths, digests = [], [], [], []
+            for row, text in enumerate(batch.column(2)):
+                for start, end, plain in line_units(text.as_py() or "", least_words):
+                    at.append(row)
+                    starts.append(start)
+                    lengths.append(end - start)
+                    digests.append(hashlib.blake2b(plain.encode(), digest_size=12).digest())
+            rows = pa.array(at, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(at, pa.int64())), pa.array(starts, pa.int32()), pa.array(lengths, pa.int32()), pa.array(digests, pa.binary())],
-                ["doc_id", "start", "length", "digest"],
+                [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(starts, pa.int32()), pa.array(lengths, pa.int32()), pa.array(digests, pa.binary())],
+                ["doc_id", "text_key", "start", "length", "digest"],
             )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "doc_id long, start int, length int, digest binary")
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
+    return texts.mapInArrow(cut, "doc_id long, text_key long, start int, length int, digest binary")
 
 
 def repeated_units(docs: DataFrame, least_words: int = 5) -> DataFrame:
-    """A row for each sentence that an earlier place has: doc_id, start, length, first_doc_id, first_start.
+    """A row for each line or sentence that an earlier place has: doc_id, text_key, start, length, first_doc_id, first_start.
 
     Places are ranked by doc_id, then by start; a null doc_id comes first. The earliest place of each
-    sentence isn't listed. Frequent sentences are summed up within each task before they are
-    brought together. Rows that share a doc_id and text give the same places, which are listed once.
+    unit isn't listed. Sentences of a listed line can be listed too. Frequent units are summed up
+    within each task before they are brought together. Rows that share a doc_id and text give the
+    same places, which are listed once.
     """
     found = stored(units(docs, least_words), "sentences")
-    place = F.struct("doc_id", "start")
+    place = F.struct("doc_id", "text_key", "start")
     first = found.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    later = found.join(first, "digest").filter(~place.eqNullSafe(F.struct("first.doc_id", "first.start")))
-    return later.select("doc_id", "start", "length", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start")).distinct()
+    # read from files, both sides of the join can be split where one line is very common
+    later = found.join(stored(first, "first-places"), "digest").filter(~place.eqNullSafe(F.col("first")))
+    return later.select(
+        "doc_id", "text_key", "start", "length", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start")
+    ).distinct()
 
 
 def cut_out(docs: DataFrame, repeated: DataFrame) -> DataFrame:
-    """``docs`` without the places that ``repeated`` lists (doc_id, start, length); all rows and columns stay."""
+    """``docs`` without the places that ``repeated`` lists, as ``repeated_units`` returns them; all rows and columns stay.
+
+    A line that is listed goes as a whole, but its line break stays.
+    """
 
     @F.arrow_udf("string")
     def without(texts: pa.Array, places: pa.Array) -> pa.Array:
@@ -66,14 +93,16 @@ def cut_out(docs: DataFrame, repeated: DataFrame) -> DataFrame:
         for text, own in zip(texts.to_pylist(), places.to_pylist(), strict=True):
             if text is not None and own:
                 end, parts = 0, []
-                for place in sorted(own, key=lambda x: x["start"]):
-                    parts.append(text[end : place["start"]])
-                    end = place["start"] + place["length"]
+                for place in sorted(own, key=lambda x: (x["start"], -x["length"])):
+                    if place["start"] >= end:
+                        parts.append(text[end : place["start"]])
+                        end = place["start"] + place["length"]
                 text = "".join([*parts, text[end:]])
             out.append(text)
         return pa.array(out, pa.string())
 
-    by_doc = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("places"))
-    by_doc = by_doc.select(F.struct("doc_id", "places").alias("_repeated"))
-    joined = docs.join(by_doc, docs["doc_id"].eqNullSafe(F.col("_repeated.doc_id")), "left")
+    by_doc = repeated.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "length")).alias("places"))
+    by_doc = by_doc.select(F.struct("doc_id", "text_key", "places").alias("_repeated"))
+    same = docs["doc_id"].eqNullSafe(F.col("_repeated.doc_id")) & (F.xxhash64(docs["text"]) == F.col("_repeated.text_key"))
+    joined = docs.join(by_doc, same, "left")
     return joined.select(*(docs[c] if c != "text" else without(docs["text"], F.col("_repeated.places")).alias("text") for c in docs.columns))

@@ -81,6 +81,18 @@ def test_repeated_sentences(spark):
     assert sentences.repeated_units(docs.limit(0)).count() == 0
 
 
+def test_repeated_lines_go_as_a_whole(spark):
+    rows = [
+        (1, "Read on\nThe first sentence has six words. So short.\n* * *\nकी"),
+        (2, "read on!\nthe first sentence has six words.  So short.\n***\nका\n\nThe first sentence has six words. New end."),
+        (3, "Own text"),
+        (3, "READ ON\nown text, but longer"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = sorted((r.doc_id, r.text) for r in sentences.cut_out(docs, sentences.repeated_units(docs)).collect())
+    assert left == [rows[0], (2, "\n\n\nका\n\n New end."), (3, "\nown text, but longer"), (3, "Own text")]
+
+
 def test_copies_of_one_string_in_neighbouring_documents(spark):
     text = "These are fifty bytes, no more and no fewer, yes. "
     docs = spark.createDataFrame([(1, text), (2, text), (3, text[:49])], "doc_id long, text string")
