@@ -74,5 +74,6 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_sentences(spark: SparkSession, folder: str) -> DataFrame:
-    """The sentences of all documents that an earlier place has, with both places."""
-    return sentences.repeated_units(table(spark, folder, "documents"))
+    """Every document without the lines and sentences that an earlier place has, and the places removed."""
+    docs = table(spark, folder, "documents")
+    return sentences.cut_out(docs, sentences.repeated_units(docs)).select("doc_id", "source", "text", "removed")

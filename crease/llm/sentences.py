@@ -84,25 +84,31 @@ def repeated_units(docs: DataFrame, least_words: int = 5) -> DataFrame:
 def cut_out(docs: DataFrame, repeated: DataFrame) -> DataFrame:
     """``docs`` without the places that ``repeated`` lists, as ``repeated_units`` returns them; all rows and columns stay.
 
-    A line that is listed goes as a whole, but its line break stays.
+    A line that is listed goes as a whole, but its line break stays. Adds removed, which replaces a
+    column of that name: an array of the places taken out (start, length, first_doc_id,
+    first_start), in order, empty if there are none.
     """
+    kind = "struct<start: int, length: int, first_doc_id: bigint, first_start: int>"
 
-    @F.arrow_udf("string")
+    @F.arrow_udf(f"text string, removed array<{kind}>")
     def without(texts: pa.Array, places: pa.Array) -> pa.Array:
-        out = []
+        left, removed = [], []
         for text, own in zip(texts.to_pylist(), places.to_pylist(), strict=True):
-            if text is not None and own:
-                end, parts = 0, []
-                for place in sorted(own, key=lambda x: (x["start"], -x["length"])):
-                    if place["start"] >= end:
-                        parts.append(text[end : place["start"]])
-                        end = place["start"] + place["length"]
-                text = "".join([*parts, text[end:]])
-            out.append(text)
-        return pa.array(out, pa.string())
-
-    by_doc = repeated.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "length")).alias("places"))
+            end, parts, gone = 0, [], []
+            for place in sorted(own or [], key=lambda x: (x["start"], -x["length"])):
+                if place["start"] >= end:
+                    parts.append(text[end : place["start"]])
+                    end = place["start"] + place["length"]
+                    gone.append(place)
+            left.append("".join([*parts, text[end:]]) if gone else text)
+            removed.append(gone)
+        return pa.StructArray.from_arrays([pa.array(left, pa.string()), pa.array(removed, places.type)], ["text", "removed"])
+
+    by_doc = repeated.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "length", "first_doc_id", "first_start")).alias("places"))
     by_doc = by_doc.select(F.struct("doc_id", "text_key", "places").alias("_repeated"))
     same = docs["doc_id"].eqNullSafe(F.col("_repeated.doc_id")) & (F.xxhash64(docs["text"]) == F.col("_repeated.text_key"))
-    joined = docs.join(by_doc, same, "left")
-    return joined.select(*(docs[c] if c != "text" else without(docs["text"], F.col("_repeated.places")).alias("text") for c in docs.columns))
+    kept = [c for c in docs.columns if c != "removed"]
+    joined = docs.join(by_doc, same, "left").select(
+        *(docs[c] for c in kept if c != "text"), without(docs["text"], F.col("_repeated.places")).alias("_left")
+    )
+    return joined.select(*(c if c != "text" else F.col("_left.text") for c in kept), F.col("_left.removed"))

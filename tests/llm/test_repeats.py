@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from crease.llm import repeats, sentences
+from crease.llm import jobs, repeats, sentences
 
 
 def by_hand(rows):
@@ -93,6 +93,13 @@ def test_repeated_lines_go_as_a_whole(spark):
     assert left == [rows[0], (2, "\n\n\nका\n\n New end."), (3, "\nown text, but longer"), (3, "Own text")]
 
 
+def test_cleaned_documents_tell_what_was_removed(spark, scratch):
+    rows = [(1, "One line\nowned", "a"), (2, "one line\nnew", "a"), (3, None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{scratch}/documents.parquet")
+    got = {r.doc_id: (r.text, [tuple(x) for x in r.removed]) for r in jobs.repeated_sentences(spark, scratch).collect()}
+    assert got == {1: ("One line\nowned", []), 2: ("\nnew", [(0, 8, 1, 0)]), 3: (None, [])}
+
+
 def test_copies_of_one_string_in_neighbouring_documents(spark):
     text = "These are fifty bytes, no more and no fewer, yes. "
     docs = spark.createDataFrame([(1, text), (2, text), (3, text[:49])], "doc_id long, text string")
