@@ -9,6 +9,9 @@ from crease.llm.stored import stored
 
 #: Up to so many boilerplate lines (8 bytes each) are sent to every executor; more are joined by site.
 BROADCAST_LINES = 1_000_000
+#: Sections of a site have menus and notes of their own, so boilerplate can stand on a small share of
+#: its pages. Lines that authors happen to share stand on a few pages, however large the site.
+RATIO = 0.01
 
 
 def line_key(line: Column) -> Column:
@@ -17,7 +20,7 @@ def line_key(line: Column) -> Column:
     return F.when(plain != "", F.xxhash64(plain))
 
 
-def boilerplate_lines(docs: DataFrame, site: str = "source", ratio: float = 0.05, least: int = 3) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, site: str = "source", ratio: float = RATIO, least: int = 3) -> DataFrame:
     """Per site, the keys of lines on more than ``ratio`` of its pages, and on ``least`` pages or more.
 
     Columns: site, line, n (pages with the line). A page counts once for each line. Lines are
@@ -31,7 +34,7 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", ratio: float = 0.05
     return counts.join(pages, counts["site"].eqNullSafe(pages["site"])).filter(F.col("n") > ratio * F.col("pages")).select(counts["site"], "line", "n")
 
 
-def drop_boilerplate(docs: DataFrame, site: str = "source", ratio: float = 0.05, least: int = 3) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, site: str = "source", ratio: float = RATIO, least: int = 3) -> DataFrame:
     """``docs`` with the boilerplate lines of each row's site taken out of its text.
 
     All rows and columns stay; a text can become empty, a null text stays null. Adds

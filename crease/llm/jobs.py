@@ -45,7 +45,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that its source repeats on more than a twentieth of its documents."""
+    """Every document without the lines that its source repeats on more than a hundredth of its documents."""
     return boilerplate.drop_boilerplate(table(spark, folder, "documents")).select("doc_id", "source", "n_dropped_lines", "text")
 
 

@@ -58,3 +58,10 @@ def test_site_boilerplate(spark):
     assert got[7] == ("own 7", 2) and got[100] == ("own 0\n\nrare", 0)
     assert got[200] == ("menu\nx", 0) and got[201] == ("menu", 0) and got[202] == (None, 0) and got[203] == ("", 0) and got[204] == ("", 1)
     assert boilerplate.drop_boilerplate(docs.limit(0)).count() == 0
+
+
+def test_boilerplate_of_a_site_section(spark):
+    rows = [(k, "big", f"own {k}\nsection menu" if k < 12 else f"own {k}\nby chance" if k < 20 else f"own {k}") for k in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = {r.doc_id: r.text for r in boilerplate.drop_boilerplate(docs).collect()}
+    assert got == {k: text.removesuffix("\nsection menu") for k, _, text in rows}
