@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crease.llm.shingles import BYTE_CODES, WHITE_SPACE, mix, text_slices, utf8_bytes
@@ -158,14 +158,18 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 2.
     return LanguageModel(languages, weights, moves)
 
 
-def fit(labelled: DataFrame, rows: int = 2000, most_chars: int = 20_000) -> LanguageModel:
-    """Train on ``rows`` rows at most of ``labelled`` (text, lang), the same ones each time.
+def fit(labelled: DataFrame, rows: int = 500, most_chars: int = 20_000) -> LanguageModel:
+    """Train on ``rows`` different texts at most of each language in ``labelled`` (text, lang), the same ones each time.
 
-    Rows without text or label are left out, and so are texts over ``most_chars`` characters, which
-    bounds what the driver holds.
+    So a rare language is learned too, and copies of a text count once. Rows without text or label
+    are left out. Of a long text the first ``most_chars`` characters are used, which bounds what the
+    driver holds for a language.
     """
-    usable = labelled.filter(F.col("lang").isNotNull() & (F.length("text") > 0) & (F.length("text") <= most_chars))
-    some = usable.select("text", "lang").orderBy(F.xxhash64("text"), "lang").limit(rows).collect()
+    usable = labelled.filter(F.col("lang").isNotNull() & (F.length("text") > 0)).select(F.substring("text", 1, most_chars).alias("text"), "lang")
+    usable = usable.withColumn("key", F.xxhash64("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    chosen = usable.select("lang", "key").distinct().withColumn("place", place).filter(F.col("place") <= rows).drop("place")
+    some = usable.join(F.broadcast(chosen), ["lang", "key"]).dropDuplicates(["lang", "key"]).orderBy("key", "lang").collect()
     return train([r.text for r in some], [r.lang for r in some])
 
 
@@ -187,10 +191,10 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def predict_languages(docs: DataFrame, rows: int = 2000) -> DataFrame:
+def predict_languages(docs: DataFrame, rows: int = 500) -> DataFrame:
     """Learn from the labelled documents that aren't held out and predict every one's language.
 
-    Returns doc_id, held_out, lang_pred and score for each row.
+    ``rows`` is the number of texts to learn each language from. Returns doc_id, held_out, lang_pred and score for each row.
     """
     model = fit(docs.filter(~held_out(F.col("doc_id"))), rows)
     found = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), language(F.col("text"), model).alias("found"))

@@ -96,3 +96,11 @@ def test_languages_on_held_out_and_mixed_text(spark):
     assert all(got[k].lang_pred == "und" and got[k].score == 0 for k in (1000, 1001, 1002, 1003))
     assert all(0 <= r.score <= 1 for r in got.values())
     assert {r.lang_pred for r in language.predict_languages(docs.withColumn("lang", docs.text.substr(0, 0)).filter("1 = 0")).collect()} == set()
+
+
+def test_rare_languages_are_learned_and_copies_count_once(spark, monkeypatch):
+    monkeypatch.setattr(language, "train", lambda texts, labels: sorted(zip(labels, texts, strict=True)))
+    rows = [(f"text {k}", "aa") for k in range(5000)] + [("copy", "bb")] * 500 + [("other", "bb"), ("long " * 9000, "cc"), (None, "dd")]
+    got = language.fit(spark.createDataFrame(rows, "text string, lang string"), rows=20)
+    assert sum(name == "aa" for name, _ in got) == 20
+    assert [x for x in got if x[0] != "aa"] == [("bb", "copy"), ("bb", "other"), ("cc", "long " * 4000)]
