@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.shingles import distinct_per_row, shingle_hashes, text_slices
+from crease.llm.shingles import distinct_per_row, shingle_hashes, text_slices, word_hashes
 
 #: Items searched for in one pass; a longer list takes several passes, so each stays small in memory.
 ITEMS_PER_PASS = 50_000
@@ -39,6 +39,10 @@ class Items:
         hashes, rows = distinct_per_row(*shingle_hashes(pa.array(texts, pa.string()), size))
         cuts = np.searchsorted(rows, np.arange(len(ids) + 1))
         self.ids, self.size = ids, size
+        n_words = np.diff(word_hashes(pa.array(texts, pa.string()))[1])
+        #: Items with fewer than ``size`` words are one shingle of their own length.
+        self.short = np.unique(n_words[(n_words > 0) & (n_words < size)]).tolist()
+        self.short_hashes = hashes[np.isin(rows, np.flatnonzero(n_words < size))]
         self.sets = [hashes[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
         lengths = np.diff(cuts)
         place = np.arange(len(hashes)) - cuts[rows]
@@ -51,6 +55,15 @@ class Items:
             own = own[np.argsort(hashes[own], kind="stable")]
             self.classes.append(SizeClass(hashes[own], rows[own]))
 
+    def shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct shingles of each text, with its shorter word runs that are items."""
+        found = [shingle_hashes(texts, self.size)]
+        for size in self.short:
+            hashes, rows = shingle_hashes(texts, size)
+            wanted = np.isin(hashes, self.short_hashes)
+            found.append((hashes[wanted], rows[wanted]))
+        return distinct_per_row(*map(np.concatenate, zip(*found, strict=True)))
+
     def candidates(self, hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Pairs of a text's row and an item's number (one row each) worth comparing."""
         pairs = []
@@ -71,7 +84,7 @@ class Items:
         if not self.classes:
             return found
         for a, b in text_slices(texts):
-            hashes, rows = distinct_per_row(*shingle_hashes(texts.slice(a, b - a), self.size))
+            hashes, rows = self.shingles(texts.slice(a, b - a))
             for row, item in self.candidates(hashes, rows).tolist():
                 own = hashes[np.searchsorted(rows, row) : np.searchsorted(rows, row, side="right")]
                 held = float(np.isin(self.sets[item], own, assume_unique=True).mean())
@@ -84,8 +97,8 @@ def benchmark_items(text: Column, benchmark: DataFrame, share: float = 0.75, siz
     """The benchmark items that ``text`` contains: an array of (item_id, share), empty if none.
 
     ``benchmark`` has the columns item_id and text. An item counts if ``share`` or more of its
-    distinct ``size``-word shingles are in the text; an item with fewer words is one shingle, one
-    without words is never found. A null text contains nothing.
+    distinct ``size``-word shingles are in the text. An item with fewer words counts if they stand
+    in the text one after another; one without words is never found. A null text contains nothing.
     """
     passes = -(-benchmark.count() // ITEMS_PER_PASS)
     kind = f"array<struct<item_id: {benchmark.schema['item_id'].dataType.simpleString()}, share: double>>"

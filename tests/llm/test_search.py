@@ -12,9 +12,9 @@ def words(rng, n, letters="abcdefghij"):
     return ["".join(rng.choices(letters, k=rng.randrange(2, 7))) for _ in range(n)]
 
 
-def shingles(text):
+def shingles(text, size=5):
     w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return {tuple(w[k : k + 5]) for k in range(max(len(w) - 4, min(len(w), 1)))}
+    return {tuple(w[k : k + size]) for k in range(max(len(w) - size + 1, min(len(w), 1)))}
 
 
 def test_benchmark_items_are_found_in_long_texts(spark):
@@ -31,9 +31,10 @@ def test_benchmark_items_are_found_in_long_texts(spark):
     got = {(r.doc_id, r.item_id): r.share for r in contamination.leaked_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
     want = {}
     for k, text in rows:
-        own = shingles(text)
+        runs = {size: shingles(text, size) for size in range(1, 6)}
         for item, body in items:
             need = shingles(body)
+            own = runs[max(map(len, need), default=5)]
             if need and len(need & own) >= 0.75 * len(need):
                 want[k, item] = len(need & own) / len(need)
     assert got == pytest.approx(want) and len(want) > 30
@@ -41,6 +42,12 @@ def test_benchmark_items_are_found_in_long_texts(spark):
     assert contamination.leaked_items(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def test_short_benchmark_items_are_found_in_longer_texts(spark):
+    docs = spark.createDataFrame([(1, "so what is the Capital of it then"), (2, "the capital is of it"), (3, "the capital")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "The capital of it"), (8, "then")], "item_id long, text string")
+    assert sorted(tuple(r) for r in contamination.leaked_items(docs, items).collect()) == [(1, 7, 1.0), (1, 8, 1.0)]
+
+
 def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 20)
     rng = random.Random(7)
