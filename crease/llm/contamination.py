@@ -9,6 +9,7 @@ all the item's shingles that the document holds then decides.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease.llm.shingles import distinct_per_row, shingle_hashes, text_slices, word_hashes
+from crease.llm.stored import stored
 
 #: Items searched for in one pass; a longer list takes several passes, so each stays small in memory.
 ITEMS_PER_PASS = 50_000
@@ -93,20 +95,21 @@ class Items:
         return found
 
 
-def benchmark_items(text: Column, benchmark: DataFrame, share: float = 0.75, size: int = 5) -> Column:
+def pass_count(benchmark: DataFrame) -> int:
+    return max(-(-benchmark.count() // ITEMS_PER_PASS), 1)
+
+
+def benchmark_items(text: Column, benchmark: DataFrame, share: float = 0.75, size: int = 5, part: int = 0, passes: int = 1) -> Column:
     """The benchmark items that ``text`` contains: an array of (item_id, share), empty if none.
 
-    ``benchmark`` has the columns item_id and text. An item counts if ``share`` or more of its
-    distinct ``size``-word shingles are in the text. An item with fewer words counts if they stand
-    in the text one after another; one without words is never found. A null text contains nothing.
+    ``benchmark`` has the columns item_id and text; of ``passes`` parts of it, only number ``part``
+    is searched for and held in memory. An item counts if ``share`` or more of its distinct
+    ``size``-word shingles are in the text. An item with fewer words counts if they stand in the text
+    one after another; one without words is never found. A null text contains nothing.
     """
-    passes = -(-benchmark.count() // ITEMS_PER_PASS)
     kind = f"array<struct<item_id: {benchmark.schema['item_id'].dataType.simpleString()}, share: double>>"
-    found = [F.array().cast(kind)]
-    for k in range(passes):
-        some = benchmark.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).select("item_id", "text").distinct().collect()
-        found.append(search(text, Items([r.item_id for r in some], [r.text for r in some], size), share, kind))
-    return F.concat(*found)
+    some = benchmark.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == part).select("item_id", "text").distinct().collect()
+    return search(text, Items([r.item_id for r in some], [r.text for r in some], size), share, kind)
 
 
 def search(text: Column, items: Items, share: float, kind: str) -> Column:
@@ -121,11 +124,27 @@ def search(text: Column, items: Items, share: float, kind: str) -> Column:
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, share: float = 0.75) -> DataFrame:
-    """A row for each benchmark item found in each document: doc_id, item_id, share."""
-    found = docs.select("doc_id", benchmark_items(F.col("text"), benchmark, share).alias("found"))
-    return found.select("doc_id", F.explode("found").alias("found")).select("doc_id", "found.*")
+    """A row for each benchmark item found in each document: doc_id, item_id, share.
+
+    A long benchmark is searched for in several passes. Each one's matches are written before the
+    next one's items are collected.
+    """
+    passes = pass_count(benchmark)
+
+    def matches(part: int) -> DataFrame:
+        found = docs.select("doc_id", benchmark_items(F.col("text"), benchmark, share, part=part, passes=passes).alias("found"))
+        return found.select("doc_id", F.explode("found").alias("found")).select("doc_id", "found.*")
+
+    if passes == 1:
+        return matches(0)
+    return reduce(DataFrame.union, [stored(matches(part), "leaks") for part in range(passes)])
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.75) -> DataFrame:
     """The rows of ``docs`` that contain no benchmark item, unchanged."""
-    return docs.filter(F.size(benchmark_items(F.col("text"), benchmark, share)) == 0)
+    if pass_count(benchmark) == 1:
+        return docs.filter(F.size(benchmark_items(F.col("text"), benchmark, share)) == 0)
+    # what a document contains depends on its text alone, so a hash of the text stands for it
+    leaked = leaked_items(docs.select(F.xxhash64("text").alias("doc_id"), "text"), benchmark, share)
+    leaked = leaked.select(F.col("doc_id").alias("_leaked")).distinct()
+    return docs.join(leaked, F.xxhash64(docs["text"]) == leaked["_leaked"], "left_anti")

@@ -48,6 +48,20 @@ def test_short_benchmark_items_are_found_in_longer_texts(spark):
     assert sorted(tuple(r) for r in contamination.leaked_items(docs, items).collect()) == [(1, 7, 1.0), (1, 8, 1.0)]
 
 
+def test_a_long_benchmark_takes_one_pass_after_another(spark, monkeypatch):
+    steps, items_of, stored = [], contamination.Items, contamination.stored
+    monkeypatch.setattr(contamination, "ITEMS_PER_PASS", 10)
+    monkeypatch.setattr(contamination, "Items", lambda *a: steps.append("collect") or items_of(*a))
+    monkeypatch.setattr(contamination, "stored", lambda *a: steps.append("write") or stored(*a))
+    rng = random.Random(5)
+    items = [(k, " ".join(words(rng, 12))) for k in range(30)]
+    docs = spark.createDataFrame([(k, f"before {text} after") for k, text in items] + [(50, "nothing of it"), (51, None)], "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in contamination.leaked_items(docs, benchmark).collect()) == [(k, k) for k in range(30)]
+    assert steps == ["collect", "write"] * 3
+    assert sorted(r.doc_id for r in contamination.without_leaks(docs, benchmark).collect()) == [50, 51]
+
+
 def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 20)
     rng = random.Random(7)
