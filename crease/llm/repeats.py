@@ -1,8 +1,8 @@
 """Removing byte strings that an earlier document has, however they lie in the text.
 
-Documents are taken in batches, in the order of their ids. A batch's suffixes of ``LENGTH`` bytes
-or more are put in order, as an array of 64-bit keys of their first ``LENGTH`` bytes, and dealt
-out to parts of the index by key. Each part takes the batches one after another: it scans the
+Documents are taken in batches, in the order of their ids. A batch's strings of ``LENGTH`` bytes
+become a sorted array of keys, which are 64-bit hashes and stand for the strings from then on, and
+are dealt out to parts of the index by key. Each part takes the batches one after another: it scans the
 new array along the arrays it holds, reports which strings an earlier batch has, and adds the
 array as a new level. Levels of about the same size are merged, so there are few of them.
 
