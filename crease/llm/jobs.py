@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import boilerplate, contamination, language, near_duplicates, packing, quality, repeats, sentences, token_counts, token_store
+from crease.llm import boilerplate, byte_bpe, contamination, divergence, language, near_duplicates, packing, quality, repeats, sentences, token_counts, token_store
 from crease.session import fresh_location
 
 
@@ -77,3 +77,14 @@ def repeated_sentences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines and sentences that an earlier place has, and the places removed."""
     docs = table(spark, folder, "documents")
     return sentences.cut_out(docs, sentences.repeated_units(docs)).select("doc_id", "source", "text", "removed")
+
+
+def encoded_and_decoded(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    found = byte_bpe.encode_and_decode(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"))
+    return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the terms that set each one apart."""
+    return divergence.source_divergence(table(spark, folder, "documents"))
