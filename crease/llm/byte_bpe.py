@@ -27,15 +27,24 @@ NEVER = np.iinfo(np.int64).max
 #: Stands between words while tokens are guessed. Bytes are the characters up to 255 there, so no token has it.
 BETWEEN = "Ā"
 #: Words whose ids a Python worker remembers; beyond that it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 
 class TokenBytes(dict):
     """The bytes of each token id; ids that the vocabulary lacks have none."""
 
+    def __init__(self, spec: dict):
+        symbols, special = byte_symbols(), {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+        super().__init__({i: bytes(map(symbols.__getitem__, token)) for token, i in spec["model"]["vocab"].items() if token not in special})
+        self.update({i: token.encode() for token, i in special.items()})
+
     def __missing__(self, token: int) -> bytes:
         return b""
 
+    def decode(self, ids: bytes) -> str:
+        """The text of ids; bytes that aren't UTF-8 become replacement characters."""
+        return b"".join(map(self.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+
 
 class ByteBpe:
     """The vocabulary of a tokenizer's JSON file."""
@@ -62,16 +71,14 @@ class ByteBpe:
         keys = np.array([a * self.size + b for a, b in self.merges] or [-1])
         self.ranks = np.argsort(keys)
         self.pairs = keys[self.ranks]
-        self.bytes = TokenBytes({i: bytes(map(symbols.__getitem__, token)) for token, i in vocabulary.items() if token not in special})
-        self.longest = self.proposals()
+        self.longest = self.proposals(TokenBytes(spec))
         self.special = {token: np.array([i], "<u4").tobytes() for token, i in special.items()}
-        self.bytes.update({i: token.encode() for token, i in special.items()})
         either = "|".join(map(regex.escape, sorted(special, key=len, reverse=True)))
         self.splitter = regex.compile(f"({either})") if special else None
         self.pre_token = regex.compile(PRE_TOKEN)
         self.known = dict(self.special)
 
-    def proposals(self) -> ahocorasick.Automaton:
+    def proposals(self, texts: TokenBytes) -> ahocorasick.Automaton:
         """Finds the longest tokens of a text, among those that their own bytes are merged to."""
         made = np.argsort(self.made, kind="stable")
         made = made[self.made[made] >= 0]
@@ -82,7 +89,7 @@ class ByteBpe:
             usable[token] = fits and usable[self.left[token]] and usable[self.right[token]]
         automaton = ahocorasick.Automaton()
         for token in np.flatnonzero(usable).tolist():
-            automaton.add_word(self.bytes[token].decode("latin-1"), token)
+            automaton.add_word(texts[token].decode("latin-1"), token)
         automaton.make_automaton()
         return automaton
 
@@ -163,10 +170,6 @@ class ByteBpe:
             self.learn(list(new))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
-    def decode(self, ids: bytes) -> str:
-        """The text of ids; bytes that aren't UTF-8 become replacement characters."""
-        return b"".join(map(self.bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=2)
 def vocabulary(path: str) -> ByteBpe:
@@ -174,6 +177,13 @@ def vocabulary(path: str) -> ByteBpe:
     return ByteBpe(path)
 
 
+@lru_cache(maxsize=2)
+def token_bytes(path: str) -> TokenBytes:
+    """The same for decoding, which needs less memory."""
+    with open(path, encoding="utf-8") as file:
+        return TokenBytes(json.load(file))
+
+
 def token_ids(text: Column, tokenizer_path: str) -> Column:
     """The token ids of ``text`` as bytes, 32 bits each, little-endian; none where it is null or empty."""
 
@@ -192,7 +202,7 @@ def decoded_text(ids: Column, tokenizer_path: str) -> Column:
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for some in batches:
-            yield pa.array([vocabulary(tokenizer_path).decode(x or b"") for x in some.to_pylist()], pa.string())
+            yield pa.array([token_bytes(tokenizer_path).decode(x or b"") for x in some.to_pylist()], pa.string())
 
     return decode(ids)
 

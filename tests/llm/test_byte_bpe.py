@@ -43,7 +43,7 @@ def test_a_very_long_word(library):
 def test_ids_of_parts_of_characters_and_unknown_ids(library):
     half = library.encode("🏏", add_special_tokens=False).ids[:1]
     ids = [*half, *library.encode(" ok", add_special_tokens=False).ids, 50256, 4_000_000]
-    assert byte_bpe.vocabulary(PATH).decode(np.array(ids, "<u4").tobytes()) == library.decode(ids, skip_special_tokens=False)
+    assert byte_bpe.token_bytes(PATH).decode(np.array(ids, "<u4").tobytes()) == library.decode(ids, skip_special_tokens=False)
 
 
 def test_an_empty_table(spark):
