@@ -10,7 +10,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.plans import approx, batting, bowling, chases, contests, innings, inspect, players, selection, teams, toss
+from crease.plans import (
+    approx,
+    audit,
+    batting,
+    bowling,
+    chases,
+    contests,
+    form,
+    influence,
+    innings,
+    inspect,
+    names,
+    players,
+    pressure,
+    selection,
+    similar,
+    teams,
+    toss,
+)
 from crease.session import fresh_location, unique_table_name
 from crease.sources import quality, store
 from crease.sources.schemas import SCHEMAS
@@ -368,3 +386,35 @@ def player_roles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def chase_win_probability(spark: SparkSession, sf_dir: str) -> DataFrame:
     return chases.chase_win_probability(load_tables(spark, sf_dir), fresh_location(spark, "chase_model"))
+
+
+def name_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return names.name_corrections(load_tables(spark, sf_dir))
+
+
+def toss_effect_interval(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return toss.toss_effect_interval(load_tables(spark, sf_dir))
+
+
+def pressure_wickets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return pressure.pressure_wickets(load_tables(spark, sf_dir))
+
+
+def form_before_match(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return form.form_before_match(load_tables(spark, sf_dir))
+
+
+def match_record_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return audit.match_record_audit(load_tables(spark, sf_dir))
+
+
+def player_run_value(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return pressure.player_run_value(load_tables(spark, sf_dir), fresh_location(spark, "innings_states"))
+
+
+def adjusted_player_influence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return influence.adjusted_player_influence(load_tables(spark, sf_dir), fresh_location(spark, "line_ups"))
+
+
+def similar_players(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return similar.similar_players(load_tables(spark, sf_dir), fresh_location(spark, "player_cells"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -38,3 +40,17 @@ def claim(spark: SparkSession, path: str) -> None:
     if fs.exists(p) and not (fs.getFileStatus(p).isDirectory() and fs.exists(hadoop_path(p, "_SUCCESS"))):
         raise FileExistsError(f"{path} exists and is not a stored table; not overwriting it")
     fs.create(mark, False).close()
+
+
+def parquet_columns(spark: SparkSession, path: str) -> list[tuple[str, dict[str, str]]]:
+    """The different sets of columns that the Parquet files at ``path`` have, each with one file that has it.
+
+    Maps column names to types as Parquet writes them, such as ``int64`` or ``binary (STRING)``.
+    """
+    fs, p = hadoop_fs(spark, path)
+    reader = spark.sparkContext._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    examples: dict[str, str] = {}
+    for footer in reader.readAllFootersInParallel(fs.getConf(), fs.getFileStatus(p), True):
+        examples.setdefault(footer.getParquetMetadata().getFileMetaData().getSchema().toString(), footer.getFile().toString())
+    column = re.compile(r"^  \w+ (\w+) (\S+?)( \(.*\))?( = \d+)?;$", re.MULTILINE)
+    return [(file, {name: kind + (note or "") for kind, name, note, _ in column.findall(schema)}) for schema, file in examples.items()]

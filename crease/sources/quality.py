@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crease.sources.paths import claim
 from crease.sources.schemas import KEY, SCHEMAS
-from crease.sources.tables import CricketTables, check_schema
+from crease.sources.tables import CricketTables
 
 # Every reference the feed carries: (table, column(s), target table, target column(s)).
 # A multi-column reference is checked as one composite key.
@@ -244,9 +244,7 @@ def ingest_cricket_feed(t: CricketTables, out_path: str, parallel_tables: int =
     large event tables. Returns per table: rows read, repeated, quarantined and kept,
     counted from what was stored.
     """
-    if t.path is not None:
-        for name in SCHEMAS:
-            check_schema(t.spark, t.path, name)
+    t = CricketTables.from_frames(t.spark, dict(t))  # a table with a wrong column fails here, before anything is written
     with ThreadPoolExecutor(max_workers=parallel_tables) as pool:
         summaries = list(pool.map(lambda name: _ingest_table(t, name, out_path), SCHEMAS))
     return reduce(DataFrame.unionByName, summaries)

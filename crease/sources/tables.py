@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,17 +22,32 @@ def table_location(spark: SparkSession, path: str, name: str) -> str:
 
 
 def table_scan(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one feed table from ``path`` with its declared schema."""
+    """Read one feed table from ``path`` with its declared schema, which all its files must have."""
+    check_schema(spark, path, name)
     return spark.read.schema(SCHEMAS[name]).parquet(table_location(spark, path, name))
 
 
+#: How Parquet files write down the types that the feed declares.
+STORED_TYPES = {
+    "bigint": r"int64( \(INTEGER\(64,true\)\))?",
+    "int": r"int32( \(INTEGER\(32,true\)\))?",
+    "string": r"binary \(STRING\)",
+    "date": r"int32 \(DATE\)",
+    "timestamp": r"int96|int64 \(TIMESTAMP\((MILLIS|MICROS),true\)\)",
+}
+
+
 def check_schema(spark: SparkSession, path: str, name: str) -> None:
-    """Fail if a column of the stored table is missing or has another type than declared."""
-    stored = {f.name: f.dataType for f in stored_scan(spark, path, name).schema}
-    for field in SCHEMAS[name]:
-        if stored.get(field.name) != field.dataType:
-            found = stored[field.name].simpleString() if field.name in stored else "missing"
-            raise ValueError(f"{name}.{field.name} is {found}, not {field.dataType.simpleString()}")
+    """Fail if any file of the stored table lacks a declared column or has it with another type.
+
+    Spark's reader would fill a missing column with NULLs and widen an integer without a word. Only
+    the files' footers are read.
+    """
+    for file, columns in paths.parquet_columns(spark, table_location(spark, path, name)):
+        for field in SCHEMAS[name]:
+            found, declared = columns.get(field.name, "missing"), field.dataType.simpleString()
+            if not re.fullmatch(STORED_TYPES[declared], found):
+                raise ValueError(f"{name}.{field.name} is {found}, not {declared}, in {file}")
 
 
 def stored_scan(spark: SparkSession, path: str, name: str) -> DataFrame:
