@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -158,8 +160,8 @@ def player_roles(t: CricketTables, path: str, k: int = 6, starts: int = 8) -> Da
     """Group players into ``k`` roles with similar profiles by k-means; equal profiles share a role.
 
     The profiles are stored at ``path``, which must not exist yet, since the search reads them many
-    times. Of ``starts`` searches the closest grouping counts, and one that fills all roles goes
-    before one that doesn't. With no more than ``k`` different profiles, each has its own role.
+    times. Of ``starts`` searches the closest grouping counts, and its centres are moved until each role has players
+    and each player the nearest role. With no more than ``k`` different profiles, each has its own role.
     """
     playing_profiles(t).write.parquet(path)
     profiles = t.spark.read.parquet(path)
@@ -170,4 +172,35 @@ def player_roles(t: CricketTables, path: str, k: int = 6, starts: int = 8) -> Da
     rows = VectorAssembler(inputCols=PROFILE, outputCol="profile").transform(profiles)
     found = [KMeans(k=k, featuresCol="profile", predictionCol="group", seed=s, maxIter=200, tol=1e-6).fit(rows) for s in range(starts)]
     best = min(found, key=lambda m: (sum(n == 0 for n in m.summary.clusterSizes) + k - m.summary.k, m.summary.trainingCost))
-    return best.transform(rows).select("player_id", (F.col("group") + 1).cast("int").alias("role"), *PROFILE)
+    centres = settled_centres(profiles, [tuple(map(float, c)) for c in best.clusterCenters()], k)
+    return profiles.select("player_id", (nearest_centre(centres)["at"] + 1).alias("role"), *PROFILE)
+
+
+def nearest_centre(centres: list[tuple[float, ...]]) -> Column:
+    """A struct for a profile: away (squared distance to the nearest of ``centres``) and at (which one, from 0)."""
+    def away(centre: tuple[float, ...]) -> Column:
+        return reduce(Column.__add__, [(F.col(c) - F.lit(x)) ** 2 for c, x in zip(PROFILE, centre, strict=True)])
+
+    return F.array_min(F.array(*(F.struct(away(c).alias("away"), F.lit(n).alias("at")) for n, c in enumerate(centres))))
+
+
+def settled_centres(profiles: DataFrame, centres: list[tuple[float, ...]], k: int) -> list[tuple[float, ...]]:
+    """``k`` centres, each the mean of the profiles nearest to it and none without any.
+
+    The search can end with empty groups, where several of its centres met. Each of these moves to the profile
+    that is farthest from all centres. The cost falls with each step, so this ends; there must be ``k``
+    different profiles or more.
+    """
+    cost = None
+    while True:
+        grouped = profiles.withColumn("nearest", nearest_centre(centres)).groupBy("nearest.at").agg(
+            F.sum("nearest.away").alias("cost"), *(F.avg(c).alias(c) for c in PROFILE),
+            F.max(F.struct("nearest.away", *PROFILE)).alias("farthest")).collect()
+        means = [tuple(r[c] for c in PROFILE) for r in sorted(grouped, key=lambda r: r["at"])]
+        if len(means) < k:
+            centres = [*means, tuple(max(r["farthest"] for r in grouped)[1:])]
+            continue
+        total = sum(r["cost"] for r in grouped)
+        if cost is not None and total >= cost * (1 - 1e-9):
+            return centres
+        cost, centres = total, means

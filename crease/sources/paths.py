@@ -25,6 +25,29 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """The files in the folder ``path``; none if it doesn't exist."""
+    fs, p = hadoop_fs(spark, path)
+    return [f"{path}/{s.getPath().getName()}" for s in fs.listStatus(p) if s.isFile()] if fs.exists(p) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = hadoop_fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small file; folders on the way are made."""
+    fs, p = hadoop_fs(spark, path)
+    stream = fs.create(p, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+
+
 def claim(spark: SparkSession, path: str) -> None:
     """Mark ``path`` as a table of this library before it is written, or refuse.
 

@@ -8,15 +8,17 @@ a table is never overwritten while it is being read.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crease.operators.relations import match_seasons
-from crease.sources.paths import claim, hadoop_fs
+from crease.sources.paths import claim, hadoop_fs, list_files, read_text, write_text
 from crease.sources.schemas import KEY
 
 
@@ -95,8 +97,9 @@ def merge_by_key(spark: SparkSession, target_path: str, batch: DataFrame, stagin
 
     The batch and the touched partitions' rows meet in one grouping by key, which yields the
     merged rows; changes are counted while these are staged. Only partition values, one per season,
-    come to the driver.
+    come to the driver. A merge that breaks off is completed by the next one (see ``finish_merge``).
     """
+    finish_merge(spark, target_path)
     target = spark.read.parquet(target_path)
     cols = target.columns
     batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in target.schema])
@@ -122,14 +125,53 @@ def merge_by_key(spark: SparkSession, target_path: str, batch: DataFrame, stagin
         return False
 
     claim(spark, target_path)
-    staged = spark.read.schema(target.schema).parquet(stage)
+    swap = {"stage": stage, "schema": target.schema.jsonValue(), "partition_col": partition_col, "touched": sorted(touched, key=str)}
+    begun = note_swap(spark, target_path, uuid.uuid4().hex, swap)
+    swap_partitions(spark, target_path, **swap)
+    note_done(spark, begun)
+    return True
+
+
+def swap_partitions(spark: SparkSession, target_path: str, stage: str, schema: dict, partition_col: str, touched: list) -> None:
+    """Replace the ``touched`` partitions of the table by the staged rows. Doing it again changes nothing."""
+    staged = spark.read.schema(StructType.fromJson(schema)).parquet(stage)
     # Spark overwrites only partitions that get rows, so those whose rows all moved away are emptied first.
-    for value in touched - {r[0] for r in staged.select(partition_col).distinct().collect()}:
+    for value in set(touched) - {r[0] for r in staged.select(partition_col).distinct().collect()}:
         folder = f"{partition_col}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
         staged.drop(partition_col).limit(0).write.mode("overwrite").parquet(f"{target_path.rstrip('/')}/{folder}")
-    (staged.select(*cols).write.mode("overwrite")
+    (staged.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(target_path))
-    return True
+
+
+def note_swap(spark: SparkSession, target_path: str, name: str, swap: dict) -> str:
+    """Write down, beside the table, what is about to replace its partitions; returns the note's path."""
+    parent, _, table = target_path.rstrip("/").rpartition("/")
+    path = f"{parent}/_{table}.merges/{name}"
+    write_text(spark, f"{path}.begun", json.dumps(swap))
+    return path
+
+
+def note_done(spark: SparkSession, note: str) -> None:
+    write_text(spark, f"{note}.done", "")
+
+
+def finish_merge(spark: SparkSession, target_path: str) -> bool:
+    """Complete a merge that broke off while the table's partitions were being replaced.
+
+    Its staged rows are whole by then, so they are put in place once more. Returns whether there was one.
+    Merges call this first; call it before reading a table whose last merge failed.
+    """
+    parent, _, table = target_path.rstrip("/").rpartition("/")
+    notes = list_files(spark, f"{parent}/_{table}.merges")
+    open_notes = [n.removesuffix(".begun") for n in notes if n.endswith(".begun") and n.removesuffix(".begun") + ".done" not in notes]
+    finished = False
+    for note in open_notes:
+        swap = read_text(spark, f"{note}.begun")
+        if swap.endswith("}"):  # a note that isn't whole was never acted on
+            swap_partitions(spark, target_path, **json.loads(swap))
+            finished = True
+        note_done(spark, note)
+    return finished
 
 
 def store_deliveries_by_season(t, path: str) -> DataFrame:

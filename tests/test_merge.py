@@ -33,3 +33,24 @@ def test_two_versions_of_a_ball_in_one_batch_are_refused(spark, scratch):
     with pytest.raises(ValueError, match="more than one version"):
         store.merge_by_key(spark, path, batch, f"{scratch}/stage")
     assert [r.runs_scored for r in spark.read.parquet(path).collect()] == [0]
+
+
+def test_a_merge_that_broke_off_is_completed_by_the_next_one(spark, scratch, monkeypatch):
+    path = f"{scratch}/target"
+    store.write_by_season(spark.createDataFrame([(m, 1, 1, k, k, 2013 + m) for m in (1, 2, 3) for k in range(5)], ROWS), path)
+    batch = spark.createDataFrame([(m, 1, 1, k, 6, 2013 + m) for m in (1, 2) for k in range(7)], ROWS)
+    want = sorted([(m, 1, 1, k, 6, 2013 + m) for m in (1, 2) for k in range(7)] + [(3, 1, 1, k, k, 2016) for k in range(5)])
+
+    def break_off(spark, target_path, **swap):
+        # the old rows of one season are gone and nothing has taken their place
+        spark.createDataFrame([], ROWS).drop("season_year").write.mode("overwrite").parquet(f"{target_path}/season_year=2014")
+        raise ConnectionError("the cluster went away")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(store, "swap_partitions", break_off)
+        with pytest.raises(ConnectionError):
+            store.merge_by_key(spark, path, batch, f"{scratch}/stage")
+    assert spark.read.parquet(path).filter("season_year = 2014").isEmpty()
+    assert not store.merge_by_key(spark, path, batch, f"{scratch}/stage")
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == want
+    assert not store.finish_merge(spark, path)

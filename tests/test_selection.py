@@ -72,3 +72,34 @@ def test_without_an_earlier_season_no_chase_is_rated(spark, scratch):
     balls = [ball(1, 1, 1, 1, 10, 20, 4), ball(1, 2, 1, 1, 20, 10, 1), ball(1, 2, 2, 1, 20, 10, 1)]
     t = tables(spark, matches=[match(1)], ball_by_ball=balls)
     assert chases.chase_win_probability(t, f"{scratch}/one").isEmpty()
+
+
+def test_every_role_is_filled_from_any_start(spark):
+    rng = np.random.default_rng(3)
+    groups = np.array([[9, 0, 0, 0, 0, 0], [0, 9, 0, 0, 0, 0], [0, 0, 9, 0, 0, 0], [0, 0, 0, 9, 0, 0], [0, 0, 0, 0, 9, 0], [0, 0, 0, 0, 0, 9.0]])
+    rows = (np.repeat(groups, 30, axis=0) + rng.uniform(0, 1, (180, 6))).tolist()
+    profiles = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], ["player_id", *selection.PROFILE]).cache()
+    for start in ([rows[0]] * 6, [rows[0], rows[1], rows[2], rows[3], rows[40], rows[70]]):
+        centres = selection.settled_centres(profiles, [tuple(x) for x in start], 6)
+        roles = [r.at for r in profiles.select("player_id", selection.nearest_centre(centres)["at"].alias("at")).orderBy("player_id").collect()]
+        assert set(roles) == set(range(6))
+    # from six equal centres, each move to the farthest profile finds another group
+    centres = selection.settled_centres(profiles, [tuple(rows[0])] * 6, 6)
+    roles = [r.at for r in profiles.select("player_id", selection.nearest_centre(centres)["at"].alias("at")).orderBy("player_id").collect()]
+    assert [len(set(roles[k : k + 30])) for k in range(0, 180, 30)] == [1] * 6
+
+
+def test_roles_cost_little_more_than_the_best_grouping(spark, scratch):
+    # six far groups of players: 1 to 6 balls faced or bowled in one phase each, ten times over
+    balls, named = [], []
+    for p in range(60):
+        over, bats = (1, 10, 18)[p % 3], p % 6 < 3
+        named.append((1, p, 1, "Player"))
+        balls += [ball(p, 1, over, n, p if bats else 900, 901 if bats else p, 1) for n in range(40 + p // 6)]
+    found = selection.player_roles(tables(spark, player_match=named, ball_by_ball=balls), f"{scratch}/roles").toPandas()
+    best = found.assign(group=found["player_id"] % 6)
+
+    def cost(by):
+        return sum(((x - x.mean()) ** 2).to_numpy().sum() for _, x in best.groupby(by)[selection.PROFILE])
+
+    assert found["role"].nunique() == 6 and cost("role") <= 1.5 * cost("group")
