@@ -10,6 +10,9 @@ both, while the values of a widespread passage drop out.
 Within a posting list nobody is compared with everybody. All are compared with its hub, the
 document with most company in all lists; those it links need no comparison with each other.
 The others are compared with the hub's whole neighbourhood, in tiles of bounded size.
+
+A comparison first counts the coordinates in which two signatures agree. Only documents that agree with
+another in ``MATCHES`` or more are read again, for the exact size of what their shingle sets share.
 """
 
 from __future__ import annotations
@@ -34,6 +37,8 @@ FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 #: Documents and shingles in a block of a neighbourhood, about; a tile compares two blocks.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 512, 500_000
 SHARE = 75
+#: Up to so many ids (8 bytes each) are sent to every executor to pick out documents; more are joined.
+BROADCAST_IDS = 1_000_000
 
 
 def signatures(docs: DataFrame, size: int = 5) -> DataFrame:
@@ -114,6 +119,16 @@ def similar(left: Column, right: Column) -> Column:
     return compare(left, right)
 
 
+def agreeing(tile: pd.DataFrame) -> pd.DataFrame:
+    """The documents of a tile whose signature agrees with another one's in ``MATCHES`` coordinates or more."""
+    signatures = np.stack(tile["signature"])
+    agreed = np.zeros((len(tile), len(tile)), np.int8)
+    for values in signatures.T:
+        agreed += values[:, None] == values
+    np.fill_diagonal(agreed, 0)
+    return tile.loc[(agreed >= MATCHES).any(axis=1), ["hub", "i", "j", "doc_id"]]
+
+
 def linked_pairs(sets: list[bytes]) -> np.ndarray:
     """A matrix that tells which sets are linked, from the exact sizes of all their intersections."""
     sizes = np.array([len(x) // 8 for x in sets])
@@ -169,18 +184,33 @@ def tiles(near: DataFrame) -> DataFrame:
     return met.select("hub", "doc_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
 
 
+def among(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``ids`` (or isn't, with 'left_anti')."""
+    ids = stored(ids.select("doc_id").distinct(), "ids")
+    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", how)
+
+
 def links(docs: DataFrame, signed: DataFrame, size: int = 5) -> DataFrame:
     """Links between documents of ``signed`` that join all that are similar, directly or through others."""
-    near = stored(neighbourhoods(rare_postings(signed)), "neighbourhoods")
-    needed = near.select("doc_id").union(near.select("hub")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = stored(shingle_sets(texts, size), "shingles")
-    hubs = sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("hub_shingles"))
-    judged = near.join(sets, "doc_id").join(hubs, "hub").select("hub", "doc_id", "n", similar(F.col("shingles"), F.col("hub_shingles")).alias("linked"))
-    judged = stored(judged, "hub-links")
-    met = tiles(judged).join(sets.select("doc_id", "shingles"), "doc_id")
-    rest = met.groupBy("hub", "i", "j").applyInPandas(tile_links, "a long, b long")
-    return judged.filter("linked").select("hub", "doc_id").union(rest)
+    def sets_of(ids: DataFrame) -> DataFrame:
+        texts = among(docs.select(F.col("doc_id").cast("long"), "text"), ids).dropDuplicates(["doc_id"])
+        return stored(shingle_sets(texts, size).drop("n"), "shingles")
+
+    def of_hub(values: DataFrame, value: str) -> DataFrame:
+        return values.select(F.col("doc_id").alias("hub"), F.col(value).alias(f"hub_{value}"))
+
+    near = neighbourhoods(stored(rare_postings(signed), "postings")).join(signed, "doc_id").join(of_hub(signed, "signature"), "hub")
+    agreed = F.aggregate(F.zip_with("signature", "hub_signature", lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, x: n + x)
+    near = stored(near.select("hub", "doc_id", F.col("n_shingles").alias("n"), (agreed >= MATCHES).alias("likely")), "neighbourhoods")
+    likely = near.filter("likely").select("hub", "doc_id")
+    sets = sets_of(likely.select("doc_id").union(likely.select("hub")))
+    compared = likely.join(sets, "doc_id").join(of_hub(sets, "shingles"), "hub")
+    linked = stored(compared.filter(similar(F.col("shingles"), F.col("hub_shingles"))).select("hub", "doc_id"), "hub-links")
+    judged = near.join(linked.withColumn("linked", F.lit(True)), ["hub", "doc_id"], "left").fillna(False)
+    met = tiles(judged).join(signed.select("doc_id", "signature"), "doc_id").groupBy("hub", "i", "j")
+    close = stored(met.applyInPandas(agreeing, "hub long, i int, j int, doc_id long"), "close")
+    rest = close.join(sets_of(close), "doc_id").groupBy("hub", "i", "j").applyInPandas(tile_links, "a long, b long")
+    return linked.union(rest)
 
 
 def near_duplicates(docs: DataFrame, size: int = 5) -> DataFrame:
@@ -196,7 +226,7 @@ def near_duplicates(docs: DataFrame, size: int = 5) -> DataFrame:
     usable = signed.filter("n_shingles > 0 and doc_id is not null")
     classes = usable.groupBy("n_shingles", "set_id").agg(F.min("doc_id").alias("first"), F.any_value("signature").alias("signature"))
     classes = stored(classes, "classes")
-    found = components(links(docs, classes.select(F.col("first").alias("doc_id"), "signature"), size))
+    found = components(links(docs, classes.select(F.col("first").alias("doc_id"), "n_shingles", "signature"), size))
     groups = classes.join(found, F.col("first") == F.col("node"), "left").select("n_shingles", "set_id", F.coalesce("component", "first").alias("group"))
     named = signed.drop("signature").join(groups, ["n_shingles", "set_id"], "left")
     named = named.withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("group", "doc_id")))
@@ -205,5 +235,4 @@ def near_duplicates(docs: DataFrame, size: int = 5) -> DataFrame:
 
 def keep_one(docs: DataFrame, size: int = 5) -> DataFrame:
     """``docs`` without the documents that are near-duplicates of one with a smaller doc_id."""
-    dropped = near_duplicates(docs, size).filter(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return among(docs, near_duplicates(docs, size).filter(~F.col("kept")), "left_anti").select(*docs.columns)
