@@ -16,11 +16,18 @@ from pyspark.sql import functions as F
 #: Words are runs of anything but ASCII white space.
 WHITE_SPACE = "[\\x20\\x09-\\x0D]"
 SYMBOLS = "#*$%&|<>"
-#: Frequent function words of English, French, German and Spanish.
+#: Frequent function words of languages in Latin script: English, French, German, Spanish, Italian, Portuguese, Dutch,
+#: the Scandinavian languages, Polish, Czech, Croatian, Hungarian, Finnish, Romanian, Turkish, Indonesian, Vietnamese, Swahili, Tagalog.
 STOP_WORDS = (
     "the and of to in is that it for be with a la le les de des et du que qui un une en der die das und ist "
-    "nicht ein für von mit es den el los las y por para del con se no au pour par sur dans zu auf im lo una"
+    "nicht ein für von mit es den el los las y por para del con se no au pour par sur dans zu auf im lo una "
+    "il di che non per è sono do da em um não os uma com het een van dat op te och att det som på er og av til "
+    "na się nie że jest je su az és hogy egy nem ja on ei oli että și în nu este ve bir bu için yang dan untuk dengan "
+    "và là của không có ya wa kwa ni ang ng sa mga"
 ).split()
+#: First and last characters of the scripts beyond Latin. Many of their languages write function words and endings
+#: together with other words, so each word counts as if it were or had one.
+OTHER_SCRIPTS = (("\u0370", "\u1fff"), ("\u2e80", "\ud7ff"))
 
 
 class Rule(NamedTuple):
@@ -83,6 +90,12 @@ def repeated_words(words: Column) -> Column:
     return F.when(F.size(words) >= 3, counted).otherwise(0).cast("long")
 
 
+def is_stop_word(word: Column) -> Column:
+    """Whether ``word`` is a function word, or in a script for which there is no list of them."""
+    listed = word.isin(*STOP_WORDS, *map(str.title, STOP_WORDS))
+    return reduce(Column.__or__, [word.between(first, last) for first, last in OTHER_SCRIPTS], listed)
+
+
 def measures(text: Column) -> Column:
     """A struct of counts of one text; a null text counts as empty."""
     whole = F.coalesce(text, F.lit(""))
@@ -96,7 +109,7 @@ def measures(text: Column) -> Column:
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
             repeated_words(words).alias("n_repeat_words"),
             F.size(lines).cast("long").alias("n_lines"),
-            F.size(F.filter(words, lambda w: w.isin(*STOP_WORDS, *map(str.title, STOP_WORDS)))).cast("long").alias("n_stop_words"),
+            F.size(F.filter(words, is_stop_word)).cast("long").alias("n_stop_words"),
         )
 
     words = F.array_remove(F.split(whole, f"{WHITE_SPACE}+"), "")
