@@ -11,7 +11,6 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heapify, heappop, heappush
 
 import ahocorasick
 import numpy as np
@@ -20,6 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crease.llm.merging import merge_in_order
 from crease.llm.shingles import text_slices
 from crease.llm.token_counts import PRE_TOKEN, byte_symbols
 
@@ -116,27 +116,6 @@ class ByteBpe:
             a, b = np.where(first, self.right[a], a), np.where(first, b, self.left[b])
         return apart
 
-    def merged(self, word: bytes) -> list[int]:
-        """The tokens of ``word``, by merging the pair of the lowest rank, the leftmost first, again and again."""
-        tokens = [self.byte_ids[x] for x in word]
-        after, before = [*range(1, len(word)), -1], list(range(-1, len(word) - 1))
-        waiting = [(self.merges[pair], at, *pair) for at, pair in enumerate(zip(tokens, tokens[1:], strict=False)) if pair in self.merges]
-        heapify(waiting)
-        while waiting:
-            (_, both), at, one, two = heappop(waiting)
-            other = after[at]
-            if tokens[at] != one or other < 0 or tokens[other] != two:
-                continue
-            tokens[at], tokens[other], after[at] = both, -1, after[other]
-            if after[at] >= 0:
-                before[after[at]] = at
-            for start in (before[at], at):
-                if start >= 0 and after[start] >= 0:
-                    pair = tokens[start], tokens[after[start]]
-                    if pair in self.merges:
-                        heappush(waiting, (self.merges[pair], start, *pair))
-        return [token for token in tokens if token >= 0]
-
     def learn(self, words: list[str]) -> None:
         """Remember the ids of ``words``."""
         encoded = [word.encode() for word in words]
@@ -150,7 +129,7 @@ class ByteBpe:
         cuts, ids = (4 * np.searchsorted(word, np.arange(len(words) + 1))).tolist(), tokens.astype("<u4").tobytes()
         self.known.update((w, ids[a:b]) for w, a, b in zip(words, cuts[:-1], cuts[1:], strict=True))
         for k in np.flatnonzero(wrong).tolist():
-            self.known[words[k]] = np.array(self.merged(encoded[k]), "<u4").tobytes()
+            self.known[words[k]] = np.array(merge_in_order([self.byte_ids[x] for x in encoded[k]], self.merges), "<u4").tobytes()
 
     def words(self, text: str) -> list[str]:
         """The pieces of ``text`` that are encoded one by one; a special token's string is a piece of its own."""

@@ -2,14 +2,15 @@
 
 The texts of a batch are cut into pre-tokens. Pre-tokens not counted before are laid end
 to end in one array of symbols. In each step every pre-token merges its lowest-ranked
-pair, all of them at once, until no pair of theirs has a merge; what is left are the tokens.
+pair, all of them at once, until no pair of theirs has a merge; what is left are the tokens. A very
+long pre-token would need as many steps as it has different merges, so it is merged on its own.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crease.llm.merging import merge_in_order
+
 #: The pre-token pattern of the byte-level vocabulary.
 PRE_TOKEN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -25,6 +28,8 @@ PRE_TOKEN = (
 NO_MERGE = np.iinfo(np.int64).max
 #: Pre-tokens whose counts a Python worker remembers; beyond that it starts anew.
 REMEMBERED = 500_000
+#: Characters beyond which a pre-token is merged on its own.
+LONG = 1000
 
 
 def byte_symbols() -> dict[str, int]:
@@ -58,6 +63,15 @@ class TokenCounter:
         self.pre_token = regex.compile(PRE_TOKEN)
         self.known: dict[str, int] = {}
 
+    @cached_property
+    def merges(self) -> dict[tuple[int, int], tuple[int, int]]:
+        """The rank and the token of each pair that can merge."""
+        pairs = zip(*(x.tolist() for x in np.divmod(self.pairs, self.size)), strict=True)
+        return dict(zip(pairs, zip(self.ranks.tolist(), self.made.tolist(), strict=True), strict=True))
+
+    def long_count(self, word: bytes) -> int:
+        return len(merge_in_order(self.byte_ids[np.frombuffer(word, np.uint8)].tolist(), self.merges))
+
     def merged_counts(self, words: list[str]) -> np.ndarray:
         """The number of tokens of each pre-token."""
         encoded = [w.encode() for w in words]
@@ -95,8 +109,11 @@ class TokenCounter:
         if len(self.known) + len(new) > REMEMBERED:
             self.known = {}
             new = list({w for words in parts for w in words})
-        if new:
-            self.known.update(zip(new, self.merged_counts(new).tolist(), strict=True))
+        long = {w for w in new if len(w) > LONG}
+        self.known.update({w: self.long_count(w.encode()) for w in long})
+        short = [w for w in new if w not in long]
+        if short:
+            self.known.update(zip(short, self.merged_counts(short).tolist(), strict=True))
         return [sum(map(self.known.__getitem__, words)) + n for words, n in zip(parts, extra, strict=True)]
 
 

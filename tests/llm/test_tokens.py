@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -46,6 +47,15 @@ def test_counts_equal_the_library(docs):
         assert (r.n_tokens, r.n_bytes, r.over_limit) == (want, len((texts[r.doc_id] or "").encode()), want > 100), texts[r.doc_id]
 
 
+def test_very_long_words_are_counted_in_seconds():
+    rng = random.Random(3)
+    words = ["".join(rng.choices("etaoinshrdlu", k=k)) for k in (999, 1001, 1_000_000)] + ["a" * 300_000, "Ω中" * 2000]
+    start = time.perf_counter()
+    counts = token_counts.counter(BYTE_BPE).count(words)
+    assert time.perf_counter() - start < 60
+    assert counts == [len(encoded(BYTE_BPE, w)) for w in words]
+
+
 def test_stored_ids_round_trip(spark, docs):
     path = fresh_location(spark, "tokens-test")
     token_store.write_tokens(docs, path, WORD_BPE, shard_tokens=500)
