@@ -36,8 +36,11 @@ def unseen_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token pieces with their ids and their places in sequences of 4096 tokens."""
-    return packing.pack(packing.token_pieces(docs, tokenizer("word_bpe_49k.json")))
+    """Token pieces with their ids and their places in sequences of 4096 tokens.
+
+    The pieces are stored before they are packed, so that tokenizing and packing don't need memory at the same time.
+    """
+    return packing.pack(stored(packing.token_pieces(docs, tokenizer("word_bpe_49k.json")), "token-pieces"))
 
 
 STAGES = [
