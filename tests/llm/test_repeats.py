@@ -41,9 +41,11 @@ def rows():
     return [*((5 * k - 100, t) for k, t in enumerate(made)), (None, made[3]), (0, made[30]), (0, made[30])]
 
 
-@pytest.mark.parametrize("batch_bytes", [1 << 22, 3000])
-def test_repeated_strings_equal_brute_force(spark, rows, monkeypatch, batch_bytes):
+@pytest.mark.parametrize(("batch_bytes", "part_bytes", "frequent"), [(1 << 22, 1 << 24, 256), (3000, 5000, 256), (1000, 5000, 3)])
+def test_repeated_strings_equal_brute_force(spark, rows, monkeypatch, batch_bytes, part_bytes, frequent):
     monkeypatch.setattr(repeats, "BATCH_BYTES", batch_bytes)
+    monkeypatch.setattr(repeats, "PART_BYTES", part_bytes)
+    monkeypatch.setattr(repeats, "FREQUENT", frequent)
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, batch string").repartition(5)
     got = [
         (r.doc_id if r.doc_id is not None else -(2**63), r.n_bytes, sum(s.length for s in r.spans), len(r.spans), bytes(r.left))
@@ -56,6 +58,19 @@ def test_no_documents(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_texts_with_one_key_are_told_apart_by_their_bytes(rows):
+    np, seen, batches, expected = repeats.np, set(), [], []
+    for k, text in enumerate(t.encode() for _, t in rows if t and len(t.encode()) >= 50):
+        strings = [text[p : p + 50] for p in range(len(text) - 49)]
+        texts = repeats.binaries(np.frombuffer(text, "u1"), np.array([len(text)]))
+        asked = repeats.Texts(np.array([7 << 32], "u8"), np.array([0]), np.array([len(strings)]), texts)
+        batches.append({"part": 0, "batch": k, "sent": repeats.sealed(asked, np.array([0]))})
+        expected.append([x in seen for x in strings])
+        seen.update(strings)
+    for reply, known in zip(repeats.known_before(repeats.pa.Table.from_pylist(batches)).to_pylist(), expected, strict=True):
+        assert np.unpackbits(np.frombuffer(reply["found"], "u1"), count=len(known)).astype(bool).tolist() == known
+
+
 def test_levels_stay_few():
     levels = repeats.Levels()
     for k in range(200):
