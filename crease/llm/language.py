@@ -158,19 +158,29 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 2.
     return LanguageModel(languages, weights, moves)
 
 
-def fit(labelled: DataFrame, rows: int = 500, most_chars: int = 20_000) -> LanguageModel:
+def passages(text: Column, most: int) -> Column:
+    """``most`` passages of ``text`` at most, of up to 1,000 characters each, as lines of one text.
+
+    They are chosen by their hashes from the whole text, and end at white space unless there is none.
+    """
+    found = F.regexp_extract_all(text, F.lit(r"(?s).{1,999}(?:\s|$)|.{1,1000}"), F.lit(0))
+    keyed = F.transform(found, lambda passage: F.struct(F.xxhash64(passage).alias("key"), passage.alias("passage")))
+    return F.array_join(F.slice(F.sort_array(keyed), 1, most)["passage"], "\n")
+
+
+def fit(labelled: DataFrame, rows: int = 500, most: int = 20) -> LanguageModel:
     """Train on ``rows`` different texts at most of each language in ``labelled`` (text, lang), the same ones each time.
 
     So a rare language is learned too, and copies of a text count once. Rows without text or label
-    are left out. Of a long text the first ``most_chars`` characters are used, which bounds what the
+    are left out. Of each text ``most`` passages from anywhere in it are used, which bounds what the
     driver holds for a language.
     """
-    usable = labelled.filter(F.col("lang").isNotNull() & (F.length("text") > 0)).select(F.substring("text", 1, most_chars).alias("text"), "lang")
-    usable = usable.withColumn("key", F.xxhash64("text"))
+    usable = labelled.filter(F.col("lang").isNotNull() & (F.length("text") > 0)).select("text", "lang", F.xxhash64("text").alias("key"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
     chosen = usable.select("lang", "key").distinct().withColumn("place", place).filter(F.col("place") <= rows).drop("place")
-    some = usable.join(F.broadcast(chosen), ["lang", "key"]).dropDuplicates(["lang", "key"]).orderBy("key", "lang").collect()
-    return train([r.text for r in some], [r.lang for r in some])
+    some = usable.join(F.broadcast(chosen), ["lang", "key"]).select("lang", "key", passages(F.col("text"), most).alias("text"))
+    found = some.dropDuplicates(["lang", "key"]).orderBy("key", "lang").collect()
+    return train([r.text for r in found], [r.lang for r in found])
 
 
 def language(text: Column, model: LanguageModel) -> Column:

@@ -65,3 +65,19 @@ def test_boilerplate_of_a_site_section(spark):
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
     got = {r.doc_id: r.text for r in boilerplate.drop_boilerplate(docs).collect()}
     assert got == {k: text.removesuffix("\nsection menu") for k, _, text in rows}
+
+
+def test_boilerplate_equals_plain_counting(spark):
+    rng = random.Random(8)
+    lines = [f"line {k}" for k in range(60)] + ["", "  ", "line 1 ", "\tline 2", "é"]
+    rows = []
+    for k in range(400):
+        own = [rng.choice(lines[: rng.choice([5, 65])]) for _ in range(rng.randrange(6))]
+        rows.append((k, rng.choice(["a", "a", "b", None]), rng.choice(["\n".join(own)] * 20 + [None])))
+    pages = Counter(site for _, site, _ in rows)
+    found = Counter((site, line) for _, site, text in rows for line in {x.strip() for x in (text or "").split("\n")} - {""})
+    common = {key for key, n in found.items() if n >= 3 and n > 0.05 * pages[key[0]]}
+    want = {k: text if text is None else "\n".join(x for x in text.split("\n") if (site, x.strip()) not in common) for k, site, text in rows}
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    assert {r.doc_id: r.text for r in boilerplate.drop_boilerplate(docs, ratio=0.05).collect()} == want
+    assert 0 < len(common) < len(found)

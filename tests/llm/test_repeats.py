@@ -120,3 +120,31 @@ def test_copies_of_one_string_in_neighbouring_documents(spark):
     docs = spark.createDataFrame([(1, text), (2, text), (3, text[:49])], "doc_id long, text string")
     got = {r.doc_id: [tuple(x) for x in r.spans] for r in repeats.remove_repeats(docs).collect()}
     assert got == {1: [], 2: [(0, 50)], 3: []}
+
+
+def test_repeated_lines_and_sentences_equal_plain_search(spark):
+    rng = random.Random(6)
+    parts = [" ".join(rng.choices(["one", "Two", "three,", "é", "five"], k=rng.randrange(1, 8))) + rng.choice([".", "!", "?"]) for _ in range(60)]
+    rows = [(k, "\n".join(" ".join(rng.choices(parts, k=rng.randrange(3))) for _ in range(rng.randrange(5)))) for k in range(80)]
+    seen, want = {}, []
+    for k, text in rows:
+        places, at = [], 0
+        for line in text.split("\n"):
+            whole = [w.strip(".,!?") for w in line.lower().split()]
+            if whole:
+                places.append((at, len(line), tuple(whole)))
+            begin, own = 0, []
+            for end, sign in enumerate(line):
+                if sign in ".!?":
+                    own = [w.strip(".,!?") for w in line[begin : end + 1].lower().split()]
+                    if 5 <= len(own) < len(whole):
+                        places.append((at + begin, end + 1 - begin, tuple(own)))
+                    begin = end + 1
+            at += len(line) + 1
+        for start, length, unit in sorted(places):
+            first = seen.setdefault(unit, (k, start))
+            if first != (k, start):
+                want.append((k, start, length, *first))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, r.start, r.length, r.first_doc_id, r.first_start) for r in sentences.repeated_units(docs).collect()]
+    assert sorted(got) == sorted(want) and want

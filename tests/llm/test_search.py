@@ -1,8 +1,10 @@
 """Language prediction, benchmark search and near-duplicates on made-up rows, against brute force."""
 
+import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 
 from crease.llm import contamination, language, near_duplicates
@@ -121,7 +123,28 @@ def test_languages_on_held_out_and_mixed_text(spark):
 
 def test_rare_languages_are_learned_and_copies_count_once(spark, monkeypatch):
     monkeypatch.setattr(language, "train", lambda texts, labels: sorted(zip(labels, texts, strict=True)))
-    rows = [(f"text {k}", "aa") for k in range(5000)] + [("copy", "bb")] * 500 + [("other", "bb"), ("long " * 9000, "cc"), (None, "dd")]
+    long = " ".join(f"word{k}" for k in range(9000))
+    rows = [(f"text {k}", "aa") for k in range(5000)] + [("copy", "bb")] * 500 + [("other", "bb"), (long, "cc"), (None, "dd")]
     got = language.fit(spark.createDataFrame(rows, "text string, lang string"), rows=20)
     assert sum(name == "aa" for name, _ in got) == 20
-    assert [x for x in got if x[0] != "aa"] == [("bb", "copy"), ("bb", "other"), ("cc", "long " * 4000)]
+    assert [x for x in got if x[0] != "aa"][:2] == [("bb", "copy"), ("bb", "other")]
+    (_, some), places = got[-1], [int(x[4:]) for x in got[-1][1].split()]
+    assert 15_000 < len(some) <= 20_020 and len(set(places)) == len(places)
+    assert min(places) < 2000 and max(places) > 7000  # passages from all over the text
+
+
+def test_word_chances_equal_those_over_all_label_paths():
+    rng = np.random.default_rng(5)
+    chain, moves = np.repeat([0, 1, 2], [4, 1, 5]), rng.normal(size=(3, 3))
+    scores, expected = 3 * rng.normal(size=(10, 3)), np.zeros((3, 3))
+    got = language.chances(scores, chain, moves, expected)
+    want, moved = np.zeros((10, 3)), np.zeros((3, 3))
+    for number in range(3):
+        at = np.flatnonzero(chain == number)
+        paths = list(itertools.product(range(3), repeat=len(at)))
+        weights = np.exp([scores[at, path].sum() + sum(moves[a, b] for a, b in itertools.pairwise(path)) for path in paths])
+        for path, chance in zip(paths, weights / weights.sum(), strict=True):
+            want[at, path] += chance
+            for a, b in itertools.pairwise(path):
+                moved[a, b] += chance
+    assert np.allclose(got, want) and np.allclose(expected, moved)
