@@ -13,6 +13,9 @@ The others are compared with the hub's whole neighbourhood, in tiles of bounded
 
 A comparison first counts the coordinates in which two signatures agree. Only documents that agree with
 another in ``MATCHES`` or more are read again, for the exact size of what their shingle sets share.
+
+Spark counts a list as one value when it estimates a table's size, so it would send signatures and postings
+whole to every executor, through the driver. Joins of these are hinted to sort and merge.
 """
 
 from __future__ import annotations
@@ -76,7 +79,7 @@ def rare_postings(signed: DataFrame) -> DataFrame:
     key = (F.col("at").cast("long") * F.lit(1 << 32) + F.col("value")).alias("key")
     posted = signed.select("doc_id", F.posexplode("signature").alias("at", "value")).select("doc_id", key)
     shared = posted.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    own = posted.join(shared, "key").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("keys"))
+    own = posted.join(shared.hint("merge"), "key").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("keys"))
     # values without company are the rarest, so what they take of a document's share is gone already
     rare = F.slice("keys", F.lit(1), F.size("keys") - MATCHES + 1)
     company = F.aggregate("keys", F.lit(0).cast("long"), lambda total, x: total + x["n"])
@@ -86,7 +89,7 @@ def rare_postings(signed: DataFrame) -> DataFrame:
 def neighbourhoods(postings: DataFrame) -> DataFrame:
     """Pairs of each posting list's hub and its other members: hub, doc_id."""
     hubs = postings.groupBy("key").agg(F.max_by("doc_id", F.struct("company", "doc_id")).alias("hub"))
-    return postings.join(hubs, "key").filter("doc_id <> hub").select("hub", "doc_id").distinct()
+    return postings.join(hubs.hint("merge"), "key").filter("doc_id <> hub").select("hub", "doc_id").distinct()
 
 
 def shingle_sets(docs: DataFrame, size: int = 5) -> DataFrame:
@@ -199,7 +202,7 @@ def links(docs: DataFrame, signed: DataFrame, size: int = 5) -> DataFrame:
     def of_hub(values: DataFrame, value: str) -> DataFrame:
         return values.select(F.col("doc_id").alias("hub"), F.col(value).alias(f"hub_{value}"))
 
-    near = neighbourhoods(stored(rare_postings(signed), "postings")).join(signed, "doc_id").join(of_hub(signed, "signature"), "hub")
+    near = neighbourhoods(stored(rare_postings(signed), "postings")).join(signed.hint("merge"), "doc_id").join(of_hub(signed, "signature").hint("merge"), "hub")
     agreed = F.aggregate(F.zip_with("signature", "hub_signature", lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, x: n + x)
     near = stored(near.select("hub", "doc_id", F.col("n_shingles").alias("n"), (agreed >= MATCHES).alias("likely")), "neighbourhoods")
     likely = near.filter("likely").select("hub", "doc_id")
@@ -207,7 +210,7 @@ def links(docs: DataFrame, signed: DataFrame, size: int = 5) -> DataFrame:
     compared = likely.join(sets, "doc_id").join(of_hub(sets, "shingles"), "hub")
     linked = stored(compared.filter(similar(F.col("shingles"), F.col("hub_shingles"))).select("hub", "doc_id"), "hub-links")
     judged = near.join(linked.withColumn("linked", F.lit(True)), ["hub", "doc_id"], "left").fillna(False)
-    met = tiles(judged).join(signed.select("doc_id", "signature"), "doc_id").groupBy("hub", "i", "j")
+    met = tiles(judged).join(signed.select("doc_id", "signature").hint("merge"), "doc_id").groupBy("hub", "i", "j")
     close = stored(met.applyInPandas(agreeing, "hub long, i int, j int, doc_id long"), "close")
     rest = close.join(sets_of(close), "doc_id").groupBy("hub", "i", "j").applyInPandas(tile_links, "a long, b long")
     return linked.union(rest)

@@ -148,3 +148,13 @@ def test_word_chances_equal_those_over_all_label_paths():
             for a, b in itertools.pairwise(path):
                 moved[a, b] += chance
     assert np.allclose(got, want) and np.allclose(expected, moved)
+
+
+def test_postings_are_not_sent_through_the_driver(spark):
+    rows = [(k, 9, [k // 2 * 100 + x for x in range(near_duplicates.COORDINATES)]) for k in range(20)]
+    signed = near_duplicates.stored(spark.createDataFrame(rows, "doc_id long, n_shingles long, signature array<int>"), "signatures")
+    postings = near_duplicates.rare_postings(signed)
+    for joined in (postings, near_duplicates.neighbourhoods(postings)):
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert {(r.hub, r.doc_id) for r in near_duplicates.neighbourhoods(postings).collect()} == {(k + 1, k) for k in range(0, 20, 2)}
