@@ -17,7 +17,14 @@ def dealt_finely(spark, monkeypatch):
     return tables.load_tables(spark, data_dir("sf0.001"))
 
 
-@pytest.mark.parametrize("balls", [innings_balls])
+@pytest.mark.parametrize("balls", [lambda t: t.deliveries, innings_balls])
 def test_tasks_grow_with_the_stored_deliveries(spark, dealt_finely, balls):
     size = tables.paths.stored_bytes(spark, data_dir("sf0.001/ball_by_ball.parquet"))
     assert balls(dealt_finely).rdd.getNumPartitions() == -(-size // 4096) > 4
+
+
+@pytest.mark.parametrize("events", ["deliveries", "extras", "dismissals"])
+def test_no_file_is_grouped_before_it_is_dealt_out(dealt_finely, events):
+    plan = physical_plan(getattr(dealt_finely, events))
+    exchange = next(k for k, line in enumerate(plan) if "Exchange" in line)
+    assert not any("Aggregate" in line for line in plan[exchange:])
