@@ -2,7 +2,7 @@
 
 import pytest
 
-from crease.operators.relations import innings_balls
+from crease.operators.relations import innings_balls, player_match_roles
 from crease.sources import tables
 from tests.conftest import data_dir
 
@@ -28,3 +28,10 @@ def test_no_file_is_grouped_before_it_is_dealt_out(dealt_finely, events):
     plan = physical_plan(getattr(dealt_finely, events))
     exchange = next(k for k, line in enumerate(plan) if "Exchange" in line)
     assert not any("Aggregate" in line for line in plan[exchange:])
+
+
+@pytest.mark.parametrize("figures", [player_match_roles])
+def test_player_figures_move_balls_once_by_innings(dealt_finely, figures):
+    exchanges = [line for line in physical_plan(figures(dealt_finely)) if "hashpartitioning" in line]
+    assert sum("innings_no" in line for line in exchanges) == 1
+    assert not any("ball_id" in line.split("hashpartitioning")[1].split(")")[0] for line in exchanges)
