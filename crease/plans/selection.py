@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from crease.functions.measures import count_when, flag
 from crease.operators.ranking import top_k_per_group
-from crease.operators.relations import credited_dismissals, match_seasons, name_matches, team_ids, with_player_name
+from crease.operators.relations import innings_balls, match_seasons, name_matches, team_ids, with_player_name
 from crease.plans.sqlparts import EVENTS, half_up
-from crease.sources.schemas import KEY
 from crease.sources.store import write_by_season
 from crease.sources.tables import CricketTables
 
@@ -29,19 +28,19 @@ def match_figures(t: CricketTables) -> DataFrame:
     """Per match and player: season_year, team_id, and the player's batting, bowling and fielding figures.
 
     Has a row for everyone who was named for the match or took part in a ball of it. Each ball is
-    turned into a row for each player involved, so the deliveries are read once; the rows are
-    summed within each task before they are shuffled.
+    turned into a row for each player involved, so the deliveries are read once. A task has whole
+    innings, so only one row for each of their players is shuffled again.
     """
     def part(player: str, **figures: Column) -> Column:
         return F.struct(F.col(player).alias("player_id"), *(figures.get(f, F.lit(0)).cast("bigint").alias(f) for f in FIGURES))
 
     one, runs = F.lit(1), F.col("runs_scored")
-    outs = credited_dismissals(t).select(*KEY, "player_out", "fielders", "credited", flag(name_matches(F.col("out_name"), "caught")).alias("caught"))
-    balls = t.deliveries.select(*KEY, "striker", "non_striker", "bowler", "runs_scored").join(outs, KEY, "left")
+    balls = innings_balls(t, "striker", "non_striker", "bowler", of_out={
+        "player_out": F.col("player_out"), "fielders": F.col("fielders"), "caught": flag(name_matches(F.col("out_name"), "caught"))})
     parts = F.array(
         part("striker", runs=runs, balls_faced=one, fours=flag(runs == 4), sixes=flag(runs == 6)),
         part("non_striker"),
-        part("bowler", balls_bowled=one, runs_conceded=runs, wickets=F.coalesce("credited", F.lit(0))),
+        part("bowler", balls_bowled=one, runs_conceded=runs, wickets=F.col("credited")),
         part("player_out", dismissed=one),
         part("fielders", catches=F.col("caught")))
     played = balls.select("match_id", F.explode(parts).alias("p")).select("match_id", F.lit(None).cast("bigint").alias("team_id"), "p.*")

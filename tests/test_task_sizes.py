@@ -3,6 +3,7 @@
 import pytest
 
 from crease.operators.relations import innings_balls, player_match_roles
+from crease.plans.selection import match_figures
 from crease.sources import tables
 from tests.conftest import data_dir
 
@@ -30,7 +31,7 @@ def test_no_file_is_grouped_before_it_is_dealt_out(dealt_finely, events):
     assert not any("Aggregate" in line for line in plan[exchange:])
 
 
-@pytest.mark.parametrize("figures", [player_match_roles])
+@pytest.mark.parametrize("figures", [match_figures, player_match_roles])
 def test_player_figures_move_balls_once_by_innings(dealt_finely, figures):
     exchanges = [line for line in physical_plan(figures(dealt_finely)) if "hashpartitioning" in line]
     assert sum("innings_no" in line for line in exchanges) == 1
