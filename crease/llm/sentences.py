@@ -16,16 +16,32 @@ from crease.llm.stored import stored
 
 LINE = re.compile(r"[^\n]+")
 #: A sentence ends with its line or after a full stop, an exclamation or question mark before white space.
-SENTENCE = re.compile(r"[^\n]+?(?:[.!?]+(?=\s)|$)", re.MULTILINE)
+SENTENCE_END = re.compile(r"[.!?]+(?=\s)")
 #: Vowel signs and accents of their own belong to words; without them, different words of many scripts look alike.
 MARKS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c)[0] == "M")
 WORD = re.compile(rf"[\w{MARKS}]+")
+#: Blanks for all ASCII characters that belong to no word, which cuts ASCII texts much faster than an expression.
+BLANKS = {k: " " for k in range(128) if not WORD.match(chr(k))}
+
+
+def lower_words(text: str) -> list[str]:
+    text = text.lower()
+    return text.translate(BLANKS).split() if text.isascii() else WORD.findall(text)
+
+
+def sentence_spans(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Start and end of each sentence of the line from ``start`` to ``end``."""
+    for stop in SENTENCE_END.finditer(text, start, end):
+        if stop.end() > start + 1:  # a single sign at the start of a line ends nothing
+            yield start, stop.end()
+            start = stop.end()
+    yield start, end
 
 
 def line_units(text: str, least_words: int) -> Iterator[tuple[int, int, str]]:
     """Start, end and normalised text of each line that isn't blank, and of the longer sentences inside it."""
     for line in LINE.finditer(text):
-        sentences = [(s.start(), s.end(), WORD.findall(s[0].lower())) for s in SENTENCE.finditer(text, *line.span())]
+        sentences = [(start, end, lower_words(text[start:end])) for start, end in sentence_spans(text, *line.span())]
         words = [word for _, _, own in sentences for word in own]
         # a line of signs only, such as a rule, is compared by its signs
         if plain := " ".join(words) or "".join(line[0].split()):
