@@ -57,7 +57,7 @@ def player_match_stats(t: CricketTables, path: str) -> DataFrame:
     Returns the stored table as read back.
     """
     figures = match_figures(t)
-    write_by_season(figures, path, order=["match_id", "player_id"])
+    write_by_season(figures, path, order=["match_id", "player_id"], tasks=t.tasks)
     return t.spark.read.schema(figures.schema).parquet(path).select(*figures.columns)
 
 

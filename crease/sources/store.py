@@ -68,16 +68,17 @@ def read_latest_version(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_by_season(df: DataFrame, path: str, season_col: str = "season_year",
-                    max_rows_per_file: int = 5_000_000, order: Sequence[str] = KEY) -> None:
+                    max_rows_per_file: int = 5_000_000, order: Sequence[str] = KEY, tasks: int | None = None) -> None:
     """Overwrite ``path`` with ``df`` laid out in one folder per season.
 
     Range-partitioning on (season, match) gives balanced write tasks that each
     cover a contiguous slice of one or two seasons: few files per season, no
     task holding a whole large season, and files sorted by ``order`` (match first) for row-group
     skipping on match_id. ``max_rows_per_file`` splits a large task's output into files of
-    a few hundred megabytes at most.
+    a few hundred megabytes at most. A task sorts its rows in memory, so a large ``df`` needs
+    more ``tasks`` than the session's usual number.
     """
-    n = max(df.sparkSession.sparkContext.defaultParallelism,
+    n = max(tasks or 1, df.sparkSession.sparkContext.defaultParallelism,
             int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     laid_out = df.repartitionByRange(n, season_col, "match_id").sortWithinPartitions(season_col, *order)
     claim(df.sparkSession, path)
@@ -181,7 +182,7 @@ def store_deliveries_by_season(t, path: str) -> DataFrame:
     Readers filtering on season_year then list and read only those seasons' folders.
     """
     rows = t.deliveries.join(match_seasons(t), "match_id")
-    write_by_season(rows.select(*t["ball_by_ball"].columns, "season_year"), path)
+    write_by_season(rows.select(*t["ball_by_ball"].columns, "season_year"), path, tasks=t.tasks)
     return t.spark.read.parquet(path)
 
 

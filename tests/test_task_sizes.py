@@ -1,10 +1,13 @@
 """Event tables are dealt out before they are grouped, to more tasks the more deliveries are stored."""
 
+import re
+
 import pytest
 
 from crease.operators.relations import innings_balls, player_match_roles
-from crease.plans.selection import match_figures
+from crease.plans.selection import match_figures, player_match_stats
 from crease.sources import tables
+from crease.sources.store import store_deliveries_by_season
 from tests.conftest import data_dir
 
 
@@ -36,3 +39,9 @@ def test_player_figures_move_balls_once_by_innings(dealt_finely, figures):
     exchanges = [line for line in physical_plan(figures(dealt_finely)) if "hashpartitioning" in line]
     assert sum("innings_no" in line for line in exchanges) == 1
     assert not any("ball_id" in line.split("hashpartitioning")[1].split(")")[0] for line in exchanges)
+
+
+@pytest.mark.parametrize("store", [store_deliveries_by_season, player_match_stats])
+def test_stored_tables_are_sorted_in_more_tasks_the_more_deliveries_are_stored(dealt_finely, tmp_path, store):
+    files = store(dealt_finely, str(tmp_path / "stored")).inputFiles()
+    assert len({re.search(r"part-\d+", f)[0] for f in files}) > 4
