@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from crease.jobs import table_profile
 from crease.operators.relations import innings_balls, player_match_roles
 from crease.plans.selection import match_figures, player_match_stats
 from crease.sources import tables
@@ -34,6 +35,13 @@ def test_no_file_is_grouped_before_it_is_dealt_out(dealt_finely, events):
     assert not any("Aggregate" in line for line in plan[exchange:])
 
 
+def test_a_profile_takes_the_values_of_dealt_out_rows(spark):
+    plan = physical_plan(table_profile(spark, data_dir("sf0.001")))
+    dealt = next(k for k, line in enumerate(plan) if "REPARTITION_BY" in line)
+    assert any("Aggregate" in line for line in plan[:dealt])
+    assert not any("Aggregate" in line for line in plan[dealt:])
+
+
 @pytest.mark.parametrize("figures", [match_figures, player_match_roles])
 def test_player_figures_move_balls_once_by_innings(dealt_finely, figures):
     exchanges = [line for line in physical_plan(figures(dealt_finely)) if "hashpartitioning" in line]
