@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,6 +21,9 @@ from crease.operators.relations import match_seasons
 from crease.sources.paths import claim, hadoop_fs, list_files, read_text, write_text
 from crease.sources.schemas import KEY
 
+#: Rows that one task of a merge groups and sorts, about.
+TASK_ROWS = 1_000_000
+
 
 def create_table_as(df: DataFrame, name: str, path: str) -> DataFrame:
     """Store ``df`` as the catalog table ``name`` with its files at ``path``; fail if the name exists.
@@ -86,6 +89,24 @@ def write_by_season(df: DataFrame, path: str, season_col: str = "season_year",
         season_col).parquet(path)
 
 
+def is_one_of(column: str, values: Iterable) -> Column:
+    """Whether ``column`` has one of ``values``, NULL being a value like others."""
+    return reduce(Column.__or__, [F.col(column).eqNullSafe(F.lit(v)) for v in values], F.lit(False))
+
+
+def holding_elsewhere(target: DataFrame, batch: DataFrame, key: list[str], partition_col: str) -> list:
+    """The partitions of ``target`` that hold a key of ``batch``.
+
+    Most batches share not even the first part of a key (such as the match) with partitions that they don't
+    name. Only rows that do are compared by their whole keys.
+    """
+    shared = target.select(key[0]).distinct().join(batch.select(key[0]).distinct(), key[0], "left_semi")
+    if shared.isEmpty():
+        return []
+    suspects = target.join(shared, key[0], "left_semi")
+    return [r[0] for r in suspects.join(batch.select(*key), key, "left_semi").select(partition_col).distinct().collect()]
+
+
 def merge_by_key(spark: SparkSession, target_path: str, batch: DataFrame, staging_path: str,
                  key: list[str] = KEY, partition_col: str = "season_year") -> bool:
     """Merge ``batch`` into the partitioned Parquet table at ``target_path`` by ``key``.
@@ -97,29 +118,34 @@ def merge_by_key(spark: SparkSession, target_path: str, batch: DataFrame, stagin
     is a no-op).
 
     The batch and the touched partitions' rows meet in one grouping by key, which yields the
-    merged rows; changes are counted while these are staged. Only partition values, one per season,
-    come to the driver. A merge that breaks off is completed by the next one (see ``finish_merge``).
+    merged rows; changes are counted while these are staged. Only partition values and their numbers of
+    rows come to the driver. A merge that breaks off is completed by the next one (see ``finish_merge``).
+
+    Rows are dealt out in the order of the key before they are grouped: neighbours stay together, so
+    they take less room on the way and in the staged files.
     """
     finish_merge(spark, target_path)
     target = spark.read.parquet(target_path)
     cols = target.columns
     batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in target.schema])
-    holding = target.join(batch.select(*key), key, "left_semi")
-    touched = {r[0] for r in batch.select(partition_col).union(holding.select(partition_col)).distinct().collect()}
-    in_touched = reduce(Column.__or__, [F.col(partition_col).eqNullSafe(F.lit(v)) for v in touched], F.lit(False))
+    named = dict(batch.groupBy(partition_col).count().collect())
+    touched = {*named, *holding_elsewhere(target.filter(~is_one_of(partition_col, named)), batch, key, partition_col)}
+    stored = target.filter(is_one_of(partition_col, touched))
+    rows = sum(named.values()) + stored.count()
+    tasks = max(1, -(-rows // TASK_ROWS), min(spark.sparkContext.defaultParallelism, rows // 100_000))
 
     row, none = F.struct(*[c for c in cols if c not in key]), F.lit(None)
-    both = target.filter(in_touched).select(*key, row.alias("_old"), none.alias("_new")).union(
+    both = stored.select(*key, row.alias("_old"), none.alias("_new")).union(
         batch.select(*key, none.alias("_old"), row.alias("_new")))
-    merged = both.groupBy(*key).agg(F.min("_old").alias("_old"), F.count("_old").alias("_stored"),
-                                    F.min("_new").alias("_new"), F.max("_new").alias("_other"))
+    merged = both.repartitionByRange(tasks, *key).groupBy(*key).agg(
+        F.min("_old").alias("_old"), F.count("_old").alias("_stored"), F.min("_new").alias("_new"), F.max("_new").alias("_other"))
     changed = F.col("_new").isNotNull() & ((F.col("_stored") != 1) | (F.col("_new") != F.col("_old")))
     seen = Observation()
     counted = merged.observe(seen, F.count_if(changed).alias("changed"),
                              F.count_if(F.col("_new") != F.col("_other")).alias("conflicts"))
     stage = f"{staging_path.rstrip('/')}/{uuid.uuid4().hex}"
     (counted.select(*key, F.coalesce("_new", "_old").alias("_row")).select(*key, "_row.*").select(*cols)
-     .write.mode("errorifexists").partitionBy(partition_col).parquet(stage))
+     .sortWithinPartitions(partition_col, *key).write.mode("errorifexists").partitionBy(partition_col).parquet(stage))
     if seen.get["conflicts"]:
         raise ValueError(f"{seen.get['conflicts']} keys have more than one version in the batch")
     if not seen.get["changed"]:
@@ -175,14 +201,22 @@ def finish_merge(spark: SparkSession, target_path: str) -> bool:
     return finished
 
 
+def season_deliveries(t) -> DataFrame:
+    """The distinct deliveries of known matches with their season year.
+
+    They are dealt out by match, which serves both the de-duplication and the join.
+    """
+    once = t["ball_by_ball"] if t.deduplicated else t.dealt(t["ball_by_ball"], "match_id").dropDuplicates(KEY)
+    return once.join(match_seasons(t), "match_id").select(*t["ball_by_ball"].columns, "season_year")
+
+
 def store_deliveries_by_season(t, path: str) -> DataFrame:
     """Store the distinct deliveries of known matches with their season year, one folder per
     season, replacing any earlier store at ``path``; returns the stored table as read back.
 
     Readers filtering on season_year then list and read only those seasons' folders.
     """
-    rows = t.deliveries.join(match_seasons(t), "match_id")
-    write_by_season(rows.select(*t["ball_by_ball"].columns, "season_year"), path, tasks=t.tasks)
+    write_by_season(season_deliveries(t), path, tasks=t.tasks)
     return t.spark.read.parquet(path)
 
 

@@ -54,3 +54,14 @@ def test_a_merge_that_broke_off_is_completed_by_the_next_one(spark, scratch, mon
     assert not store.merge_by_key(spark, path, batch, f"{scratch}/stage")
     assert sorted(map(tuple, spark.read.parquet(path).collect())) == want
     assert not store.finish_merge(spark, path)
+
+
+def test_a_large_merge_is_dealt_out_in_the_order_of_the_key(spark, scratch, monkeypatch):
+    monkeypatch.setattr(store, "TASK_ROWS", 25)
+    path = f"{scratch}/target"
+    store.write_by_season(spark.createDataFrame([(m, 1, 1, k, 0, 2014) for m in range(40) for k in range(5)], ROWS), path)
+    assert store.merge_by_key(spark, path, spark.createDataFrame([(m, 1, 1, 0, 4, 2014) for m in range(40)], ROWS), f"{scratch}/stage")
+    matches = [{r.match_id for r in spark.read.parquet(f).collect()} for f in stored_files(f"{scratch}/stage")]
+    spans = sorted((min(m), max(m)) for m in matches)
+    assert len(spans) > 4
+    assert all(last <= first for (_, last), (first, _) in zip(spans, spans[1:]))
