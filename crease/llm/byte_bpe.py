@@ -16,8 +16,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from crease.llm.merging import merge_in_order
 from crease.llm.shingles import text_slices
@@ -27,7 +26,9 @@ NEVER = np.iinfo(np.int64).max
 #: Stands between words while tokens are guessed. Bytes are the characters up to 255 there, so no token has it.
 BETWEEN = "Ā"
 #: Words whose ids a Python worker remembers; beyond that it starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
+#: Words that are learned at once: each needs a few kilobytes until its ids are known.
+TOGETHER = 32_768
 
 
 class TokenBytes(dict):
@@ -145,8 +146,9 @@ class ByteBpe:
         if len(self.known) + len(new) > REMEMBERED:
             self.known = dict(self.special)
             new = set().union(*split) - self.known.keys()
-        if new:
-            self.learn(list(new))
+        new = list(new)
+        for k in range(0, len(new), TOGETHER):
+            self.learn(new[k : k + TOGETHER])
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
@@ -163,34 +165,20 @@ def token_bytes(path: str) -> TokenBytes:
         return TokenBytes(json.load(file))
 
 
-def token_ids(text: Column, tokenizer_path: str) -> Column:
-    """The token ids of ``text`` as bytes, 32 bits each, little-endian; none where it is null or empty."""
-
-    @F.arrow_udf("binary")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            ids = [x for a, b in text_slices(texts) for x in vocabulary(tokenizer_path).encode([t or "" for t in texts.slice(a, b - a).to_pylist()])]
-            yield pa.array(ids, pa.binary())
-
-    return encode(text)
-
-
-def decoded_text(ids: Column, tokenizer_path: str) -> Column:
-    """The text that ``ids``, as ``token_ids`` gives them, stand for; '' where they are null."""
-
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for some in batches:
-            yield pa.array([token_bytes(tokenizer_path).decode(x or b"") for x in some.to_pylist()], pa.string())
-
-    return decode(ids)
-
-
 def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Per row of ``docs``: doc_id, n_tokens, ids and decoded (the text that the ids stand for).
 
-    A null text counts as empty. Rows with the same doc_id have a result each; other columns are left out.
+    The ids are bytes, 32 bits each, little-endian. A null text counts as empty. Rows with the same doc_id have
+    a result each; other columns are left out. One Python worker does both for a slice of texts after the other, so
+    a task holds one worker's vocabulary and the results of one slice.
     """
-    encoded = docs.select("doc_id", token_ids(F.col("text"), tokenizer_path).alias("ids"))
-    size = (F.octet_length("ids") / 4).cast("long")
-    return encoded.select("doc_id", size.alias("n_tokens"), "ids", decoded_text(F.col("ids"), tokenizer_path).alias("decoded"))
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for docs, texts in batches:
+            for a, b in text_slices(texts):
+                ids = vocabulary(tokenizer_path).encode([t or "" for t in texts.slice(a, b - a).to_pylist()])
+                sizes, decoded = pa.array([len(x) // 4 for x in ids], pa.int64()), map(token_bytes(tokenizer_path).decode, ids)
+                columns = [docs.slice(a, b - a), sizes, pa.array(ids, pa.binary()), pa.array(decoded, pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids", "decoded"])
+
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(convert, f"doc_id {doc_id}, n_tokens long, ids binary, decoded string")

@@ -48,3 +48,9 @@ def test_ids_of_parts_of_characters_and_unknown_ids(library):
 
 def test_an_empty_table(spark):
     assert byte_bpe.encode_and_decode(spark.createDataFrame([], "doc_id long, text string"), PATH).isEmpty()
+
+
+def test_one_worker_per_task_encodes_and_decodes(spark):
+    found = byte_bpe.encode_and_decode(spark.createDataFrame([(1, "a text")], "doc_id long, text string"), PATH)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") + plan.count("EvalPython") == 1
