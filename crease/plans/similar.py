@@ -19,18 +19,27 @@ CELL = 1000
 MEASURES = ["faced", "runs", "boundaries", "dots", "bowled", "conceded", "dots_bowled", "wickets"]
 
 
-def player_profiles(t: CricketTables, min_matches: int) -> DataFrame:
-    """Per player named for ``min_matches`` matches or more: eight figures per match, each scaled by its spread over these players."""
+def player_rates(t: CricketTables, min_matches: int) -> DataFrame:
+    """Per player named for ``min_matches`` matches or more: eight figures per match."""
     bats, bowls, runs = F.col("role") == "bat", F.col("role") == "bowl", F.col("runs_scored")
     sums = [count_when(bats), F.sum(F.when(bats, runs)), count_when(bats & is_boundary(runs)), count_when(bats & (runs == 0)),
             count_when(bowls), F.sum(F.when(bowls, runs)), count_when(bowls & (runs == 0)), F.sum("credited")]
     figures = player_roles(t).groupBy("player_id").agg(*(s.alias(m) for s, m in zip(sums, MEASURES, strict=True)))
     named = t["player_match"].groupBy("player_id").agg(F.count_distinct("match_id").alias("matches")).filter(F.col("matches") >= min_matches)
-    rates = named.join(figures, "player_id", "left").select("player_id", *((F.coalesce(m, F.lit(0)) / F.col("matches")).alias(m) for m in MEASURES))
+    return named.join(figures, "player_id", "left").select("player_id", *((F.coalesce(m, F.lit(0)) / F.col("matches")).alias(m) for m in MEASURES))
+
+
+def scaled(rates: DataFrame) -> DataFrame:
+    """The figures of ``rates`` as one profile per player, each figure scaled by its spread over all players. Reads ``rates`` twice."""
     spread = rates.agg(*(F.stddev_pop(m).alias(m) for m in MEASURES)).first()
     return rates.select("player_id", F.array(*(F.col(m) / F.lit(spread[m]) if spread[m] else F.lit(0.0) for m in MEASURES)).alias("profile"))
 
 
+def player_profiles(t: CricketTables, min_matches: int) -> DataFrame:
+    """Per player named for ``min_matches`` matches or more: eight figures per match, each scaled by its spread over these players."""
+    return scaled(player_rates(t, min_matches))
+
+
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(((a[:, None] - b) ** 2).sum(axis=2))
 
@@ -53,11 +62,13 @@ def similar_players(t: CricketTables, path: str, k: int = 5, min_matches: int =
 
     The distance is the straight line between two profiles (see ``player_profiles``). The search is exact, but
     doesn't compare everyone with everyone: players are dealt out to cells around some of them. A cell
-    only asks other cells that can hold someone closer than those it found among its own. The profiles are
+    only asks other cells that can hold someone closer than those it found among its own. Figures and profiles are
     stored at ``path``, which must not exist yet.
     """
     spark = t.spark
-    player_profiles(t, min_matches).write.parquet(f"{path}/profiles")
+    # stored first, so that the deliveries are summed up once for both the spread and the profiles
+    player_rates(t, min_matches).write.parquet(f"{path}/rates")
+    scaled(spark.read.parquet(f"{path}/rates")).write.parquet(f"{path}/profiles")
     profiles = spark.read.parquet(f"{path}/profiles")
     centres = profiles.orderBy(F.xxhash64("player_id")).limit(max(profiles.count() // CELL, 1)).collect()
     centres = np.array([r.profile for r in centres]).reshape(-1, len(MEASURES))

@@ -7,7 +7,7 @@ import pytest
 
 from crease import jobs
 from crease.plans import influence, names, similar, toss
-from crease.sources.tables import load_tables
+from crease.sources.tables import CricketTables, load_tables
 from tests.builders import ball, match, tables
 from tests.conftest import data_dir
 
@@ -117,3 +117,17 @@ def test_profiles_by_hand(spark, scratch):
     assert got == {10: pytest.approx([one] * 4 + [0] * 4), 20: pytest.approx([0] * 4 + [one] * 4), 30: [0] * 8}
     few = similar.similar_players(t, f"{scratch}/cells", min_matches=2).collect()
     assert sorted((r.player_id, r.position) for r in few) == [(p, k) for p in (10, 20, 30) for k in (1, 2)]
+
+
+def test_similar_players_take_the_deliveries_once(spark, scratch):
+    t = load_tables(spark, data_dir("sf0.001"))
+    balls, read = t["ball_by_ball"], spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    seen = CricketTables.from_frames(spark, {**t, "ball_by_ball": balls.mapInArrow(counted, balls.schema)})
+    similar.similar_players(seen, f"{scratch}/cells", min_matches=2).collect()
+    assert read.value == balls.count()
