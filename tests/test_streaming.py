@@ -3,9 +3,11 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from crease.sources.schemas import SCHEMAS
 from crease.streaming import feeds
+from tests.builders import ball
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, duckdb_views
 
@@ -53,3 +55,30 @@ def test_streams_survive_a_restart(spark, scratch):
                      feeds.DELIVERY_FEED_DEDUP_STREAM_SQL)
     assert_same_rows(feeds.final_batter_tally(spark, f"{scratch}/tally"), con, feeds.LIVE_BATTER_TALLY_SQL)
     assert_same_rows(feeds.final_scoreboard(spark, f"{scratch}/board"), con, feeds.LIVE_INNINGS_SCOREBOARD_SQL)
+
+
+@pytest.mark.parametrize("start", [feeds.start_delivery_dedup, feeds.start_batter_tally])
+def test_state_has_no_entry_for_each_delivery(spark, scratch, start):
+    stream = start(spark, data_dir("sf0.001"), f"{scratch}/out", f"{scratch}/cp")
+    stream.awaitTermination()
+    innings = spark.read.parquet(data_dir("sf0.001/ball_by_ball.parquet")).select("match_id", "innings_no").distinct().count()
+    assert sum(operator["numRowsTotal"] for operator in stream.lastProgress["stateOperators"]) <= innings
+
+
+def test_sink_takes_late_deliveries_once_and_nothing_of_a_broken_write(spark, scratch):
+    """The deliveries are made up for the test."""
+    def publish(*balls):
+        rows = spark.createDataFrame(balls, SCHEMAS["ball_by_ball"]).coalesce(1)
+        rows.write.mode("append").parquet(f"{scratch}/feed/ball_by_ball.parquet")
+
+    def stored(checkpoint):
+        feeds.start_delivery_dedup(spark, f"{scratch}/feed", f"{scratch}/sink", f"{scratch}/{checkpoint}").awaitTermination()
+        return sorted(tuple(r)[:4] for r in spark.read.parquet(f"{scratch}/sink").collect())
+
+    first, last, late = ball(1, 1, 1, 1, 7, 8, 4), ball(9, 1, 1, 1, 7, 8, 0), ball(1, 1, 1, 2, 7, 8, 6)
+    publish(first, last, first)
+    spark.createDataFrame([last], SCHEMAS["ball_by_ball"]).write.parquet(f"{scratch}/sink/_temporary/0/task_0")
+    assert stored("cp") == [first[:4], last[:4]]
+    publish(late, first, late)
+    assert stored("cp") == [first[:4], late[:4], last[:4]]
+    assert stored("replayed") == [first[:4], late[:4], last[:4]]
