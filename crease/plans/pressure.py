player_run_value: sum gains where the balls are stored, not by player and state

Symptom: player_run_value shuffled about four times as many bytes as its input has.
Evidence: Over 9.5 million deliveries, 245 of 400 MB shuffled were sums by player, side and state, and there were nearly as many sums as balls.
Fix: Each ball is stored once with its state, without another shuffle. When the worths of the states are known, gains are summed up per player in the tasks that read the balls.
Effect: at 1 GB of input CPU 965 -> 799 s, shuffle 5.01 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 1007 -> 772 MB; at 6 GB of input CPU 4700 -> 3600 s, shuffle 31.02 -> 9.51 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 4.09 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 1007 -> 805 MB; with hot keys, at 1 GB of input CPU 973 -> 812 s, shuffle 5.02 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 906 -> 705 MB.

@@ -65,29 +65,27 @@ def player_run_value(t: CricketTables, path: str) -> DataFrame:
 
     A state is the number of legal deliveries and of dismissals of any kind so far. Its worth is the mean, over all
     balls bowled in it, of their runs plus the worth of the state after them; 0 if no legal ball was. A ball's gain
-    is its runs and what it changed the worth by. The balls of each player and state are summed up at ``path``,
-    which must not exist yet.
+    is its runs and what it changed the worth by. The balls are stored with their states at ``path``, which must not
+    exist yet: once the worths are known, each ball's gain is summed up where the ball is read.
     """
     def so_far(column: str):
         return F.coalesce(F.sum(column).over(balls_before()), F.lit(0))
 
     balls = innings_balls(t, "striker", "bowler").select(
         "striker", "bowler", "runs", "legal", "dismissed", so_far("legal").alias("balls"), so_far("dismissed").alias("outs"))
-    sides = F.explode(F.array(F.struct(F.lit(True).alias("bats"), F.col("striker").alias("player_id")), F.struct(F.lit(False).alias("bats"), F.col("bowler").alias("player_id"))))
-    move = [*STATE, "legal", "dismissed"]
-    balls.select(*move, "runs", sides.alias("side")).groupBy("side.player_id", "side.bats", *move).agg(
-        F.count("*").alias("n"), F.sum("runs").alias("runs")).write.parquet(path)
-    moves = t.spark.read.parquet(path)
-    worth = state_worths(moves.filter("bats").groupBy(*move).agg(F.sum("n").alias("n"), F.sum("runs").alias("runs")))
+    balls.write.parquet(path)
+    balls, move = t.spark.read.parquet(path), [*STATE, "legal", "dismissed"]
+    worth = state_worths(balls.groupBy(*move).agg(F.count("*").alias("n"), F.sum("runs").alias("runs")))
     known = F.broadcast(t.spark.createDataFrame([(*state, w) for state, w in worth.items()], "balls long, outs long, worth double"))
     after = known.select(F.col("balls").alias("next_balls"), F.col("outs").alias("next_outs"), F.col("worth").alias("next_worth"))
     there = (F.col("balls") + F.col("legal") == F.col("next_balls")) & (F.col("outs") + F.col("dismissed") == F.col("next_outs"))
-    gain = F.col("runs") + F.col("n") * (F.coalesce("next_worth", F.lit(0.0)) - F.col("worth"))
-    gains = moves.join(known, STATE).join(after, there, "left").select("player_id", "bats", "n", gain.alias("gain")).filter("player_id is not null")
+    gain = F.col("runs") + F.coalesce("next_worth", F.lit(0.0)) - F.col("worth")
+    sides = F.explode(F.array(F.struct(F.lit(True).alias("bats"), F.col("striker").alias("player_id")), F.struct(F.lit(False).alias("bats"), F.col("bowler").alias("player_id"))))
+    gains = balls.join(known, STATE).join(after, there, "left").select(gain.alias("gain"), sides.alias("side")).select("side.*", "gain")
 
-    def of(bats: bool, value: str, none):
-        return F.coalesce(F.sum(F.when(F.col("bats") == bats, F.col(value))), F.lit(none))
+    def gained(bats: bool):
+        return F.coalesce(F.sum(F.when(F.col("bats") == bats, F.col("gain"))), F.lit(0.0))
 
-    return gains.groupBy("player_id").agg(
-        of(True, "n", 0).alias("balls_faced"), of(True, "gain", 0.0).alias("runs_gained"),
-        of(False, "n", 0).alias("balls_bowled"), (0.0 - of(False, "gain", 0.0)).alias("runs_saved"))
+    return gains.filter("player_id is not null").groupBy("player_id").agg(
+        F.count_if("bats").alias("balls_faced"), gained(True).alias("runs_gained"),
+        F.count_if(~F.col("bats")).alias("balls_bowled"), (0.0 - gained(False)).alias("runs_saved"))

@@ -73,6 +73,17 @@ def test_run_values_equal_a_plain_version(spark, scratch):
     assert sum(g[1] + g[3] for g in got.values()) == pytest.approx(0)
 
 
+def test_run_values_store_every_ball_once_and_skip_unknown_players(spark, scratch):
+    balls = [ball(m, 1, 1, n, 10 if n % 2 else None, 20 if n < 5 else None, n % 3) for m in (1, 2, 3) for n in range(1, 7)]
+    t = tables(spark, ball_by_ball=balls + balls[:4])
+    got = {r.player_id: tuple(r)[1:] for r in pressure.player_run_value(t, f"{scratch}/balls").collect()}
+    want = plain_run_values(balls, [], [])
+    del want[None]
+    assert got == {player: pytest.approx(tuple(figures)) for player, figures in want.items()}
+    assert spark.read.parquet(f"{scratch}/balls").count() == len(balls)
+    assert pressure.player_run_value(tables(spark), f"{scratch}/none").collect() == []
+
+
 def test_form_before_a_match_looks_back_ninety_days(spark):
     dates = {1: dt.date(2014, 1, 1), 2: dt.date(2014, 4, 1), 3: dt.date(2014, 4, 1), 4: dt.date(2014, 4, 2)}
     named = [(m, 10, 1, "Player") for m in (1, 2, 4)] + [(4, 20, 2, "Player"), (9, 10, 1, "Player")]
