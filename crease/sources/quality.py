ingest_cricket_feed: look up the deliveries of extras and dismissals by over

Symptom: ingest_cricket_feed shuffled more than four times as many bytes as its input has.
Evidence: Over 9.6 million deliveries, 174 of 422 MB shuffled were the keys of all deliveries, sent once to check the extras and once more to check the dismissals.
Fix: An over's ball numbers are gathered before the shuffle, so that one row an over moves instead of one a delivery. Extras and dismissals are joined to overs and looked up among their balls.
Effect: at 1 GB of input CPU 1262 -> 1106 s, shuffle 4.83 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.34 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 1170 -> 1170 MB; at 6 GB of input CPU 5426 -> 4353 s, shuffle 28.96 -> 18.26 GB, spill 0.00 -> 0.00 GB, read 8.06 -> 8.06 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 1712 -> 1712 MB; with hot keys, at 1 GB of input CPU 1279 -> 1038 s, shuffle 4.93 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.43 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 1124 -> 1036 MB.

@@ -12,6 +12,9 @@ from crease.sources.paths import claim
 from crease.sources.schemas import KEY, SCHEMAS
 from crease.sources.tables import CricketTables
 
+#: What the deliveries of an over have in common.
+OVER = KEY[:-1]
+
 # Every reference the feed carries: (table, column(s), target table, target column(s)).
 # A multi-column reference is checked as one composite key.
 REFERENCES: list[tuple[str, tuple[str, ...], str, tuple[str, ...]]] = [
@@ -159,15 +162,28 @@ INGEST_CHECKS: dict[str, list[tuple[tuple[str, ...], str, tuple[str, ...]]]] = {
 }
 
 
+def _with_delivery(t: CricketTables, rows: DataFrame, hit: str) -> DataFrame:
+    """``rows`` of an event table with ``hit``: true if a delivery has their key, else NULL.
+
+    An over's ball numbers are gathered before they are shuffled, so that overs move and not deliveries.
+    """
+    overs = t["ball_by_ball"].groupBy(*OVER).agg(F.collect_set("ball_id").alias("_balls"))
+    return rows.join(overs, OVER, "left").withColumn(
+        hit, F.when(F.array_contains("_balls", F.col("ball_id")), F.lit(True))).drop("_balls")
+
+
 def _with_failed_references(t: CricketTables, name: str, rows: DataFrame) -> DataFrame:
     """Distinct rows of ``name`` with ``failed_references``: the names of references that fail."""
     failures: list[str] = []
     for i, (cols, target, target_cols) in enumerate(INGEST_CHECKS.get(name, [])):
         hit = f"_found_{i}"
-        known = t[target].select(*[F.col(tc).alias(f"_k{i}_{j}") for j, tc in enumerate(target_cols)]).distinct()
-        known = known.withColumn(hit, F.lit(True))
-        cond = reduce(lambda a, b: a & b, [rows[c] == known[f"_k{i}_{j}"] for j, c in enumerate(cols)])
-        rows = rows.join(known, cond, "left").drop(*[f"_k{i}_{j}" for j in range(len(cols))])
+        if list(cols) == KEY:
+            rows = _with_delivery(t, rows, hit)
+        else:
+            known = t[target].select(*[F.col(tc).alias(f"_k{i}_{j}") for j, tc in enumerate(target_cols)]).distinct()
+            known = known.withColumn(hit, F.lit(True))
+            cond = reduce(lambda a, b: a & b, [rows[c] == known[f"_k{i}_{j}"] for j, c in enumerate(cols)])
+            rows = rows.join(known, cond, "left").drop(*[f"_k{i}_{j}" for j in range(len(cols))])
         not_null = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
         label = "delivery_key" if list(cols) == KEY else cols[0]
         rows = rows.withColumn(f"_fail_{i}", F.when(not_null & F.col(hit).isNull(), F.lit(f"{name}.{label}")))
@@ -204,8 +220,8 @@ def _checked_rows(t: CricketTables, name: str) -> DataFrame:
     if name == "ball_by_ball":
         return _checked_balls(t)
     raw = t[name]
-    # Events are joined to their delivery where the key puts them, without another shuffle.
-    placed = raw.repartition(*KEY) if name in ("extra_runs", "wicket_taken") else raw
+    # Events are joined to their delivery where the over puts them, without another shuffle.
+    placed = raw.repartition(*OVER) if name in ("extra_runs", "wicket_taken") else raw
     return _with_failed_references(t, name, placed.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies")))
 
 

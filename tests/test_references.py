@@ -32,6 +32,18 @@ def test_ingestion_sets_broken_rows_aside(spark, scratch):
     assert sorted(r.ball_id for r in spark.read.parquet(f"{scratch}/clean/ball_by_ball").collect()) == [1, 3]
 
 
+def test_events_are_looked_up_by_their_whole_key(spark, scratch):
+    balls = [ball(m, 1, over, n, 10, 20, 0) for m, over, n in [(1, 1, 1), (1, 1, 2), (1, 2, 1), (1, None, 3), (2, 1, None)]]
+    bowled, unsure = [(1, 1, 1, 2), (1, 1, 2, 1)], [(1, 1, None, 3), (2, 1, 1, None), (None, 1, 1, 1)]
+    missing = [(1, 1, 2, 2), (1, 2, 1, 1), (2, 1, 1, 1)]  # the over is known, but not with this ball or innings
+    outs = [(*key, 10, 1, None) for key in [*bowled, *bowled, *unsure, *missing]]
+    t = tables(spark, matches=[match(1), match(2)], player=PLAYERS, ball_by_ball=balls + balls, wicket_taken=outs)
+    got = {r.table_name: tuple(r)[1:] for r in quality.ingest_cricket_feed(t, scratch).collect()}
+    assert got["wicket_taken"] == (10, 2, 3, 5)
+    assert {tuple(r)[:4] for r in spark.read.parquet(f"{scratch}/clean/wicket_taken").collect()} == {*bowled, *unsure}
+    assert {tuple(r)[:4] for r in spark.read.parquet(f"{scratch}/quarantine/wicket_taken").collect()} == {*missing}
+
+
 def test_reference_report_counts_broken_references(spark):
     got = {r.reference: (r.rows_checked, r.orphans) for r in quality.referential_integrity_report(broken_feed(spark)).collect()}
     assert got["ball_by_ball.striker"] == (6, 2)

@@ -7,7 +7,7 @@ import pytest
 from crease.jobs import table_profile
 from crease.operators.relations import innings_balls, player_match_roles
 from crease.plans.selection import match_figures, player_match_stats
-from crease.sources import tables
+from crease.sources import quality, tables
 from crease.sources.store import store_deliveries_by_season
 from tests.conftest import data_dir
 
@@ -49,6 +49,13 @@ def test_player_figures_move_balls_once_by_innings(dealt_finely, figures):
     assert not any("ball_id" in line.split("hashpartitioning")[1].split(")")[0] for line in exchanges)
 
 
+@pytest.mark.parametrize("events", ["extra_runs", "wicket_taken"])
+def test_events_are_checked_against_overs_not_single_deliveries(small, events):
+    exchanges = [line for line in physical_plan(quality._checked_rows(small, events)) if "hashpartitioning" in line]
+    assert len(exchanges) == 2
+    assert not any("ball_id" in line.split("hashpartitioning")[1].split(")")[0] for line in exchanges)
+
+
 @pytest.mark.parametrize("store", [store_deliveries_by_season, player_match_stats])
 def test_stored_tables_are_sorted_in_more_tasks_the_more_deliveries_are_stored(dealt_finely, tmp_path, store):
     files = store(dealt_finely, str(tmp_path / "stored")).inputFiles()
