@@ -98,8 +98,10 @@ def holding_elsewhere(target: DataFrame, batch: DataFrame, key: list[str], parti
     """The partitions of ``target`` that hold a key of ``batch``.
 
     Most batches share not even the first part of a key (such as the match) with partitions that they don't
-    name. Only rows that do are compared by their whole keys.
+    name. Only rows that do are compared by their whole keys. The batch isn't read if there are no rows to compare.
     """
+    if target.isEmpty():
+        return []
     shared = target.select(key[0]).distinct().join(batch.select(key[0]).distinct(), key[0], "left_semi")
     if shared.isEmpty():
         return []
@@ -128,9 +130,13 @@ def merge_by_key(spark: SparkSession, target_path: str, batch: DataFrame, stagin
     target = spark.read.parquet(target_path)
     cols = target.columns
     batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in target.schema])
-    named = dict(batch.groupBy(partition_col).count().collect())
-    touched = {*named, *holding_elsewhere(target.filter(~is_one_of(partition_col, named)), batch, key, partition_col)}
-    stored = target.filter(is_one_of(partition_col, touched))
+    first = F.col(key[0])
+    spans = batch.groupBy(partition_col).agg(F.count("*"), F.min(first), F.max(first)).collect()
+    named = {value: count for value, count, _, _ in spans}
+    # files are sorted by key, so those of other matches than the batch's are skipped by their footers
+    near = reduce(Column.__or__, [first.between(F.lit(low), F.lit(high)) for _, _, low, high in spans], F.lit(False))
+    left = holding_elsewhere(target.filter(~is_one_of(partition_col, named) & near), batch, key, partition_col)
+    stored = target.filter(is_one_of(partition_col, [*named, *left]))
     rows = sum(named.values()) + stored.count()
     tasks = max(1, -(-rows // TASK_ROWS), min(spark.sparkContext.defaultParallelism, rows // 100_000))
 
@@ -152,7 +158,7 @@ def merge_by_key(spark: SparkSession, target_path: str, batch: DataFrame, stagin
         return False
 
     claim(spark, target_path)
-    swap = {"stage": stage, "schema": target.schema.jsonValue(), "partition_col": partition_col, "touched": sorted(touched, key=str)}
+    swap = {"stage": stage, "schema": target.schema.jsonValue(), "partition_col": partition_col, "touched": sorted(left, key=str)}
     begun = note_swap(spark, target_path, uuid.uuid4().hex, swap)
     swap_partitions(spark, target_path, **swap)
     note_done(spark, begun)
@@ -160,10 +166,14 @@ def merge_by_key(spark: SparkSession, target_path: str, batch: DataFrame, stagin
 
 
 def swap_partitions(spark: SparkSession, target_path: str, stage: str, schema: dict, partition_col: str, touched: list) -> None:
-    """Replace the ``touched`` partitions of the table by the staged rows. Doing it again changes nothing."""
+    """Replace partitions of the table by the staged rows. Doing it again changes nothing.
+
+    ``touched`` has the partitions that rows may have moved away from. Every other one that the merge read has staged rows.
+    """
     staged = spark.read.schema(StructType.fromJson(schema)).parquet(stage)
     # Spark overwrites only partitions that get rows, so those whose rows all moved away are emptied first.
-    for value in set(touched) - {r[0] for r in staged.select(partition_col).distinct().collect()}:
+    kept = {r[0] for r in staged.select(partition_col).distinct().collect()} if touched else set()
+    for value in set(touched) - kept:
         folder = f"{partition_col}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
         staged.drop(partition_col).limit(0).write.mode("overwrite").parquet(f"{target_path.rstrip('/')}/{folder}")
     (staged.write.mode("overwrite")

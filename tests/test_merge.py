@@ -56,6 +56,33 @@ def test_a_merge_that_broke_off_is_completed_by_the_next_one(spark, scratch, mon
     assert not store.finish_merge(spark, path)
 
 
+def test_a_batch_of_new_matches_is_read_twice(spark, scratch):
+    path, read = f"{scratch}/target", spark.sparkContext.accumulator(0)
+    store.write_by_season(spark.createDataFrame([(m, 1, 1, k, 0, 2010 + m) for m in (1, 2, 3) for k in range(5)], ROWS), path)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = [(m, 1, 1, k, 4, 2013) for m in (3, 4) for k in range(10)]
+    assert store.merge_by_key(spark, path, spark.createDataFrame(spark.sparkContext.parallelize(rows, 1).map(counted), ROWS), f"{scratch}/stage")
+    assert read.value == 2 * len(rows)  # to see what it names, and to merge it
+    assert sorted(map(tuple, spark.read.parquet(path).filter("season_year = 2013").collect())) == rows
+
+
+def test_keys_without_a_match_and_partly_moved_seasons(spark, scratch):
+    path = f"{scratch}/target"
+    balls = [(None, 1, 1, 1, 0, 2014), (None, 1, 1, 2, 0, 2015), (1, 1, 1, 1, 0, 2014), (5, 1, 1, 1, 0, 2014), (9, 1, 1, 1, 0, None)]
+    store.write_by_season(spark.createDataFrame(balls, ROWS), path)
+    batch = [(None, 1, 1, 1, 6, 2015), (None, 1, 1, 2, 6, 2015), (5, 1, 1, 1, 6, 2015), (9, 1, 1, 1, 6, 2015), (4, 1, 1, 1, 6, 2016)]
+    assert store.merge_by_key(spark, path, spark.createDataFrame(batch, ROWS), f"{scratch}/stage")
+    # equal keys without a match are one key within the seasons read, but aren't looked for elsewhere
+    want = [*batch, (1, 1, 1, 1, 0, 2014)]
+    assert sorted(map(tuple, spark.read.parquet(path).collect()), key=str) == sorted(want, key=str)
+    assert not store.merge_by_key(spark, path, spark.createDataFrame(batch, ROWS), f"{scratch}/stage")
+    assert not store.merge_by_key(spark, path, spark.createDataFrame([], ROWS), f"{scratch}/stage")
+
+
 def test_a_large_merge_is_dealt_out_in_the_order_of_the_key(spark, scratch, monkeypatch):
     monkeypatch.setattr(store, "TASK_ROWS", 25)
     path = f"{scratch}/target"
